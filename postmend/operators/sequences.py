@@ -1,0 +1,98 @@
+"""The previous value within an ordered group, without a hot-group bottleneck.
+
+``lag()`` over a window partitioned by the group sends every row of a group
+to one task, so one payment holding a third of all events would make one task
+sort a third of the data.  Here the rows are range-partitioned on the group
+and the order keys together, which splits a large group over many tasks.
+Each task finds the previous row inside its own sorted partition (Arrow
+batches in pandas); only the first row of each partition needs the last row
+of the partition before it, which comes from a table with one row per
+partition, a size bound independent of the data.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from postmend.session import checkpoint_root
+
+_POSITION_MASK = (1 << 33) - 1
+
+
+def consecutive_pairs(df: DataFrame, group: str, order: Sequence[str], value: str,
+                      partitions: int | None = None) -> DataFrame:
+    """``df`` with ``previous``: ``value`` of the row before in the same group.
+
+    The first row of a group gets a null ``previous``.  Order ties must be
+    broken by ``order`` (the last key should be unique within a group).
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    keys = [group, *order]
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range bounds are sampled, so the partitioning is fixed by a checkpoint
+    # before it is read twice (rows, and the per-partition boundary table).
+    sorted_rows = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).persist()
+    ranged = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
+
+    value_type = df.schema[value].dataType
+    out_schema = T.StructType(
+        list(ranged.schema.fields)
+        + [T.StructField("previous", value_type), T.StructField("_part", T.IntegerType()),
+           T.StructField("_first", T.BooleanType())]
+    )
+
+    def lag_in_partition(batches):
+        from pyspark import TaskContext
+
+        part = TaskContext.get().partitionId()
+        carried_group, carried_value, seen = None, None, False
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            g = pdf[group].astype("object")
+            v = pdf[value].astype("object")
+            prev_g = g.shift(1)
+            prev_v = v.shift(1)
+            if seen:
+                prev_g.iloc[0] = carried_group
+                prev_v.iloc[0] = carried_value
+            same = pd.Series([a == b for a, b in zip(prev_g, g)], index=pdf.index)
+            out = pdf.copy()
+            out["previous"] = prev_v.where(same, None)
+            out["_part"] = part
+            first = pd.Series(False, index=pdf.index)
+            if not seen:
+                first.iloc[0] = True
+                out.loc[out.index[0], "previous"] = None
+            out["_first"] = first
+            carried_group, carried_value, seen = g.iloc[-1], v.iloc[-1], True
+            yield out
+
+    rows = ranged.mapInPandas(lag_in_partition, out_schema)
+
+    # The last row of each non-empty partition, and for each partition the
+    # last row of the nearest non-empty partition before it.
+    tails = ranged.select(
+        F.spark_partition_id().alias("_part"),
+        F.struct(
+            F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK)).alias("pos"),
+            F.col(group).alias("g"), F.col(value).alias("v"),
+        ).alias("_row"),
+    ).groupBy("_part").agg(F.max("_row").alias("_tail"))
+    before = Window.orderBy("_part")
+    carried = tails.select("_part", F.lag("_tail").over(before).alias("_prev_tail"))
+
+    firsts = rows.where(F.col("_first")).join(F.broadcast(carried), "_part", "left")
+    fixed = firsts.withColumn(
+        "previous",
+        F.when(F.col("_prev_tail.g") == F.col(group), F.col("_prev_tail.v")),
+    ).drop("_prev_tail")
+    rest = rows.where(~F.col("_first"))
+    return rest.unionByName(fixed).drop("_part", "_first")
