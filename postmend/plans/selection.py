@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmend.config import RequestSettings, Selection
+from postmend.config import REQUEST_SOURCE_COLUMNS, RequestSettings, Selection
 from postmend.functions import columns as C
 from postmend.operators import requests as R
 from postmend.operators import selection as S
@@ -125,3 +125,144 @@ def looks_encrypted(spark: SparkSession, folder: str) -> DataFrame:
         C.looks_encrypted("email_adrs").alias("looks_encrypted"),
     )
 
+
+
+
+# Reference SQL (DuckDB dialect) stating what the queries above return, over
+# the tables registered as views under their own names.
+
+REQUEST_COLUMNS_SQL = ", ".join(REQUEST_SOURCE_COLUMNS)
+
+ELIGIBLE_PAYMENTS_SQL = f"""
+SELECT DISTINCT {REQUEST_COLUMNS_SQL}
+FROM payment p
+WHERE p.payment_status_cd = 'Posting_Error'
+  AND p.payment_create_dt >= TIMESTAMP '2025-02-01 00:00:00'
+  AND p.billing_application_cd = 'ENS'
+  AND p.vendor_payment_id IS NOT NULL
+  AND EXISTS (
+    SELECT 1 FROM payment_process_rule_ref r
+    WHERE r.rule_nm = 'VendorForPayment'
+      AND r.source_application_cd = p.source_application_cd
+      AND r.input_channel_cd = p.input_channel_cd)
+"""
+
+PLAIN_SELECTION_SQL = f"""
+SELECT {REQUEST_COLUMNS_SQL}
+FROM payment
+WHERE payment_status_cd = 'Posting_Error'
+  AND payment_create_dt >= TIMESTAMP '2025-02-01 00:00:00'
+  AND billing_application_cd = 'ENS'
+"""
+
+RULE_MATCH_COUNTS_SQL = """
+SELECT p.payment_id, p.source_application_cd, p.input_channel_cd, p.payment_status_cd,
+       r.matching_rules
+FROM payment p
+JOIN (SELECT source_application_cd, input_channel_cd, count(*) AS matching_rules
+      FROM payment_process_rule_ref WHERE rule_nm = 'VendorForPayment'
+      GROUP BY source_application_cd, input_channel_cd) r
+  ON p.source_application_cd = r.source_application_cd
+ AND p.input_channel_cd = r.input_channel_cd
+"""
+
+PAYMENT_COPIES_SQL = f"""
+SELECT {REQUEST_COLUMNS_SQL}, count(*) AS copies
+FROM payment GROUP BY ALL
+"""
+
+_ORDER_SQL = ", ".join(f"{c} NULLS FIRST" for c in REQUEST_SOURCE_COLUMNS)
+
+NUMBERED_PAYMENTS_CTE = f"""
+numbered AS (
+  SELECT *, CAST(134255678 + row_number() OVER (ORDER BY {_ORDER_SQL}) - 1 AS VARCHAR) AS request_id
+  FROM ({ELIGIBLE_PAYMENTS_SQL}) s
+)
+"""
+
+REQUEST_IDS_SQL = f"""
+WITH {NUMBERED_PAYMENTS_CTE}
+SELECT payment_id, vendor_payment_id, request_id FROM numbered
+"""
+
+REQUEST_FIELDS_SQL = f"""
+WITH {NUMBERED_PAYMENTS_CTE}
+SELECT payment_id,
+       request_id AS requestId,
+       '2025-03-09T22:30:00.123456-04:00' AS sendTimeStamp,
+       source_application_cd AS srcApplicationCd,
+       input_channel_cd AS inputChannelCd,
+       masked_payment_accnt_no AS maskedAccountNumber,
+       '' AS bankAccountType,
+       coalesce(upper(card_type_cd), '') AS cardType,
+       email_adrs AS customerEmail,
+       convenience_fee_amt AS convenienceFeeAmount,
+       CAST(payment_amt AS DOUBLE) AS paymentAmount,
+       '2025-03-09T00:00:00' AS paymentProcessDate,
+       payment_method_cd AS paymentMethodCd,
+       payment_type_cd AS paymentTypeCd,
+       created_application_cd AS paymentSubmittedBy,
+       customer_type_cd AS customerType,
+       payment_schedule_cd AS paymentScheduleCd,
+       order_no AS orderOrInvoiceNumber,
+       coalesce(business_nm, first_nm, '.') AS businessName,
+       first_nm AS customerFirstName,
+       last_nm AS customerLastName,
+       billing_application_cd AS billingApplicationCd,
+       billing_application_accnt_id AS billingAccountNumber,
+       vendor_payment_id AS vendorPaymentId,
+       '192.0.2.1' AS initiationIPAddress,
+       check_no AS checkId,
+       payer_first_nm AS payerFirstName,
+       payer_last_nm AS payerLastName,
+       'USD' AS currencyCd
+FROM numbered
+WHERE payment_amt IS NOT NULL
+"""
+
+MISSING_COLUMN_DEFAULTS_SQL = f"""
+WITH {NUMBERED_PAYMENTS_CTE}
+SELECT payment_id, request_id AS requestId, '' AS cardType, CAST(NULL AS VARCHAR) AS customerEmail,
+       '' AS convenienceFeeAmount, 'ENS' AS billingApplicationCd, 0.0 AS paymentAmount,
+       first_nm AS customerFirstName
+FROM numbered
+"""
+
+AMOUNT_REJECTS_SQL = f"""
+WITH {NUMBERED_PAYMENTS_CTE}
+SELECT payment_id, request_id, 'null_amount' AS reason FROM numbered WHERE payment_amt IS NULL
+"""
+
+BUSINESS_NAMES_SQL = """
+SELECT payment_id, business_nm, first_nm, coalesce(business_nm, first_nm, '.') AS business_name
+FROM payment
+"""
+
+CARD_TYPES_SQL = """
+SELECT payment_id, card_type_cd, coalesce(upper(card_type_cd), '') AS card_type_rule,
+       card_type_cd AS card_type_plain
+FROM payment
+"""
+
+PAYMENT_AMOUNTS_SQL = """
+SELECT payment_id, payment_amt, CAST(payment_amt AS DOUBLE) AS payment_amount,
+       payment_amt IS NULL AS reject
+FROM payment
+"""
+
+EMAIL_SHAPES_SQL = """
+SELECT email_adrs, rows, is_base64, is_hex, is_base64 OR is_hex AS looks_encrypted
+FROM (
+  SELECT email_adrs, count(*) AS rows,
+         coalesce(length(email_adrs) % 4 = 0
+                  AND regexp_full_match(email_adrs, '[A-Za-z0-9+/]+={0,2}'), false) AS is_base64,
+         coalesce(regexp_full_match(email_adrs, '[0-9A-Fa-f]+'), false) AS is_hex
+  FROM payment GROUP BY email_adrs)
+"""
+
+SETTLE_STATEMENTS_SQL = f"""
+SELECT payment_id,
+       'UPDATE payment SET PAYMENT_STATUS_CD = ''Settlement_Completed'' WHERE PAYMENT_ID = '''
+       || replace(payment_id, '''', '''''') || ''';' AS statement
+FROM ({ELIGIBLE_PAYMENTS_SQL}) s
+"""
