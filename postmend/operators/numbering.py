@@ -36,16 +36,17 @@ def dense_numbers(df: DataFrame, order_by: Sequence[str], out_col: str, base: in
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    # Persisting first lets the checkpoint write the sorted rows without
-    # sorting them a second time.
-    sorted_rows = df.orderBy(*sort_keys(order_by)).persist()
-    ordered = sorted_rows.checkpoint(eager=True)
-    sorted_rows.unpersist()
-    tagged = ordered.select(
+    # Each row's partition and position are stored with it in the
+    # checkpoint, so they do not depend on the plan that later reads them
+    # (a task's partition id shifts under a union, for example).  Persisting
+    # first lets the checkpoint write the sorted rows without sorting twice.
+    sorted_rows = df.orderBy(*sort_keys(order_by)).select(
         "*",
         F.spark_partition_id().alias("_part"),
-        (F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK))).alias("_pos"),
-    )
+        F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK)).alias("_pos"),
+    ).persist()
+    tagged = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))

@@ -37,21 +37,25 @@ def consecutive_pairs(df: DataFrame, group: str, order: Sequence[str], value: st
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds are sampled, so the partitioning is fixed by a checkpoint
     # before it is read twice (rows, and the per-partition boundary table).
-    sorted_rows = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).persist()
+    # Each row's partition and position are stored with it: a task's
+    # partition id changes when the plan above it does (under a union, say).
+    sorted_rows = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .select("*", F.spark_partition_id().alias("_part"),
+                F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK)).alias("_pos"))
+        .persist()
+    )
     ranged = sorted_rows.checkpoint(eager=True)
     sorted_rows.unpersist()
 
     value_type = df.schema[value].dataType
     out_schema = T.StructType(
         list(ranged.schema.fields)
-        + [T.StructField("previous", value_type), T.StructField("_part", T.IntegerType()),
-           T.StructField("_first", T.BooleanType())]
+        + [T.StructField("previous", value_type), T.StructField("_first", T.BooleanType())]
     )
 
     def lag_in_partition(batches):
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
         carried_group, carried_value, seen = None, None, False
         for pdf in batches:
             if pdf.empty:
@@ -66,7 +70,6 @@ def consecutive_pairs(df: DataFrame, group: str, order: Sequence[str], value: st
             same = pd.Series([a == b for a, b in zip(prev_g, g)], index=pdf.index)
             out = pdf.copy()
             out["previous"] = prev_v.where(same, None)
-            out["_part"] = part
             first = pd.Series(False, index=pdf.index)
             if not seen:
                 first.iloc[0] = True
@@ -80,11 +83,7 @@ def consecutive_pairs(df: DataFrame, group: str, order: Sequence[str], value: st
     # The last row of each non-empty partition, and for each partition the
     # last row of the nearest non-empty partition before it.
     tails = ranged.select(
-        F.spark_partition_id().alias("_part"),
-        F.struct(
-            F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK)).alias("pos"),
-            F.col(group).alias("g"), F.col(value).alias("v"),
-        ).alias("_row"),
+        "_part", F.struct(F.col("_pos").alias("pos"), F.col(group).alias("g"), F.col(value).alias("v")).alias("_row"),
     ).groupBy("_part").agg(F.max("_row").alias("_tail"))
     before = Window.orderBy("_part")
     carried = tails.select("_part", F.lag("_tail").over(before).alias("_prev_tail"))
@@ -95,4 +94,4 @@ def consecutive_pairs(df: DataFrame, group: str, order: Sequence[str], value: st
         F.when(F.col("_prev_tail.g") == F.col(group), F.col("_prev_tail.v")),
     ).drop("_prev_tail")
     rest = rows.where(~F.col("_first"))
-    return rest.unionByName(fixed).drop("_part", "_first")
+    return rest.unionByName(fixed).drop("_part", "_pos", "_first")
