@@ -85,3 +85,19 @@ def daily_counts(events: DataFrame, late_after_seconds: int = 3600) -> DataFrame
         F.count(F.lit(1)).alias("events"),
         F.sum(late.cast("long")).alias("late_events"),
     )
+
+
+def status_drift(payments: DataFrame, events: DataFrame) -> DataFrame:
+    """Payment statuses that differ from the newest status in the change feed.
+
+    One row per distinct (payment id, status) of the payment table whose
+    status is not exactly the feed's current status for that payment;
+    payments the feed does not know are left out.  Both sides are reduced
+    (distinct pairs, one row per payment) before the join.
+    """
+    table = payments.select("payment_id", "payment_status_cd").distinct()
+    current = current_status(events).select(
+        "payment_id", F.col("status_cd").alias("feed_status_cd"), F.col("status_ts").alias("feed_status_ts")
+    )
+    joined = table.join(current, "payment_id")
+    return joined.where(~F.col("payment_status_cd").eqNullSafe(F.col("feed_status_cd")))

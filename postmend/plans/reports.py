@@ -121,6 +121,12 @@ def status_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def status_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment statuses that the newest event of the change feed contradicts."""
+    t = Tables(spark, folder)
+    return SF.status_drift(t.payment, t.status_events)
+
+
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of status transitions between consecutive events of a payment."""
     return SF.transitions(Tables(spark, folder).status_events)
@@ -586,3 +592,10 @@ SELECT to_timestamp(floor(epoch(event_ts) / 3600) * 3600) AS window_start,
        count(*) AS error_events
 FROM {_EVENTS} WHERE status_cd = 'Posting_Error' GROUP BY ALL
 """
+
+STATUS_DRIFT_SQL = f"""
+WITH current AS ({CURRENT_STATUS_SQL})
+SELECT DISTINCT p.payment_id, p.payment_status_cd, c.status_cd AS feed_status_cd, c.status_ts AS feed_status_ts
+FROM payment p JOIN current c ON p.payment_id = c.payment_id
+WHERE p.payment_status_cd IS DISTINCT FROM c.status_cd
+"""
