@@ -16,10 +16,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# White space stripped from both ends of a line: Java's Unicode white space
-# plus the four separator controls that Python's str.strip also removes.
-_WS = r"[\s\x1c-\x1f]"
-_STRIP = rf"(?U)\A{_WS}+|{_WS}+\z"
+# White space stripped from both ends of a line: every character that
+# Python's str.isspace() accepts (ASCII controls, separators, Unicode spaces).
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _c(col: Column | str) -> Column:
@@ -28,7 +31,7 @@ def _c(col: Column | str) -> Column:
 
 def strip_ws(text: Column | str) -> Column:
     """``text`` without Unicode white space at either end."""
-    return F.regexp_replace(_c(text), _STRIP, "")
+    return F.btrim(_c(text), F.lit(WHITE_SPACE))
 
 
 def parse_strict(text: Column | str) -> Column:
@@ -56,6 +59,15 @@ def is_object(v: Column) -> Column:
     return F.coalesce(variant_type(v) == F.lit("OBJECT"), F.lit(False))
 
 
+def is_object_text(stripped: Column, parsed: Column) -> Column:
+    """Whether stripped text that parsed as strict JSON is an object.
+
+    Valid JSON is an object exactly when its text starts with ``{``, which
+    spares computing the schema of the whole document.
+    """
+    return F.coalesce(parsed.isNotNull() & stripped.startswith("{"), F.lit(False))
+
+
 def string_at(v: Column, path: str) -> Column:
     """The string at ``path``; null when absent or not a JSON string."""
     m = member(v, path)
@@ -71,16 +83,17 @@ def number_at(v: Column, path: str) -> Column:
     return F.when(variant_type(m).isin(*_NUMBER_KINDS), F.try_variant_get(m, "$", "double"))
 
 
-def line_status(text: Column | str) -> Column:
+def line_status(text: Column | str, stripped: Column | None = None, parsed: Column | None = None) -> Column:
     """Classify a request line as ``blank``, ``malformed``, ``bad_shape`` or ``valid``.
 
     A valid line is one JSON object whose ``headerInfo``, when present, is an
-    object too.
+    object too.  ``stripped`` and ``parsed`` may be passed when the caller has
+    already computed them as columns, so the line is parsed only once.
     """
-    stripped = strip_ws(text)
-    v = parse_strict(stripped)
+    stripped = strip_ws(text) if stripped is None else stripped
+    v = parse_strict(stripped) if parsed is None else parsed
     header = member(v, "$.headerInfo")
-    shape_ok = is_object(v) & (header.isNull() | is_object(header))
+    shape_ok = is_object_text(stripped, v) & (header.isNull() | is_object(header))
     return (
         F.when(_c(text).isNull() | (F.length(stripped) == 0), F.lit("blank"))
         .when(v.isNull(), F.lit("malformed"))
