@@ -40,7 +40,10 @@ def dense_numbers(df: DataFrame, order_by: Sequence[str], out_col: str, base: in
     # checkpoint, so they do not depend on the plan that later reads them
     # (a task's partition id shifts under a union, for example).  Persisting
     # first lets the checkpoint write the sorted rows without sorting twice.
-    sorted_rows = df.orderBy(*sort_keys(order_by)).select(
+    # The row id breaks ties last: rows equal in every key (repeats kept by
+    # the export) would otherwise all fall into one range partition.
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    sorted_rows = tied.orderBy(*sort_keys(order_by), F.col("_tie")).drop("_tie").select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK)).alias("_pos"),

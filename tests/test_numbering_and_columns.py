@@ -92,3 +92,13 @@ def test_cutoff_is_inclusive_and_null_is_out(spark):
     ).withColumn("payment_create_dt", F.col("t").cast("timestamp_ntz"))
     got = failed_since_cutoff(df, Selection()).collect()
     assert [r["t"] for r in got] == ["2025-02-01 00:00:00"]
+
+
+def test_dense_ids_with_a_hot_repeated_row(spark):
+    rows = [("same", 1)] * 3000 + [(f"k{i}", i) for i in range(100)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(5)
+    got = dense_numbers(df, ["k", "v"], "n", base=0).collect()
+    assert sorted(r["n"] for r in got) == list(range(len(rows)))
+    by_key = sorted((r["k"].encode(), r["v"], r["n"]) for r in got)
+    assert [n for _, _, n in sorted(by_key, key=lambda x: x[2])] == list(range(len(rows)))
+    assert [(k, v) for k, v, _ in sorted(by_key, key=lambda x: x[2])] == sorted((k.encode(), v) for k, v in rows)
