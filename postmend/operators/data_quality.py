@@ -93,12 +93,12 @@ def failed_backlog(payments: DataFrame, failed: str = POSTING_ERROR) -> DataFram
 AGE_BUCKETS = ((0, 7, "0-7"), (8, 30, "8-30"), (31, 90, "31-90"))
 
 
-def backlog_aging(payments: DataFrame, reference: datetime, failed: str = POSTING_ERROR) -> DataFrame:
+def backlog_aging(payments: DataFrame, as_of: datetime, failed: str = POSTING_ERROR) -> DataFrame:
     """Failed payments counted by how many whole days they have been stuck."""
     per_id = payments.where(F.col("payment_status_cd") == F.lit(failed)).groupBy("payment_id").agg(
         F.min("payment_create_dt").alias("_created")
     )
-    ref = wall_time(reference)
+    ref = wall_time(as_of)
     days = F.floor(F.timestamp_diff("MICROSECOND", F.col("_created"), ref) / F.lit(86_400_000_000))
     bucket = F.when(F.col("_created").isNull(), F.lit("unknown")).when(F.col("_created") > ref, F.lit("future"))
     for low, high, name in AGE_BUCKETS:

@@ -276,7 +276,7 @@ def learned_ciphertext_detector(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating what the queries above return, over
+# Expected-result SQL (DuckDB dialect) stating what the queries above return, over
 # the tables registered as views under their own names.
 
 _RESULTS = "(SELECT DISTINCT * FROM delivery_ledger)"
