@@ -5,15 +5,15 @@ single task.  Instead the rows are range-partitioned and sorted by the key,
 materialised with a reliable checkpoint (range bounds are sampled, so the
 partitioning must be fixed before it is used twice), and numbered as
 ``offset of the partition + position inside it``.  The offsets come from one
-count per partition, a table with as many rows as there are partitions, which
-is the only thing broadcast.
+count per partition, a list as long as the number of partitions, which is the
+only thing collected to the Spark driver and broadcast back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmend.session import checkpoint_root
@@ -50,9 +50,14 @@ def dense_numbers(df: DataFrame, order_by: Sequence[str], out_col: str, base: in
     ).persist()
     tagged = sorted_rows.checkpoint(eager=True)
     sorted_rows.unpersist()
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    # One count per partition: a list as long as the number of partitions,
+    # whatever the number of rows, turned into each partition's first number.
+    sizes = sorted((r["_part"], r["_n"]) for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
+    starts, total = [], 0
+    for part, n in sizes:
+        starts.append((part, total))
+        total += n
+    offsets = spark.createDataFrame(starts, "_part int, _start long")
     numbered = tagged.join(F.broadcast(offsets), "_part")
     return numbered.withColumn(
         out_col, F.lit(base) + F.col("_start") + F.col("_pos")
