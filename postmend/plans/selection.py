@@ -41,6 +41,39 @@ def select_plain_payments(spark: SparkSession, folder: str) -> DataFrame:
     return S.select_plain_payments(Tables(spark, folder).payment, DEFAULT_SELECTION)
 
 
+def project_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payment row reduced to the 23 columns a request is built from."""
+    return S.project_request_columns(Tables(spark, folder).payment)
+
+
+def filter_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment rows whose status is exactly the failed-posting status."""
+    p = Tables(spark, folder).payment
+    return p.where(F.col("payment_status_cd") == F.lit(DEFAULT_SELECTION.status))
+
+
+def filter_created_since(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment rows created at or after the cutoff (null creation times are out)."""
+    p = Tables(spark, folder).payment
+    return p.where(F.col("payment_create_dt") >= C.wall_time(DEFAULT_SELECTION.cutoff))
+
+
+def filter_billing_app(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment rows of exactly the selected billing application."""
+    p = Tables(spark, folder).payment
+    return p.where(F.col("billing_application_cd") == F.lit(DEFAULT_SELECTION.billing_application))
+
+
+def filter_vendor_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment rows that carry a vendor payment id (an empty string counts)."""
+    return S.with_vendor_id(Tables(spark, folder).payment)
+
+
+def filter_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule rows named exactly VendorForPayment, with their two keys."""
+    return S.matching_rules(Tables(spark, folder).rules, DEFAULT_SELECTION.rule_name)
+
+
 def rule_join(spark: SparkSession, folder: str) -> DataFrame:
     """Payment rows matching a VendorForPayment rule, with the matching rule count."""
     t = Tables(spark, folder)
@@ -266,3 +299,18 @@ SELECT payment_id,
        || replace(payment_id, '''', '''''') || ''';' AS statement
 FROM ({ELIGIBLE_PAYMENTS_SQL}) s
 """
+
+PROJECTED_PAYMENTS_SQL = f"SELECT {REQUEST_COLUMNS_SQL} FROM payment"
+
+FAILED_STATUS_SQL = "SELECT * FROM payment WHERE payment_status_cd = 'Posting_Error'"
+
+CREATED_SINCE_SQL = "SELECT * FROM payment WHERE payment_create_dt >= TIMESTAMP '2025-02-01 00:00:00'"
+
+BILLING_APP_SQL = "SELECT * FROM payment WHERE billing_application_cd = 'ENS'"
+
+WITH_VENDOR_ID_SQL = "SELECT * FROM payment WHERE vendor_payment_id IS NOT NULL"
+
+NAMED_RULES_SQL = """
+SELECT source_application_cd, input_channel_cd FROM payment_process_rule_ref
+WHERE rule_nm = 'VendorForPayment'
+"""
