@@ -241,3 +241,11 @@ def test_audit_report_blocks(spark, sf001):
             assert parsed == json.loads(src["response_body"].strip())
         except ValueError:
             assert parsed == src["response_body"]
+
+
+def test_callable_service_bounds_concurrent_calls(spark, sf001, scratch):
+    run = _stage(spark, sf001, scratch)
+    calls = spark.sparkContext.accumulator(0)
+    service = D.CallablePaymentService(_fake_payment_service(calls), max_concurrent_calls=3)
+    requests = run.staged.select("payment_id", "request_id", "vendor_payment_id", "request")
+    assert service.answer(requests, 1).rdd.getNumPartitions() == 3
