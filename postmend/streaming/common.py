@@ -2,11 +2,13 @@
 
 Streams read Parquet files as they appear in a folder (or a single file),
 under a declared schema.  Jobs whose output is keyed (one row per payment,
-one row per hour) keep it in a ``KeyedTable``: each micro-batch writes a new
-version holding the previous version with the changed keys replaced, and a
-version is visible only once its write has committed.  A micro-batch that is
-run again after a failure rewrites its own version from the same previous
-one, so the table never counts a batch twice.
+one row per hour) keep it in a ``KeyedTable``, merged on read: each
+micro-batch writes only the rows of the keys it changed, into a folder named
+for the batch, and a reader takes the newest row of every key.  A micro-batch
+that is run again after a failure rewrites its own folder, so no batch counts
+twice.  Every few batches a compacted base is written; reads start from the
+newest base and skip older batch folders by partition pruning, so neither
+writing nor reading grows with the number of batches.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postmend.session import path_exists
@@ -41,7 +44,8 @@ def stream_files(spark: SparkSession, path: str, schema: T.StructType, files_per
     return reader.parquet(path)
 
 
-def _list_versions(spark: SparkSession, path: str) -> list[int]:
+def _committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the ``v=N`` folders under ``path`` whose write has committed."""
     if not path_exists(spark, path):
         return []
     jvm = spark.sparkContext._jvm
@@ -57,32 +61,63 @@ def _list_versions(spark: SparkSession, path: str) -> list[int]:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, replaced version by version."""
+    """A table with one row per key, upserted batch by batch and merged on read.
+
+    ``changes/batch=N`` holds the rows that batch N changed, each the full
+    new value of its key; ``base/v=N`` is a compacted copy of the table as of
+    batch N.
+    """
 
     spark: SparkSession
     path: str
     schema: T.StructType
     key: str
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.path.rstrip('/')}/v={version:012d}"
-
-    def latest_version(self, before: int | None = None) -> int | None:
-        versions = [v for v in _list_versions(self.spark, self.path) if before is None or v < before]
-        return versions[-1] if versions else None
-
-    def read(self, before: int | None = None) -> DataFrame:
-        version = self.latest_version(before)
-        if version is None:
+    compact_every: int = 20
+
+    @property
+    def _changes(self) -> str:
+        return f"{self.path.rstrip('/')}/changes"
+
+    @property
+    def _bases(self) -> str:
+        return f"{self.path.rstrip('/')}/base"
+
+    def _columns(self) -> list[str]:
+        return [f.name for f in self.schema.fields]
+
+    def read(self, through: int | None = None) -> DataFrame:
+        """The newest row of every key, counting batches up to ``through``."""
+        bases = [v for v in _committed_versions(self.spark, self._bases) if through is None or v <= through]
+        base = bases[-1] if bases else None
+        parts = []
+        if base is not None:
+            parts.append(
+                self.spark.read.schema(self.schema).parquet(f"{self._bases}/v={base:012d}")
+                .withColumn("_batch", F.lit(base).cast("long"))
+            )
+        if path_exists(self.spark, self._changes):
+            with_batch = T.StructType(list(self.schema.fields) + [T.StructField("batch", T.LongType())])
+            changes = self.spark.read.schema(with_batch).parquet(self._changes)
+            if base is not None:
+                changes = changes.where(F.col("batch") > F.lit(base))
+            if through is not None:
+                changes = changes.where(F.col("batch") <= F.lit(through))
+            parts.append(changes.withColumnRenamed("batch", "_batch"))
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(version))
-
-    def upsert(self, changed: DataFrame, version: int, merge) -> None:
-        """Write version ``version``: the previous rows merged with ``changed``.
-
-        ``merge(previous, changed)`` returns the new content; it sees the
-        latest committed version older than ``version``.
-        """
-        previous = self.read(before=version)
-        merged = merge(previous, changed).select(*[f.name for f in self.schema.fields])
-        merged.write.mode("overwrite").parquet(self._version_path(version))
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        cols = self._columns()
+        newest = rows.groupBy(self.key).agg(
+            F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("_batch")).alias("_row")
+        )
+        return newest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+
+    def upsert(self, changed: DataFrame, batch_id: int) -> None:
+        """Record the rows of ``changed`` as the new values of their keys."""
+        changed.select(*self._columns()).write.mode("overwrite").parquet(
+            f"{self._changes}/batch={batch_id}"
+        )
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            self.read(through=batch_id).write.mode("overwrite").parquet(f"{self._bases}/v={batch_id:012d}")

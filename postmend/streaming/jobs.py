@@ -130,13 +130,6 @@ def status_updates(events: DataFrame) -> DataFrame:
     )
 
 
-def replace_keys(key: str):
-    """A merge that replaces the rows of every changed key."""
-    def merge(previous: DataFrame, changed: DataFrame) -> DataFrame:
-        return previous.join(changed.select(key), key, "left_anti").unionByName(changed)
-    return merge
-
-
 def run_status_snapshot(spark: SparkSession, events_path: str, paths: StreamPaths,
                         files_per_trigger: int | None = None, available_now: bool = True):
     """Upsert the current status per payment into a keyed table as events arrive."""
@@ -146,7 +139,7 @@ def run_status_snapshot(spark: SparkSession, events_path: str, paths: StreamPath
         status_updates(stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id, replace_keys("payment_id")))
+        .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id))
     )
     return _run(writer, available_now)
 
@@ -178,7 +171,7 @@ def run_hourly_errors(spark: SparkSession, events_path: str, paths: StreamPaths,
         hourly_error_updates(stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id, replace_keys("window_start")))
+        .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id))
     )
     return _run(writer, available_now)
 

@@ -88,3 +88,21 @@ def test_streamed_delivery_sends_each_payment_once(spark, sf001, scratch):
     sendable = selected[selected["payment_amt"].notna()]
     assert sorted(sent["payment_id"].unique()) == sorted(sendable["payment_id"].unique())
     assert sent["payment_id"].value_counts().max() == sendable["payment_id"].value_counts().max()
+
+
+def test_keyed_table_merges_on_read_and_compacts(spark, scratch):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = KeyedTable(spark, os.path.join(scratch, "table"), schema, "k", compact_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3), ("b", 4)], [("a", 5)], [("d", 6)]]
+    expected = {}
+    for batch_id, rows in enumerate(batches):
+        table.upsert(spark.createDataFrame(rows, schema), batch_id)
+        expected.update(dict(rows))
+        assert dict((r["k"], r["v"]) for r in table.read().collect()) == expected
+    # Running a batch again replaces its own rows instead of adding to them.
+    table.upsert(spark.createDataFrame([("d", 6)], schema), 4)
+    assert dict((r["k"], r["v"]) for r in table.read().collect()) == expected
+    assert dict((r["k"], r["v"]) for r in table.read(through=1).collect()) == {"a": 2, "b": 1}
+    assert os.path.exists(os.path.join(scratch, "table", "base", "v=000000000004"))
