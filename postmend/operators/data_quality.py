@@ -37,20 +37,18 @@ def duplicate_ids(payments: DataFrame) -> DataFrame:
 def conflicting_versions(payments: DataFrame, columns=PAYMENT_COLUMNS) -> DataFrame:
     """Payment ids whose rows disagree, with the names of the columns that differ.
 
-    A column differs when its smallest and largest non-null values differ, or
-    when some rows hold null and others a value.  Both tests are bounded
-    aggregates, so a payment id with many rows never has its values collected.
+    A column takes more than one value (null counting as a value of its own)
+    exactly when the smallest and largest ``(value is null, value)`` pairs
+    differ.  Both are bounded aggregates, so a payment id with many rows never
+    has its values collected.
     """
     versions = payments.select(*columns).distinct()
     aggs = [_rows().alias("versions")]
     for c in columns:
-        aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"), F.count(c).alias(f"_n_{c}")]
+        pair = F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v"))
+        aggs += [F.min(pair).alias(f"_min_{c}"), F.max(pair).alias(f"_max_{c}")]
     per_id = versions.groupBy("payment_id").agg(*aggs)
-    differs = []
-    for c in sorted(columns):
-        n = F.col(f"_n_{c}")
-        cond = (F.col(f"_min_{c}") != F.col(f"_max_{c}")) | ((n > 0) & (n < F.col("versions")))
-        differs.append(F.when(cond, F.lit(c)))
+    differs = [F.when(F.col(f"_min_{c}") != F.col(f"_max_{c}"), F.lit(c)) for c in sorted(columns)]
     return per_id.where(F.col("versions") > 1).select(
         "payment_id", "versions", F.array_compact(F.array(*differs)).alias("differing_columns")
     )
