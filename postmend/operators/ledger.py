@@ -160,3 +160,23 @@ def apply_status_updates(payments: DataFrame, accepted: DataFrame, settled: str
         F.col("payment_status_cd").alias("previous_status"),
         changed.alias("changed"),
     )
+
+
+def reply_latency(replies: DataFrame, timeout_ms: int = 30_000) -> DataFrame:
+    """Answer times of the payment service per HTTP status (null: no status).
+
+    Approximate median, 90th and 99th percentile latency, the slowest answer
+    and how many calls hit the timeout, to size timeouts and the number of
+    concurrent calls.  The percentile sketches merge across partitions, so a
+    status holding most replies is never gathered in one place.
+    """
+    return replies.groupBy("status_code").agg(
+        F.count(F.lit(1)).alias("replies"),
+        F.percentile_approx("latency_ms", [0.5, 0.9, 0.99], 10_000).alias("_q"),
+        F.max("latency_ms").alias("max_latency_ms"),
+        F.sum((F.col("latency_ms") >= F.lit(timeout_ms)).cast("long")).alias("timeouts"),
+    ).select(
+        "status_code", "replies",
+        F.col("_q")[0].alias("p50_latency_ms"), F.col("_q")[1].alias("p90_latency_ms"),
+        F.col("_q")[2].alias("p99_latency_ms"), "max_latency_ms", "timeouts",
+    )

@@ -98,6 +98,11 @@ def apply_status_updates(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).select("payment_id", "previous_status", "payment_status_cd", "changed")
 
 
+def reply_latency_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment-service answer times per HTTP status, with timeouts counted."""
+    return L.reply_latency(Tables(spark, folder).post_replies)
+
+
 def request_clock(spark: SparkSession, folder: str) -> DataFrame:
     """Each ledger send time as the request's US Eastern send timestamp and process date."""
     res = L.results(Tables(spark, folder).ledger)

@@ -79,3 +79,19 @@ def test_learned_detector_beats_the_shape_rule(spark, sf001):
                           "coalesce((length(email_adrs) % 4 = 0 AND regexp_full_match(email_adrs, "
                           "'[A-Za-z0-9+/]+={0,2}')) OR regexp_full_match(email_adrs, '[0-9A-Fa-f]+'), false)")[1][0][0]
     assert len(scored) == flagged
+
+
+def test_reply_latency_follows_the_rank_rule(spark, sf001):
+    replies = pd.read_parquet(os.path.join(sf001, "post_reply.parquet"))
+    got = reports.reply_latency_by_status(spark, sf001).toPandas()
+    assert got["replies"].sum() == len(replies)
+    for _, row in got.iterrows():
+        group = replies[replies["status_code"].isna()] if pd.isna(row["status_code"]) else \
+            replies[replies["status_code"] == row["status_code"]]
+        values = sorted(group["latency_ms"])
+        n = len(values)
+        assert row["max_latency_ms"] == values[-1]
+        assert row["timeouts"] == sum(v >= 30000 for v in values)
+        for q, col in ((0.5, "p50_latency_ms"), (0.9, "p90_latency_ms"), (0.99, "p99_latency_ms")):
+            positions = [i + 1 for i, v in enumerate(values) if v == row[col]]
+            assert positions and min(abs(p - math.ceil(q * n)) for p in positions) <= max(1, math.ceil(0.01 * n))
