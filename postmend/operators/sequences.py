@@ -34,13 +34,12 @@ def consecutive_pairs(df: DataFrame, group: str, order: Sequence[str], value: st
     spark = df.sparkSession
     checkpoint_root(spark)
     keys = [group, *order]
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds are sampled, so the partitioning is fixed by a checkpoint
     # before it is read twice (rows, and the per-partition boundary table).
     # Each row's partition and position are stored with it: a task's
     # partition id changes when the plan above it does (under a union, say).
     sorted_rows = (
-        df.repartitionByRange(n, *keys)
+        (df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys))
         .sortWithinPartitions(*keys)
         .select("*", F.spark_partition_id().alias("_part"),
                 F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK)).alias("_pos"))
