@@ -29,8 +29,6 @@ from postmend.operators.selection import select_plain_payments, select_rule_paym
 from postmend.sinks.files import write_audit_report, write_lines
 
 STAGED_COLUMNS = ("payment_id", "request_id", "customer_email", "payment_amount", "statement", "request")
-DELIVERY_COLUMNS = ("payment_id", "request_id", "vendor_payment_id", "status_code",
-                    "response_body", "body_is_json", "outcome")
 
 
 @dataclass(frozen=True)

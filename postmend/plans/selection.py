@@ -19,7 +19,6 @@ from postmend.sources.tables import Tables
 
 DEFAULT_SELECTION = Selection()
 RULE_REQUESTS = RequestSettings(variant="rule")
-PLAIN_REQUESTS = RequestSettings(variant="plain")
 
 
 def selected_rule_payments(spark: SparkSession, folder: str, sel: Selection = DEFAULT_SELECTION) -> DataFrame:
