@@ -55,3 +55,10 @@ def test_jdbc_options_split_the_read():
     assert (opts["partitionColumn"], opts["lowerBound"], opts["upperBound"], opts["numPartitions"]) == (
         "payment_no", "1", "1000", "16")
     assert opts["user"] == "reader"
+
+
+def test_transitions_never_window_over_a_payment(spark, sf001):
+    plan = _plan(reports.status_transitions(spark, sf001))
+    assert "MapInPandas" in plan
+    windows = [line for line in plan.splitlines() if "windowspecdefinition" in line]
+    assert windows and all("payment_id" not in line for line in windows)
