@@ -249,3 +249,19 @@ def test_callable_service_bounds_concurrent_calls(spark, sf001, scratch):
     service = D.CallablePaymentService(_fake_payment_service(calls), max_concurrent_calls=3)
     requests = run.staged.select("payment_id", "request_id", "vendor_payment_id", "request")
     assert service.answer(requests, 1).rdd.getNumPartitions() == 3
+
+
+def test_export_gives_repeated_rows_consecutive_ids(spark, sf001):
+    got = jobs.export_payments(spark, sf001).toPandas()
+    groups = {}
+    for _, row in got.iterrows():
+        request = json.loads(row["line"])
+        rid = int(request["headerInfo"].pop("requestId"))
+        key = json.dumps(request, sort_keys=True)
+        groups.setdefault(key, []).append(rid)
+    repeated = [sorted(ids) for ids in groups.values() if len(ids) > 1]
+    assert repeated, "the test tables hold repeated failed rows"
+    for ids in repeated:
+        assert ids == list(range(ids[0], ids[0] + len(ids)))
+    all_ids = sorted(int(r) for r in got["request_id"])
+    assert len(set(all_ids)) == len(all_ids)

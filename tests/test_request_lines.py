@@ -131,3 +131,21 @@ def test_text_files_keep_line_numbers(spark, scratch):
     assert sorted(r["line_no"] for r in got) == list(range(1, 5001))
     for r in got:
         assert json.loads(r["line"])["headerInfo"]["requestId"] == str(r["line_no"] - 1)
+
+
+def test_line_numbers_restart_in_every_file(spark, scratch):
+    path = os.path.join(scratch, "many")
+    os.makedirs(path)
+    sizes = {"a.txt": 3000, "b.txt": 1, "c.txt": 2500}
+    for name, n in sizes.items():
+        with open(os.path.join(path, name), "w") as f:
+            f.write("".join(f"{name}:{i}\n" for i in range(1, n + 1)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        got = RF.read_text_lines(spark, path).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(got) == sum(sizes.values())
+    for r in got:
+        name, number = r["line"].split(":")
+        assert r["file_name"].endswith(name) and int(number) == r["line_no"]
