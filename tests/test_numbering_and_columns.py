@@ -102,3 +102,29 @@ def test_dense_ids_with_a_hot_repeated_row(spark):
     by_key = sorted((r["k"].encode(), r["v"], r["n"]) for r in got)
     assert [n for _, _, n in sorted(by_key, key=lambda x: x[2])] == list(range(len(rows)))
     assert [(k, v) for k, v, _ in sorted(by_key, key=lambda x: x[2])] == sorted((k.encode(), v) for k, v in rows)
+
+
+def test_queries_do_not_depend_on_the_session_zone(spark):
+    import os
+
+    from pyspark.sql import types as T
+
+    from postmend.plans import reports
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+    def rows(df):
+        cols = [F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.TimestampType)
+                else F.col(f.name).cast("string").alias(f.name) for f in df.schema.fields]
+        return sorted(tuple("\x00" if v is None else str(v) for v in r) for r in df.select(*cols).collect())
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    results = {}
+    try:
+        for zone in ("UTC", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results[zone] = [rows(q(spark, folder)) for q in (
+                reports.request_clock, reports.daily_status_counts, reports.backlog_aging, reports.time_to_settle)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert results["UTC"] == results["America/Los_Angeles"]
