@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmend.llm import mixing, quality_rules, sharding, url_filter
+from postmend.llm import exact_topk, mixing, quality_rules, sharding, stages, url_filter
 from postmend.llm.common import documents, written
 from postmend.sources.tables import read_table
 
@@ -36,3 +36,13 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
         quality_rules.text_statistics(documents(spark, folder).select("doc_id", "text")).drop("text"), "text-statistics")
     rules = quality_rules.learn_rules(statistics, read_table(spark, folder, "labels"))
     return quality_rules.judge(statistics, rules)
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count, and digests of the token ids and of what they decode to, per document."""
+    return stages.token_digests(documents(spark, folder), stages.vocabulary())
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return exact_topk.top_matches(read_table(spark, folder, "embeddings"))

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from postmend.llm import quality_rules
+from postmend.llm import byte_bpe, quality_rules
 from postmend.llm.common import written
 from postmend.sources.tables import read_table
 
+RANK_FILE = "byte_bpe_50k.tiktoken"
+
+
+def vocabulary() -> bytes:
+    """The rank file of the folder that ``TOKENIZER_DIR`` names."""
+    return byte_bpe.read_rank_file(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the base rules and the learned rules keep."""
@@ -15,3 +25,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     judged = written(quality_rules.text_statistics(docs), "judged-documents")
     rules = quality_rules.learn_rules(judged, labels)
     return quality_rules.judge(judged, rules).where("kept").select(docs.columns)
+
+
+def token_digests(docs: DataFrame, rank_file: bytes) -> DataFrame:
+    """Per document: token count, and SHA-256 of the packed ids and of the decoded bytes."""
+    encoded = docs.select("doc_id", byte_bpe.encode_column(docs.sparkSession, F.col("text"), rank_file).alias("ids"))
+    return encoded.withColumn("decoded", byte_bpe.decode_column(docs.sparkSession, F.col("ids"), rank_file)).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
