@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded pieces remembered by each Python worker; forgotten all at once when full.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 500_000
+REMEMBERED_PAIRS = 500_000
 
 
 class Vocabulary:
@@ -35,6 +36,7 @@ class Vocabulary:
         lines = (line.split() for line in rank_file.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token).decode("latin-1"): int(rank) for token, rank in lines}
         self.text = {rank: token for token, rank in self.ranks.items()}
+        self.length = {rank: len(token) for rank, token in self.text.items()}
         self.bytes = {rank: token.encode("latin-1") for rank, token in self.text.items()}
         self.parts: dict[int, tuple[int, int]] = {}
         self.merges: dict[tuple[int, int], int] = {}
@@ -80,41 +82,42 @@ class Vocabulary:
             else:
                 limit, right = right + 1, right_parts[0]
 
-    def compatible(self, left: int, right: int) -> bool:
-        pair = left, right
-        known = self._compatible.get(pair)
-        if known is None:
-            if len(self._compatible) >= REMEMBERED_PIECES:
-                self._compatible.clear()
-            known = self._compatible[pair] = self._stay_apart(left, right)
-        return known
+    def _remember(self, left: int, right: int) -> bool:
+        if len(self._compatible) >= REMEMBERED_PAIRS:
+            self._compatible.clear()
+        fits = self._compatible[left, right] = self._stay_apart(left, right)
+        return fits
 
     def encode(self, piece: str) -> list[int]:
         """The tokens of one piece, given as Latin-1 characters."""
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
+        length, shorter, compatible = self.length, self.shorter, self._compatible
         longest: list[int | None] = [None] * len(piece)
         for last, rank in self.automaton.iter(piece):
-            start = last + 1 - len(self.text[rank])
-            longest[start] = rank  # later matches from one start are longer
+            longest[last + 1 - length[rank]] = rank  # later matches from one start are longer
         dead = set()               # places from which no compatible sequence goes on
         tokens: list[int] = []
         at, token = 0, longest[0]
         while at < len(piece):
             while token is not None:
-                end = at + len(self.text[token])
-                if end not in dead and (not tokens or self.compatible(tokens[-1], token)):
-                    break
-                token = self.shorter[token]
+                end = at + length[token]
+                if end not in dead:
+                    if not tokens:
+                        break
+                    fits = compatible.get((tokens[-1], token))
+                    if self._remember(tokens[-1], token) if fits is None else fits:
+                        break
+                token = shorter[token]
             if token is not None:
                 tokens.append(token)
                 at = end
                 token = longest[at] if at < len(piece) else None
             elif tokens:
                 dead.add(at)
-                at -= len(self.text[tokens[-1]])
-                token = self.shorter[tokens.pop()]
+                at -= length[tokens[-1]]
+                token = shorter[tokens.pop()]
             else:
                 raise ValueError("the vocabulary lacks single-byte tokens that the text needs")
         return tokens

@@ -128,7 +128,7 @@ def top_matches(embeddings: DataFrame, top_k: int = TOP_K, query_every: int = QU
     groups = max(8, embeddings.sparkSession.sparkContext.defaultParallelism)
     paired = vectors.withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(groups))).join(
         queries.select(F.col("ids").alias("query_ids"), F.col("matrix").alias("query_matrix"),
-                       F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).cast("long").alias("group")), "group")
+                       F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("group")), "group")
     found = paired.select("ids", "matrix", "query_ids", "query_matrix").mapInArrow(
         _search(common["n"], top_k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
