@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmend.llm import exact_topk, mixing, quality_rules, repeated_passages, sharding, stages, url_filter
+from postmend.llm import exact_topk, mixing, near_duplicates, quality_rules, repeated_passages, sharding, stages, url_filter
 from postmend.llm.common import documents, written
 from postmend.sources.tables import read_table
 
@@ -52,3 +52,8 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words in all, words removed as repeated passages and a digest of the rest, per document."""
     cleaned = repeated_passages.remove_repeats(documents(spark, folder).select("doc_id", "text"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shingle count and near-duplicate group, and whether it is the one kept."""
+    return near_duplicates.near_duplicate_groups(documents(spark, folder))
