@@ -7,10 +7,10 @@ of coordinates are candidates, and candidates are linked only when their full se
 are similar enough.
 
 Documents with equal sets are one node from the start.  Within a band bucket every
-member is compared with the bucket's smallest member instead of with all others.
-Members that end up in different components are then compared across components,
-so no link that could join two components is missed, and a large group of copies
-costs one comparison per member and bucket.
+member is compared with the most central member instead of with all others.
+Only where members of a bucket end up in different components can a link be missing
+that matters.  Those members are compared by short sketches inside the tasks, and
+just the pairs that look similar enough are verified.
 """
 
 from __future__ import annotations
@@ -34,8 +34,14 @@ SIMILARITY_PERCENT = 75
 BANDS = 24
 ROWS_PER_BAND = 3
 
-# Members compared with one document by one task.
+# A sketch holds one bit of each of 1024 coordinates.  Two sets with a similarity of
+# 0.75 differ in 128 bits on average, and in more than 179 once in a million times.
+SKETCH_BITS = 1024
+SKETCH_DISTANCE = 179
+
+# Members compared with one document, and with each other, by one task.
 GROUP_MEMBERS = 512
+BLOCK_MEMBERS = 4096
 
 _SHIFT = np.uint32(0x9E3779B1)
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -112,6 +118,49 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sketches = [np.packbits((signature(shingle_set(text.as_py()), SKETCH_BITS) & 1).astype(bool)).tobytes()
+                    for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sketches, pa.binary())], ["node", "sketch"])
+
+
+def _likely_links(table: pa.Table) -> pa.Table:
+    """The pairs of one bucket, or of two blocks of it, from different components with similar sketches."""
+    nodes, found, blocks = (table[name].to_numpy() for name in ("node", "component", "block"))
+    sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(nodes), -1)
+    left = np.flatnonzero(blocks == blocks.min())
+    right = np.flatnonzero(blocks == blocks.max())
+    pairs = []
+    for at in range(0, len(left), 64):
+        part = left[at:at + 64]
+        distance = sum(np.bitwise_count(sketches[part, k][:, None] ^ sketches[right, k][None, :]).astype(np.int16)
+                       for k in range(sketches.shape[1]))
+        i, j = np.nonzero((distance <= SKETCH_DISTANCE) & (found[part][:, None] != found[right][None, :]))
+        pairs.append(np.stack([nodes[part[i]], nodes[right[j]]]))
+    a, b = np.concatenate(pairs, axis=1) if pairs else np.empty((2, 0), np.int64)
+    a, b = np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)]), axis=1)
+    return pa.table({"a": pa.array(a, pa.int64()), "hub": pa.array(b, pa.int64())})
+
+
+def _missing_pairs(members: DataFrame, grouped: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs that share a bucket, lie in different components and look similar."""
+    placed = members.join(grouped, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+    split = placed.groupBy("band").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks")).where("low < high").select("band", "blocks")
+    opened = written(placed.join(split, "band"), "open-members")
+    wanted = texts.join(opened.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sketches = wanted.select("doc_id", "text").mapInArrow(_sketch, "node long, sketch binary")
+    return (
+        opened.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .join(sketches, "node").select("band", "low", "high", "block", "node", "component", "sketch")
+        .groupBy("band", "low", "high").applyInArrow(_likely_links, "a long, hub long").distinct()
+    )
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Every row's ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -130,8 +179,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     nodes = written(described.select("set_digest", "doc_id", "bands").join(
         equal_sets, (F.col("doc_id") == F.col("node")) & (described["set_digest"] == equal_sets["set_digest"])).select(
         "node", F.explode("bands").alias("band")).distinct(), "band-members")
-    shared = nodes.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    members = written(nodes.join(shared.select("band", "hub"), "band"), "bucket-members")
+    shared = nodes.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    in_buckets = written(nodes.join(shared, "band"), "bucket-members")
+    # The original of many edited copies keeps more of their bands than any copy does.
+    sharing = in_buckets.groupBy("node").agg(F.sum("n").alias("sharing"))
+    hubs = in_buckets.join(sharing, "node").groupBy("band").agg(
+        F.max_by("node", F.struct("sharing", -F.col("node"))).alias("hub"))
+    members = written(in_buckets.drop("n").join(hubs, "band"), "bucket-hubs")
 
     texts = written(known.join(
         members.select(F.col("node").alias("doc_id")).distinct().hint("shuffle_hash"), "doc_id", "left_semi")
@@ -139,14 +193,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = written(_verified(members.where("node != hub").select(F.col("node").alias("a"), "hub").distinct(), texts), "links")
     grouped = written(components(links), "components")
 
-    # Only buckets that still hold several components can hide a link between them.
-    placed = members.join(grouped, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = written(placed.join(split.select("band"), "band"), "open-members")
-    other = open_members.select("band", F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-    across = open_members.join(other, "band").where("component > hub_component").select(F.col("node").alias("a"), "hub").distinct()
-    untested = across.join(members.select(F.col("node").alias("a"), "hub").distinct(), ["a", "hub"], "left_anti")
-    more = written(_verified(written(untested, "open-pairs"), texts), "links")
+    more = written(_verified(written(_missing_pairs(members, grouped, texts), "open-pairs"), texts), "links")
     if not more.isEmpty():
         grouped = written(components(links.union(more)), "components")
 
