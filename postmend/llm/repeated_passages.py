@@ -16,7 +16,7 @@ occurs in a third of all documents puts no more than one entry per task in a buc
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -34,8 +34,8 @@ BYTES_PER_BUCKET = 32 << 20     # of the table's estimated size
 LEAST_BUCKETS = 48
 ENTRIES_PER_BLOCK = 2_000_000
 
-_ENTRIES = "bucket int, row_id long, hashes binary, rows binary, places binary"
-_PLACES = "row_id long, places binary"
+ENTRY_COLUMNS = "bucket int, row_id long, hashes binary, rows binary, places binary"
+PLACE_COLUMNS = "row_id long, places binary"
 SETTLED = -1                    # row of an entry that is known to be repeated
 
 
@@ -47,7 +47,7 @@ def level_lengths(window: int, shortest: int = SHORTEST) -> list[int]:
     return lengths
 
 
-def _places(packed: list[bytes] | None) -> np.ndarray:
+def unpacked(packed: list[bytes] | None) -> np.ndarray:
     return np.unique(np.frombuffer(b"".join(packed or ()), "<u4"))
 
 
@@ -70,7 +70,7 @@ def _candidates(values: np.ndarray, length: int, below: int | None, repeated: np
     return places, hashes[places]
 
 
-def _packed(rows: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, bytes]]:
+def packed_by_row(rows: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, bytes]]:
     """The places of each row, packed; ``rows`` must be sorted."""
     bounds = [0, *(np.flatnonzero(np.diff(rows)) + 1), len(rows)] if len(rows) else [0]
     for start, end in pairwise(bounds):
@@ -101,7 +101,7 @@ def _entry_batches(hashes: np.ndarray, rows: np.ndarray, places: np.ndarray, buc
             ("rows", np.where(twice[part], SETTLED, rows[part]).astype("<i8").tobytes()),
             ("places", places[part].astype("<u4").tobytes())):
             out[name].append(value)
-    for row, packed in _packed(rows[twice], places[twice]):
+    for row, packed in packed_by_row(rows[twice], places[twice]):
         for name, value in (("bucket", row % buckets), ("row_id", row), ("hashes", None), ("rows", None), ("places", packed)):
             out[name].append(value)
     yield pa.RecordBatch.from_arrays([
@@ -109,7 +109,18 @@ def _entry_batches(hashes: np.ndarray, rows: np.ndarray, places: np.ndarray, buc
         *(pa.array(out[name], pa.binary()) for name in ("hashes", "rows", "places"))], list(out))
 
 
-def _windows(length: int, below: int | None, window: int, buckets: int):
+def word_values(data: bytes) -> np.ndarray:
+    return rolling.word_hashes(data, *rolling.word_bounds(data))
+
+
+def window_entries(
+    length: int, below: int | None, window: int, buckets: int, values_of: Callable[[bytes], np.ndarray] = word_values
+):
+    """A function from texts to the entries of their candidate windows of ``length`` units.
+
+    ``values_of`` splits a text into the units that windows are made of.
+    """
+
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         count = 0
@@ -117,8 +128,8 @@ def _windows(length: int, below: int | None, window: int, buckets: int):
             packed = batch.column("repeated") if below else None
             for k, (row, text) in enumerate(zip(batch.column("row_id"), batch.column("text"), strict=True)):
                 data = memoryview(text.as_buffer()) if text.is_valid else b""
-                values = rolling.word_hashes(data, *rolling.word_bounds(data))
-                places, hashes = _candidates(values, length, below, _places(packed[k].as_py()) if below else None, window)
+                values = values_of(data)
+                places, hashes = _candidates(values, length, below, unpacked(packed[k].as_py()) if below else None, window)
                 found.append((hashes, np.full(len(places), row.as_py(), np.int64), places))
                 count += len(places)
                 if count >= ENTRIES_PER_BLOCK:
@@ -130,7 +141,7 @@ def _windows(length: int, below: int | None, window: int, buckets: int):
     return windows
 
 
-def _repeated_in_bucket(table: pa.Table) -> pa.Table:
+def repeated_in_bucket(table: pa.Table) -> pa.Table:
     """The places of the windows of one bucket that occur twice or more, by document."""
     settled = table.filter(pc.is_valid(table["row_id"]))
     sent = table.filter(pc.is_null(table["row_id"]))
@@ -145,7 +156,7 @@ def _repeated_in_bucket(table: pa.Table) -> pa.Table:
     again = order[again]
     again = again[rows[again] != SETTLED]
     again = again[np.argsort(rows[again], kind="stable")]
-    packed = list(_packed(rows[again], places[again]))
+    packed = list(packed_by_row(rows[again], places[again]))
     return pa.table({
         "row_id": pa.array([*settled["row_id"].to_pylist(), *(p[0] for p in packed)], pa.int64()),
         "places": pa.array([*settled["places"].to_pylist(), *(p[1] for p in packed)], pa.binary())})
@@ -160,7 +171,7 @@ def _remove(window: int):
                 starts, ends = rolling.word_bounds(data)
                 # Every repeated window opens a stretch of removed words and closes it after its last.
                 change = np.zeros(len(starts) + 1, np.int64)
-                at = _places(packed.as_py()).astype(np.int64)
+                at = unpacked(packed.as_py()).astype(np.int64)
                 change[at] += 1
                 change[at + window] -= 1
                 left = np.cumsum(change)[:-1] == 0
@@ -197,8 +208,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, shortest: int = SHORTE
     for length in level_lengths(window, shortest):
         source = texts if below is None else with_repeats(texts, repeats, "inner")
         repeats = (
-            source.mapInArrow(_windows(length, below, window, buckets), _ENTRIES)
-            .groupBy("bucket").applyInArrow(_repeated_in_bucket, _PLACES)
+            source.mapInArrow(window_entries(length, below, window, buckets), ENTRY_COLUMNS)
+            .groupBy("bucket").applyInArrow(repeated_in_bucket, PLACE_COLUMNS)
         )
         below = length
     joined = with_repeats(rows, repeats, "left").drop("row_id")
