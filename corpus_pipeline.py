@@ -11,6 +11,10 @@ from postmend.llm.common import documents, written
 # of the tables, and works on all of them.
 STAGES = [
     ("quality rules", stages.keep_good_documents),
+    ("near duplicates", stages.keep_one_of_each_group),
+    ("repeated passages", stages.cut_repeated_passages),
+    ("source mix", stages.mix_to_targets),
+    ("token ids", stages.encode_tokens),
 ]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmend.llm import exact_topk, mixing, near_duplicates, quality_rules, repeated_passages, sharding, stages, suffix_blocks, url_filter
+from postmend.llm import exact_topk, license_scan, mixing, near_duplicates, quality_rules, repeated_passages, sharding, stages, suffix_blocks, url_filter
 from postmend.llm.common import documents, written
 from postmend.sources.tables import read_table
 
@@ -63,3 +63,8 @@ def remove_earlier_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes in all, bytes that earlier documents hold too and a digest of the rest, per document."""
     return suffix_blocks.remove_earlier_strings(documents(spark, folder)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices found in each document."""
+    return license_scan.find_notices(documents(spark, folder))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmend.llm import byte_bpe, quality_rules
+from postmend.llm import byte_bpe, mixing, near_duplicates, quality_rules, repeated_passages
 from postmend.llm.common import written
 from postmend.sources.tables import read_table
 
@@ -27,6 +27,48 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return quality_rules.judge(judged, rules).where("kept").select(docs.columns)
 
 
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The document with the smallest id of every group of near duplicates."""
+    kept = near_duplicates.near_duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(kept.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents without passages that occur more than once; those left without words go.
+
+    Documents that lose nothing keep their text as it is.
+    """
+    changed = repeated_passages.remove_repeats(docs)
+    cut = F.col("n_removed") > 0
+    return changed.where("n_removed < n_words").withColumns({
+        "text": F.when(cut, F.col("kept_text")).otherwise(F.col("text")),
+        "n_chars": F.when(cut, F.length("kept_text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType),
+    }).select(docs.columns)
+
+
+def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents as often as the mix reads them.
+
+    A source's last reading can end inside a document, which then counts when at least
+    half of its words are read.
+    """
+    rows, pieces = mixing.mix_sources(docs)
+    readings = F.round(F.col("taken") / F.col("size")).cast("int")
+    wanted = mixing.words_taken(rows, pieces).where("size > 0").select(
+        F.col("doc_id").alias("mixed_id"), readings.alias("readings")).where("readings > 0")
+    return (
+        docs.join(wanted.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+        .withColumn("reading", F.explode(F.sequence(F.lit(1), F.col("readings")))).select(docs.columns)
+    )
+
+
+def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Every document's token ids, packed as little-endian unsigned 32-bit integers."""
+    ids = byte_bpe.encode_column(spark, F.col("text"), vocabulary())
+    return docs.select("doc_id", "source", ids.alias("token_ids")).withColumn(
+        "n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+
+
 def token_digests(docs: DataFrame, rank_file: bytes) -> DataFrame:
     """Per document: token count, and SHA-256 of the packed ids and of the decoded bytes."""
     encoded = docs.select("doc_id", byte_bpe.encode_column(docs.sparkSession, F.col("text"), rank_file).alias("ids"))
