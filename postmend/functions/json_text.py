@@ -2,9 +2,10 @@
 
 Spark's ``try_parse_json`` already refuses single quotes, ``NaN``, leading
 zeros and keys repeated within one object, but it stops after the first value
-and ignores what follows.  Parsing the text once more as the first element of
-``[text,0]`` and requiring exactly two elements catches trailing junk, so a
-line is JSON only when it holds one value and nothing else.
+and ignores what follows.  The text is therefore parsed as the content of ``[text]``
+and of ``[text,0]``, which must have exactly one and two elements: whatever
+follows the value would have to close the array in one case and continue it in
+the other, so a line is JSON only when it holds one value and nothing else.
 """
 
 from __future__ import annotations
@@ -40,9 +41,9 @@ def parse_strict(text: Column | str) -> Column:
     Surrounding white space must already be stripped.
     """
     t = _c(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]")))
-    elements = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(elements) == 2, F.try_parse_json(t))
+    alone = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), "$", "array<variant>")
+    followed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]"))), "$", "array<variant>")
+    return F.when((F.size(alone) == 1) & (F.size(followed) == 2), F.try_parse_json(t))
 
 
 def variant_type(v: Column) -> Column:
@@ -102,17 +103,22 @@ def line_status(text: Column | str, stripped: Column | None = None, parsed: Colu
     )
 
 
-def request_id_of(v: Column) -> Column:
-    """``headerInfo.requestId`` of a valid request, else ``unknown``.
+_NUMBER_ID = r'"headerInfo"\s*:\s*\{[^{}]*?"requestId"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 
-    A string is taken as it is and a number as its JSON text; anything else,
-    a null included, gives ``unknown``.
+
+def request_id_of(v: Column, text: Column | str) -> Column:
+    """``headerInfo.requestId`` of the valid request ``text`` parsed as ``v``, else ``unknown``.
+
+    A string is taken as it is and a number as it is written in the text (``1.50``
+    stays ``1.50``); anything else, a null included, gives ``unknown``.
     """
     rid = member(v, "$.headerInfo.requestId")
     kind = variant_type(rid)
+    written = F.regexp_extract(_c(text), _NUMBER_ID, 1)
+    same = F.try_variant_get(rid, "$", "double") == written.try_cast("double")
     return (
         F.when(kind == F.lit("STRING"), F.try_variant_get(rid, "$", "string"))
-        .when(kind.isin(*_NUMBER_KINDS), F.to_json(rid))
+        .when(kind.isin(*_NUMBER_KINDS), F.when(same, written).otherwise(F.to_json(rid)))
         .otherwise(F.lit("unknown"))
     )
 
@@ -131,7 +137,10 @@ def _pretty(value: str | None, as_json: bool) -> str:
     if value is None:
         return "null"
     if as_json:
-        return json.dumps(json.loads(value.strip()), indent=2, ensure_ascii=False)
+        try:
+            return json.dumps(json.loads(value.strip()), indent=2, ensure_ascii=False)
+        except (ValueError, RecursionError):
+            pass  # Python reads fewer texts than Spark, such as very deep ones
     return json.dumps(value, ensure_ascii=False)
 
 

@@ -94,8 +94,8 @@ def apply_status_updates(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     updated = L.apply_status_updates(t.payment, L.accepted_ids(t.ledger))
     out = new_run_folder(spark, "payment_snapshot") + "/payment"
-    updated.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select("payment_id", "previous_status", "payment_status_cd", "changed")
+    updated.select(*t.payment.columns).write.parquet(out)
+    return updated.select("payment_id", "previous_status", "payment_status_cd", "changed")
 
 
 def reply_latency_by_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -153,11 +153,12 @@ def _delivery_schema() -> T.StructType:
 
 
 def repost(payments: DataFrame, rules: DataFrame, decryption_service, payment_service,
-           folder: str, ledger: D.Ledger, approve=lambda run: True,
-           sel: Selection = Selection(), settings: RequestSettings = RequestSettings(),
+           folder: str, ledger: D.Ledger, settings: RequestSettings, approve=lambda run: True,
+           sel: Selection = Selection(),
            run_id: str | None = None) -> DataFrame:
     """The whole job: stage, ask for approval, deliver, report.
 
+    ``settings`` holds the clock and initiation address that the requests carry.
     ``approve`` receives the staged run (for example to show ``preview``) and
     returns whether to send.  After delivery the audit report and the run
     summary are written beside the staged outputs.  Returns this run's

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postmend.config import RequestSettings
 from postmend.operators import delivery as D
 from postmend.operators.decryption import RecordedDecryptions
 from postmend.session import new_run_folder
@@ -48,7 +49,7 @@ def stream_dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct event of the change feed once, written by a stream."""
     paths = _paths(spark, "stream_dedupe_events")
     S.run_dedupe_events(spark, table_path(folder, STATUS_EVENTS), paths)
-    return spark.read.parquet(paths.output)
+    return S.read_events(spark, paths.output)
 
 
 def stream_deliver_new_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,6 +63,6 @@ def stream_deliver_new_failures(spark: SparkSession, folder: str) -> DataFrame:
     ledger = D.Ledger(spark, f"{base}/ledger", history=(t.ledger,))
     S.run_deliver_new_failures(
         spark, table_path(folder, PAYMENT), t.rules, RecordedDecryptions(t.decrypt_replies),
-        D.RecordedPaymentReplies(t.post_replies), ledger, f"{base}/work", f"{base}/checkpoint",
+        D.RecordedPaymentReplies(t.post_replies), ledger, f"{base}/work", f"{base}/checkpoint", RequestSettings(),
     )
     return D.delivery_results(ledger.appended())

@@ -2,10 +2,10 @@
 
 Every job keeps a checkpoint folder; stopping a job and starting it again
 with the same checkpoint resumes where it stopped, without losing or
-repeating rows.  Event streams are deduplicated by event id within a
-watermark on event time: an event arrives at most ten days after it
-happened, and copies of an event are equal in every column, so state older
-than the watermark can be dropped without ever counting an event twice.
+repeating rows.  Event streams are deduplicated by event id against the events
+already written, which are partitioned by the day of the event.  A micro-batch
+reads only the days it touches, so no event is too late and no state is kept in
+memory, in whatever order the files arrive.
 """
 
 from __future__ import annotations
@@ -22,11 +22,18 @@ from postmend.operators import delivery as D
 from postmend.operators import requests as R
 from postmend.operators.decryption import decrypt_column
 from postmend.operators.selection import failed_since_cutoff, project_request_columns, semi_join_rules, with_vendor_id
+from postmend.session import path_exists
 from postmend.sources.tables import PAYMENT_SCHEMA, STATUS_EVENT_SCHEMA
 from postmend.streaming.common import KeyedTable, stream_files
 
-# How late an event may arrive after it happened, plus a margin.
-EVENT_LATENESS = "11 days"
+# Files taken per micro-batch, so that a first run over a long history is many batches.
+FILES_PER_BATCH = 1000
+
+# Request ids of one micro-batch lie within this many of each other.
+IDS_PER_BATCH = 1_000_000_000
+
+WRITTEN_EVENTS = T.StructType([
+    *STATUS_EVENT_SCHEMA.fields, T.StructField("batch", T.LongType()), T.StructField("event_date", T.DateType())])
 
 
 @dataclass(frozen=True)
@@ -61,7 +68,7 @@ def selected_payments_stream(payments: DataFrame, rules: DataFrame, sel: Selecti
 
 
 def run_select_failed(spark: SparkSession, payment_path: str, rules: DataFrame, paths: StreamPaths,
-                      sel: Selection = Selection(), files_per_trigger: int | None = None,
+                      sel: Selection = Selection(), files_per_trigger: int = FILES_PER_BATCH,
                       available_now: bool = True):
     """Select eligible payments into a Parquet table, exactly once per row.
 
@@ -81,23 +88,39 @@ def run_select_failed(spark: SparkSession, payment_path: str, rules: DataFrame,
 
 # Event dedupe ----------------------------------------------------------------
 
-def distinct_event_stream(events: DataFrame, lateness: str = EVENT_LATENESS) -> DataFrame:
-    """Each event once, state kept only within the lateness watermark."""
-    return events.withWatermark("event_ts", lateness).dropDuplicatesWithinWatermark(["event_id"])
+def record_new_events(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Write the events of a micro-batch that earlier batches did not hold; return them.
+
+    A batch that is run again compares itself with earlier batches only and writes
+    the same events to the same folder.
+    """
+    spark = batch.sparkSession
+    events = batch.dropDuplicates(["event_id"]).withColumn("event_date", F.to_date("event_ts"))
+    if path_exists(spark, path):
+        days = [row["event_date"] for row in events.select("event_date").distinct().collect()]
+        seen = spark.read.schema(WRITTEN_EVENTS).parquet(path).where(
+            (F.col("batch") < F.lit(batch_id)) & F.col("event_date").isin(days)).select("event_id")
+        events = events.join(seen, "event_id", "left_anti")
+    part = f"{path}/batch={batch_id}"
+    events.write.mode("overwrite").partitionBy("event_date").parquet(part)
+    return spark.read.schema(STATUS_EVENT_SCHEMA).parquet(part)
+
+
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct events that ``run_dedupe_events`` has written to ``path``."""
+    return spark.read.schema(WRITTEN_EVENTS).parquet(path).select(STATUS_EVENT_SCHEMA.names)
+
+
+def _run_batches(spark, events_path, checkpoint, files_per_trigger, available_now, handle):
+    stream = stream_files(spark, events_path, STATUS_EVENT_SCHEMA, files_per_trigger)
+    return _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle), available_now)
 
 
 def run_dedupe_events(spark: SparkSession, events_path: str, paths: StreamPaths,
-                      files_per_trigger: int | None = None, available_now: bool = True):
+                      files_per_trigger: int = FILES_PER_BATCH, available_now: bool = True):
     """Write each distinct event once to a Parquet table."""
-    stream = stream_files(spark, events_path, STATUS_EVENT_SCHEMA, files_per_trigger)
-    writer = (
-        distinct_event_stream(stream)
-        .writeStream.format("parquet")
-        .option("path", paths.output)
-        .option("checkpointLocation", paths.checkpoint)
-        .outputMode("append")
-    )
-    return _run(writer, available_now)
+    return _run_batches(spark, events_path, paths.checkpoint, files_per_trigger, available_now,
+                        lambda batch, batch_id: record_new_events(batch, batch_id, paths.output))
 
 
 # Status snapshot ---------------------------------------------------------------
@@ -111,37 +134,32 @@ STATUS_SCHEMA = T.StructType([
 ])
 
 
-def status_updates(events: DataFrame) -> DataFrame:
-    """Per payment, the newest event by event time (ties to the larger id) and the event count.
+def _merged(table: KeyedTable, changes: DataFrame, batch_id: int) -> DataFrame:
+    """``changes`` together with the rows that earlier batches left for the same keys."""
+    earlier = table.read(through=batch_id - 1).join(changes.select(table.key).distinct(), table.key, "left_semi")
+    return changes.unionByName(earlier.select(changes.columns))
 
-    Run in update mode, each micro-batch emits the full current value of every
-    payment it touched; the aggregation state is the status table itself.
-    """
-    agg = distinct_event_stream(events).groupBy("payment_id").agg(
-        F.max(F.struct("event_ts", "event_id", "status_cd")).alias("_cur"),
-        F.count(F.lit(1)).alias("events"),
-    )
-    return agg.select(
-        "payment_id",
-        F.col("_cur.status_cd").alias("status_cd"),
-        F.col("_cur.event_ts").alias("status_ts"),
-        F.col("_cur.event_id").alias("event_id"),
-        "events",
-    )
+
+def status_updates(rows: DataFrame) -> DataFrame:
+    """Per payment, the newest status by event time (ties to the larger id) and the event count."""
+    newest = F.max(F.struct("status_ts", "event_id", "status_cd")).alias("_cur")
+    return rows.groupBy("payment_id").agg(newest, F.sum("events").alias("events")).select(
+        "payment_id", "_cur.status_cd", "_cur.status_ts", "_cur.event_id", "events")
 
 
 def run_status_snapshot(spark: SparkSession, events_path: str, paths: StreamPaths,
-                        files_per_trigger: int | None = None, available_now: bool = True):
+                        files_per_trigger: int = FILES_PER_BATCH, available_now: bool = True):
     """Upsert the current status per payment into a keyed table as events arrive."""
     table = KeyedTable(spark, paths.output, STATUS_SCHEMA, "payment_id")
-    stream = stream_files(spark, events_path, STATUS_EVENT_SCHEMA, files_per_trigger)
-    writer = (
-        status_updates(stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id))
-    )
-    return _run(writer, available_now)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        events = record_new_events(batch, batch_id, f"{paths.checkpoint}-events")
+        changes = status_updates(events.select(
+            "payment_id", "status_cd", F.col("event_ts").alias("status_ts"), "event_id",
+            F.lit(1).cast("long").alias("events")))
+        table.upsert(status_updates(_merged(table, changes, batch_id)), batch_id)
+
+    return _run_batches(spark, events_path, paths.checkpoint, files_per_trigger, available_now, upsert)
 
 
 # Hourly failures ---------------------------------------------------------------
@@ -153,44 +171,37 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
-def hourly_error_updates(events: DataFrame, failed: str = POSTING_ERROR) -> DataFrame:
-    """Distinct failed-posting events per UTC hour of event time, updated as they arrive."""
-    errors = distinct_event_stream(events).where(F.col("status_cd") == F.lit(failed))
-    agg = errors.groupBy(F.window("event_ts", "1 hour")).agg(F.count(F.lit(1)).alias("error_events"))
-    return agg.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "error_events"
-    )
-
-
 def run_hourly_errors(spark: SparkSession, events_path: str, paths: StreamPaths,
-                      files_per_trigger: int | None = None, available_now: bool = True):
-    """Keep failed-posting counts per hour in a keyed table, late events included."""
+                      files_per_trigger: int = FILES_PER_BATCH, available_now: bool = True,
+                      failed: str = POSTING_ERROR):
+    """Keep the distinct failed-posting events per UTC hour in a keyed table, late events included."""
     table = KeyedTable(spark, paths.output, HOURLY_SCHEMA, "window_start")
-    stream = stream_files(spark, events_path, STATUS_EVENT_SCHEMA, files_per_trigger)
-    writer = (
-        hourly_error_updates(stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id))
-    )
-    return _run(writer, available_now)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        events = record_new_events(batch.where(F.col("status_cd") == F.lit(failed)), batch_id, f"{paths.checkpoint}-events")
+        changes = events.groupBy(F.window("event_ts", "1 hour").alias("w")).agg(F.count("*").alias("error_events")).select(
+            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "error_events")
+        totals = _merged(table, changes, batch_id).groupBy("window_start", "window_end").agg(
+            F.sum("error_events").alias("error_events"))
+        table.upsert(totals, batch_id)
+
+    return _run_batches(spark, events_path, paths.checkpoint, files_per_trigger, available_now, upsert)
 
 
 # Continuous delivery -------------------------------------------------------------
 
 def deliver_batch(batch: DataFrame, batch_id: int, decryption_service, payment_service, ledger: D.Ledger,
-                  folder: str, settings: RequestSettings = RequestSettings()) -> None:
+                  folder: str, settings: RequestSettings) -> None:
     """Stage and deliver the newly selected payments of one micro-batch.
 
-    Payments the ledger already holds are skipped; the batch's results go to
-    the ledger under a run id derived from the batch id, so a batch that is
-    run again replaces its own results instead of adding to them.
+    Payments the ledger already holds are skipped, so a batch that is run again
+    sends only what it had not sent.  Every batch has request ids of its own.
     """
     fresh = batch.join(
         ledger.read().where(F.col("payment_id").isNotNull()).select("payment_id").distinct(),
         "payment_id", "left_anti",
     )
-    numbered = R.number_requests(fresh, settings.id_base)
+    numbered = R.number_requests(fresh, settings.id_base + batch_id * IDS_PER_BATCH)
     sendable = R.requestable(numbered)
     decrypted = decrypt_column(sendable, "email_adrs", decryption_service,
                                lookup_path=f"{folder}/decryptions/batch={batch_id}")
@@ -210,15 +221,18 @@ def deliver_batch(batch: DataFrame, batch_id: int, decryption_service, payment_s
 
 def run_deliver_new_failures(spark: SparkSession, payment_path: str, rules: DataFrame,
                              decryption_service, payment_service, ledger: D.Ledger, folder: str,
-                             checkpoint: str, sel: Selection = Selection(),
-                             files_per_trigger: int | None = None, available_now: bool = True):
-    """Deliver requests for newly failed eligible payments as they arrive."""
+                             checkpoint: str, settings: RequestSettings, sel: Selection = Selection(),
+                             files_per_trigger: int = FILES_PER_BATCH, available_now: bool = True):
+    """Deliver requests for newly failed eligible payments as they arrive.
+
+    ``settings`` holds the clock and initiation address that the requests carry.
+    """
     stream = stream_files(spark, payment_path, PAYMENT_SCHEMA, files_per_trigger)
     writer = (
         selected_payments_stream(stream, rules, sel)
         .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, batch_id: deliver_batch(
-            batch, batch_id, decryption_service, payment_service, ledger, folder))
+            batch, batch_id, decryption_service, payment_service, ledger, folder, settings))
     )
     return _run(writer, available_now)

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import base64
 import binascii
+import glob
 import json
 import os
 
 import pandas as pd
+import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from postmend.config import RequestSettings
 from postmend.operators import delivery as D
+from postmend.operators import ledger as L
 from postmend.operators.decryption import CallableDecryptionService, RecordedDecryptions
 from postmend.plans import jobs, replay, reports, selection
 from postmend.plans import repost as J
@@ -151,13 +156,15 @@ def test_resume_sends_only_what_the_ledger_lacks(spark, sf001, scratch):
     staged = run.staged.toPandas()
     assert set(sent["request_id"]) == set(staged.loc[~staged["payment_id"].isin(held), "request_id"])
     assert J.deliver_staged(run, service, ledger, run_id="again").count() == 0
+    assert J.deliver_staged(run, service, ledger, run_id="resume").count() == len(sent)
+    assert ledger.appended().count() == len(sent)
 
 
 def test_refused_approval_sends_nothing(spark, sf001, scratch):
     t = Tables(spark, sf001)
     ledger = D.Ledger(spark, os.path.join(scratch, "ledger"))
     out = J.repost(t.payment, t.rules, RecordedDecryptions(t.decrypt_replies),
-                   D.RecordedPaymentReplies(t.post_replies), scratch, ledger, approve=lambda run: False)
+                   D.RecordedPaymentReplies(t.post_replies), scratch, ledger, RequestSettings(), approve=lambda run: False)
     assert out.count() == 0
     assert ledger.read().count() == 0
     assert J.StagedRun(spark, scratch).staged.count() > 0
@@ -167,7 +174,7 @@ def test_repost_writes_report_and_summary(spark, sf001, scratch):
     t = Tables(spark, sf001)
     ledger = D.Ledger(spark, os.path.join(scratch, "ledger"))
     out = J.repost(t.payment, t.rules, RecordedDecryptions(t.decrypt_replies),
-                   D.RecordedPaymentReplies(t.post_replies), scratch, ledger)
+                   D.RecordedPaymentReplies(t.post_replies), scratch, ledger, RequestSettings())
     n = out.count()
     assert n == J.StagedRun(spark, scratch).staged.count() == ledger.read().count()
     summary = spark.read.parquet(os.path.join(scratch, "run_summary"))
@@ -265,3 +272,62 @@ def test_export_gives_repeated_rows_consecutive_ids(spark, sf001):
         assert ids == list(range(ids[0], ids[0] + len(ids)))
     all_ids = sorted(int(r) for r in got["request_id"])
     assert len(set(all_ids)) == len(all_ids)
+
+
+def _made_up_requests(spark, folder, n=40):
+    # Requests made up for the test.
+    rows = [(f"p{i}", str(i), f"v{i}", '{"requestInfo":{"paymentInfo":{"vendorPaymentId":"v%d"}}}' % i) for i in range(n)]
+    spark.createDataFrame(rows, "payment_id string, request_id string, vendor_payment_id string, request string").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _counting_service(folder, fail_on=None):
+    def make_sender():
+        def send(text):
+            if fail_on and fail_on in text and not os.path.exists(os.path.join(folder, "mended")):
+                os._exit(1)
+            with open(os.path.join(folder, "calls"), "a") as calls:
+                calls.write(text + "\n")
+            return 200, "{}"
+        return send
+    return D.CallablePaymentService(make_sender, 2)
+
+
+def test_repeating_a_delivery_keeps_the_ledger_and_calls_nobody(spark, scratch):
+    requests = _made_up_requests(spark, os.path.join(scratch, "requests"))
+    ledger = D.Ledger(spark, os.path.join(scratch, "ledger"))
+    for _ in range(3):
+        D.send_and_record(requests, _counting_service(scratch), ledger, "run")
+        assert ledger.read().count() == 40
+        assert len(open(os.path.join(scratch, "calls")).read().splitlines()) == 40
+
+
+def test_a_stopped_delivery_keeps_finished_slices_and_sends_the_rest(spark, scratch):
+    requests = _made_up_requests(spark, os.path.join(scratch, "requests"))
+    ledger = D.Ledger(spark, os.path.join(scratch, "ledger"))
+    slice_of = requests.select("vendor_payment_id", F.pmod(F.xxhash64("payment_id"), F.lit(4)).alias("s"))
+    last = slice_of.where("s = 3").first()["vendor_payment_id"]
+    with pytest.raises(Py4JJavaError):
+        D.send_and_record(requests, _counting_service(scratch, fail_on=f'"{last}"'), ledger, "run", slice_size=10)
+    finished = ledger.read().count()
+    assert finished == slice_of.where("s < 3").count()
+    open(os.path.join(scratch, "mended"), "w").close()
+    assert D.send_and_record(requests, _counting_service(scratch), ledger, "run", slice_size=10).count() == 40
+    assert ledger.read().select("request").distinct().count() == ledger.read().count() == 40
+
+
+def test_the_idempotency_key_belongs_to_the_payment():
+    # Requests made up for the test: one payment staged twice, and another payment.
+    staged = '{"headerInfo":{"requestId":"%s"},"requestInfo":{"paymentInfo":{"vendorPaymentId":"%s"}}}'
+    assert D.idempotency_key(staged % (1, "a")) == D.idempotency_key(staged % (2, "a"))
+    assert D.idempotency_key(staged % (1, "a")) != D.idempotency_key(staged % (1, "b"))
+
+
+def test_the_written_snapshot_has_the_payment_columns_and_can_be_updated_again(spark, sf0001):
+    report = reports.apply_status_updates(spark, sf0001)
+    folder = spark.sparkContext.getCheckpointDir() + "/runs/payment_snapshot"
+    path = max(glob.glob(folder.removeprefix("file:") + "/*/payment"), key=os.path.getmtime)
+    snapshot = spark.read.parquet(path)
+    assert snapshot.columns == Tables(spark, sf0001).payment.columns and len(snapshot.columns) == 25
+    again = L.apply_status_updates(snapshot, L.accepted_ids(Tables(spark, sf0001).ledger))
+    assert report.where("changed").count() > 0 and again.where("changed").count() == 0

@@ -8,6 +8,7 @@ import os
 import pandas as pd
 import pytest
 
+from postmend.functions.json_text import is_json, parse_strict, request_id_of
 from postmend.plans import replay
 from postmend.sources import request_files as RF
 
@@ -149,3 +150,18 @@ def test_line_numbers_restart_in_every_file(spark, scratch):
     for r in got:
         name, number = r["line"].split(":")
         assert r["file_name"].endswith(name) and int(number) == r["line_no"]
+
+
+def test_text_after_the_value_is_never_json(spark):
+    # Lines made up for the test.
+    lines = ['{"a":1}', '{"a":1},0]', '{"a":1},null] junk', '{"a":1}] junk', '{"a":1} {}', '[1]', '{"a":1},0],0]']
+    rows = spark.createDataFrame([(x,) for x in lines], "line string").select("line", is_json("line").alias("ok")).collect()
+    assert [r["line"] for r in rows if r["ok"]] == ['{"a":1}', '[1]']
+
+
+def test_number_ids_keep_their_text(spark):
+    # Lines made up for the test.
+    lines = ['{"headerInfo":{"requestId":%s}}' % n for n in ("1.50", "1e3", "7", '"x"', "null")]
+    rows = spark.createDataFrame([(x,) for x in lines], "line string").select(
+        request_id_of(parse_strict("line"), "line").alias("id")).collect()
+    assert [r["id"] for r in rows] == ["1.50", "1e3", "7", "x", "unknown"]

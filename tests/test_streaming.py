@@ -6,6 +6,7 @@ import os
 
 import pandas as pd
 
+from postmend.config import RequestSettings
 from postmend.operators import delivery as D
 from postmend.operators.decryption import RecordedDecryptions
 from postmend.plans import reports, selection
@@ -58,7 +59,7 @@ def test_status_snapshot_and_dedupe_stream(spark, sf001, scratch):
     _two_phases(scratch, events, run)
     status = KeyedTable(spark, snap.output, S.STATUS_SCHEMA, "payment_id").read().collect()
     assert normalized_rows(status) == normalized_rows(reports.status_snapshot(spark, sf001).collect())
-    distinct = spark.read.parquet(dedupe.output)
+    distinct = S.read_events(spark, dedupe.output)
     assert distinct.count() == distinct.select("event_id").distinct().count() == events["event_id"].nunique()
     per_hour = KeyedTable(spark, hourly.output, S.HOURLY_SCHEMA, "window_start").read().toPandas()
     failed = events.drop_duplicates("event_id")
@@ -80,7 +81,7 @@ def test_streamed_delivery_sends_each_payment_once(spark, sf001, scratch):
         S.run_deliver_new_failures(spark, src, t.rules, RecordedDecryptions(t.decrypt_replies),
                                    D.RecordedPaymentReplies(t.post_replies), ledger,
                                    os.path.join(scratch, "work"), os.path.join(scratch, "ck"),
-                                   files_per_trigger=2)
+                                   RequestSettings(), files_per_trigger=2)
 
     _two_phases(scratch, payments, run)
     sent = ledger.read().toPandas()
@@ -106,3 +107,20 @@ def test_keyed_table_merges_on_read_and_compacts(spark, scratch):
     assert dict((r["k"], r["v"]) for r in table.read().collect()) == expected
     assert dict((r["k"], r["v"]) for r in table.read(through=1).collect()) == {"a": 2, "b": 1}
     assert os.path.exists(os.path.join(scratch, "table", "base", "v=000000000004"))
+
+
+def test_files_that_arrive_newest_first_lose_no_event(spark, sf0001, scratch):
+    events = pd.read_parquet(os.path.join(sf0001, "payment_status_event.parquet")).sort_values("event_ts", ascending=False)
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    size = -(-len(events) // 4)
+    for n in range(4):
+        path = os.path.join(source, f"{n}.parquet")
+        events.iloc[n * size:(n + 1) * size].to_parquet(path, coerce_timestamps="us")
+        os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+    paths = {name: S.StreamPaths(os.path.join(scratch, f"{name}-ck"), os.path.join(scratch, name)) for name in ("a", "b")}
+    S.run_dedupe_events(spark, source, paths["a"], files_per_trigger=1)
+    assert S.read_events(spark, paths["a"].output).count() == events["event_id"].nunique()
+    S.run_status_snapshot(spark, source, paths["b"], files_per_trigger=1)
+    status = KeyedTable(spark, paths["b"].output, S.STATUS_SCHEMA, "payment_id").read().collect()
+    assert normalized_rows(status) == normalized_rows(reports.status_snapshot(spark, sf0001).collect())
