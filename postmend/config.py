@@ -87,17 +87,3 @@ class RequestSettings:
     zone: str = "America/New_York"
     currency: str = "USD"
     variant: str = "rule"
-
-
-@dataclass(frozen=True)
-class DeliverySettings:
-    """How requests are delivered.
-
-    ``max_concurrent_calls`` is the number of partitions that send at once,
-    which bounds the load on the payment service.  ``max_attempts`` applies
-    to the retrying delivery only.
-    """
-
-    max_concurrent_calls: int = 8
-    max_attempts: int = 4
-    run_id: str | None = None

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from postmend.config import POSTING_ERROR, SETTLEMENT_COMPLETED
+from postmend.config import SETTLEMENT_COMPLETED
 
 
 def _c(col: Column | str) -> Column:
@@ -88,10 +88,6 @@ def is_accepted(status_code: Column | str) -> Column:
     return F.coalesce(_c(status_code).between(200, 299), F.lit(False))
 
 
-def is_failed_posting(status: Column | str, failed: str = POSTING_ERROR) -> Column:
-    return F.coalesce(_c(status) == F.lit(failed), F.lit(False))
-
-
 def instant(value: datetime) -> Column:
     """An aware ``datetime`` as a timestamp literal, independent of session zone."""
     if value.tzinfo is None:
@@ -128,12 +124,6 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
-def utc_hour_start(ts: Column | str) -> Column:
-    """The start of the whole UTC hour holding an instant."""
-    micros = F.unix_micros(_c(ts))
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
-
-
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed seconds from ``start`` to ``end`` with microsecond precision."""
     return (F.unix_micros(_c(end)) - F.unix_micros(_c(start))) / F.lit(1_000_000.0)

@@ -101,14 +101,3 @@ def train_and_score(values: DataFrame, max_iter: int = 50, reg: float = 0.01) ->
         vector_to_array("probability")[1].alias("probability"),
         (F.col("prediction") == 1.0).alias("predicted_ciphertext"),
     )
-
-
-def held_out_accuracy(scored: DataFrame) -> DataFrame:
-    """Accuracy of the model and of the shape rule alone on the held-out values."""
-    test = scored.where(F.col("held_out"))
-    correct = (F.col("predicted_ciphertext").cast("double") == F.col("label")).cast("double")
-    return test.agg(
-        F.count(F.lit(1)).alias("held_out_values"),
-        F.avg(correct).alias("model_accuracy"),
-        F.avg(F.col("label")).alias("shape_rule_accuracy"),
-    )

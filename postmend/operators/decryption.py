@@ -182,20 +182,25 @@ def apply_lookup(df: DataFrame, column: str, lookup: DataFrame,
     Unflagged values pass through as ``plain``; flagged values become the
     decrypted value (``decrypted``, possibly null) or stay as they are
     (``kept``).  The join is planned by Catalyst; adaptive execution turns it
-    into a broadcast when the lookup proves small at run time.
+    into a broadcast when the lookup proves small at run time.  Unflagged rows get
+    a second key that matches nothing, so that null and frequent plain values are
+    spread over all tasks instead of meeting in one.
     """
     flag = looks_encrypted(column)
+    apart = F.when(flag, F.lit(0)).otherwise(F.lit(1) + F.pmod(F.xxhash64(*df.columns), F.lit(1_000_000)))
     lk = lookup.select(
+        F.lit(0).cast("long").alias("_lk_apart"),
         F.col("value").alias("_lk_value"), F.col("ok").alias("_lk_ok"),
         F.col("decrypted").alias("_lk_decrypted"),
     )
-    joined = df.join(lk, F.col(column) == F.col("_lk_value"), "left")
+    joined = df.withColumn("_apart", apart.cast("long")).join(
+        lk, (F.col(column) == F.col("_lk_value")) & (F.col("_apart") == F.col("_lk_apart")), "left")
     ok = F.coalesce(F.col("_lk_ok"), F.lit(False))
     return joined.withColumn(
         out_col, F.when(~flag, F.col(column)).when(ok, F.col("_lk_decrypted")).otherwise(F.col(column))
     ).withColumn(
         status_col, F.when(~flag, F.lit(PLAIN)).when(ok, F.lit(DECRYPTED)).otherwise(F.lit(KEPT))
-    ).drop("_lk_value", "_lk_ok", "_lk_decrypted")
+    ).drop("_apart", "_lk_apart", "_lk_value", "_lk_ok", "_lk_decrypted")
 
 
 def decrypt_column(df: DataFrame, column: str, service, lookup_path: str | None = None,

@@ -1,8 +1,8 @@
 """Reconciling the delivery ledger.
 
 The ledger may hold a result twice when a write was retried outside this
-library; rows with one ``ledger_id`` are equal, so every query first keeps one
-row per id.  All queries here are aggregations with partial (map-side)
+library; rows with one ``ledger_id`` are equal, so every query filters first and
+then keeps one row per id.  All queries here are aggregations with partial (map-side)
 aggregation, so a payment or run that holds a large share of the rows is
 reduced on the map side before any shuffle.
 """
@@ -23,7 +23,12 @@ def results(ledger: DataFrame) -> DataFrame:
 
 
 def with_payment(ledger: DataFrame) -> DataFrame:
-    return results(ledger).where(F.col("payment_id").isNotNull())
+    return results(ledger.where(F.col("payment_id").isNotNull()))
+
+
+def accepted_results(ledger: DataFrame) -> DataFrame:
+    """One row per accepted result of a payment; copies are equal, so filters come first."""
+    return with_payment(ledger.where(is_accepted("status_code")))
 
 
 def run_summary(ledger: DataFrame) -> DataFrame:
@@ -76,7 +81,7 @@ def error_name(body: str = "response_body"):
 
 def rejection_reasons(ledger: DataFrame) -> DataFrame:
     """Rejected results counted by status and the error named in the body."""
-    rejected = results(ledger).where(F.col("status_code").isNotNull() & ~F.col("status_code").between(200, 299))
+    rejected = results(ledger.where(F.col("status_code").isNotNull() & ~F.col("status_code").between(200, 299)))
     return rejected.groupBy("status_code", error_name().alias("error")).agg(F.count(F.lit(1)).alias("results"))
 
 
@@ -98,7 +103,7 @@ def run_totals(ledger: DataFrame) -> DataFrame:
 
 def double_sent(ledger: DataFrame) -> DataFrame:
     """Payments the service accepted more than once."""
-    acc = with_payment(ledger).where(is_accepted("status_code"))
+    acc = accepted_results(ledger)
     agg = acc.groupBy("payment_id").agg(
         F.count(F.lit(1)).alias("accepted_results"),
         F.count_distinct("run_id").alias("runs"),
@@ -110,7 +115,8 @@ def double_sent(ledger: DataFrame) -> DataFrame:
 
 def accepted_ids(ledger: DataFrame) -> DataFrame:
     """Distinct payment ids with at least one accepted result."""
-    return with_payment(ledger).where(is_accepted("status_code")).select("payment_id").distinct()
+    accepted = ledger.where(F.col("payment_id").isNotNull() & is_accepted("status_code"))
+    return accepted.select("payment_id").distinct()
 
 
 def outcomes_by_source(ledger: DataFrame, payments: DataFrame) -> DataFrame:
@@ -124,7 +130,7 @@ def outcomes_by_source(ledger: DataFrame, payments: DataFrame) -> DataFrame:
 
 def accepted_but_unsettled(ledger: DataFrame, payments: DataFrame, failed: str = POSTING_ERROR) -> DataFrame:
     """Payments accepted by the service that the payment table still shows as failed."""
-    acc = with_payment(ledger).where(is_accepted("status_code")).groupBy("payment_id").agg(
+    acc = accepted_results(ledger).groupBy("payment_id").agg(
         F.count(F.lit(1)).alias("accepted_results"),
         F.min("sent_at").alias("first_accepted_at"),
     )

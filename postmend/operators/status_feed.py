@@ -49,7 +49,7 @@ def transitions(events: DataFrame) -> DataFrame:
 
 def flapping(events: DataFrame, min_errors: int = 3, failed: str = POSTING_ERROR) -> DataFrame:
     """Payments with at least ``min_errors`` failed-posting events."""
-    errs = distinct_events(events).where(F.col("status_cd") == F.lit(failed))
+    errs = distinct_events(events.where(F.col("status_cd") == F.lit(failed)))
     agg = errs.groupBy("payment_id").agg(
         F.count(F.lit(1)).alias("error_events"),
         F.min("event_ts").alias("first_error_ts"),
@@ -59,12 +59,14 @@ def flapping(events: DataFrame, min_errors: int = 3, failed: str = POSTING_ERROR
 
 
 def time_to_settle(events: DataFrame, failed: str = POSTING_ERROR, settled: str = SETTLEMENT_COMPLETED) -> DataFrame:
-    """Per payment, the time from its first failure to its first settlement after it."""
-    ev = distinct_events(events)
-    first_error = ev.where(F.col("status_cd") == F.lit(failed)).groupBy("payment_id").agg(
+    """Per payment, the time from its first failure to its first settlement after it.
+
+    Copies of an event change no minimum, so they need not be removed.
+    """
+    first_error = events.where(F.col("status_cd") == F.lit(failed)).groupBy("payment_id").agg(
         F.min("event_ts").alias("first_error_ts")
     )
-    settlements = ev.where(F.col("status_cd") == F.lit(settled)).select("payment_id", "event_ts")
+    settlements = events.where(F.col("status_cd") == F.lit(settled)).select("payment_id", "event_ts")
     settled_after = (
         settlements.join(first_error, "payment_id")
         .where(F.col("event_ts") >= F.col("first_error_ts"))
