@@ -25,19 +25,22 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded pieces remembered by each Python worker; forgotten all at once when full.
-REMEMBERED_PIECES = 500_000
-REMEMBERED_PAIRS = 500_000
+REMEMBERED_PIECES = 250_000
+REMEMBERED_PAIRS = 250_000
+
+
+def _ranked_tokens(rank_file: bytes) -> dict[int, bytes]:
+    lines = (line.split() for line in rank_file.splitlines() if line.strip())
+    return {int(rank): base64.b64decode(token) for token, rank in lines}
 
 
 class Vocabulary:
     """The tokens of a rank file, the merge that makes each, and their compatibility."""
 
     def __init__(self, rank_file: bytes):
-        lines = (line.split() for line in rank_file.splitlines() if line.strip())
-        self.ranks = {base64.b64decode(token).decode("latin-1"): int(rank) for token, rank in lines}
-        self.text = {rank: token for token, rank in self.ranks.items()}
+        self.text = {rank: token.decode("latin-1") for rank, token in _ranked_tokens(rank_file).items()}
+        self.ranks = {token: rank for rank, token in self.text.items()}
         self.length = {rank: len(token) for rank, token in self.text.items()}
-        self.bytes = {rank: token.encode("latin-1") for rank, token in self.text.items()}
         self.parts: dict[int, tuple[int, int]] = {}
         self.merges: dict[tuple[int, int], int] = {}
         self._compatible: dict[tuple[int, int], bool] = {}
@@ -174,7 +177,7 @@ def decode_column(spark: SparkSession, ids: Column, rank_file: bytes) -> Column:
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = _pieces(shared.value).vocabulary.bytes.__getitem__
+        token = _ranked_tokens(shared.value).__getitem__  # decoding needs no merges
         for packed in batches:
             yield packed.map(lambda p: b"".join(map(token, struct.unpack(f"<{len(p) // 4}I", p))))
 
