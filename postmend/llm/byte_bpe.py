@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded pieces remembered by each Python worker; forgotten all at once when full.
-REMEMBERED_PIECES = 250_000
-REMEMBERED_PAIRS = 250_000
+REMEMBERED_PIECES = 100_000
+REMEMBERED_PAIRS = 100_000
 
 
 def _ranked_tokens(rank_file: bytes) -> dict[int, bytes]:
