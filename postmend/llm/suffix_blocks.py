@@ -1,16 +1,19 @@
-"""Removing byte strings that an earlier document holds, by sorting suffixes in blocks.
+"""Removing byte strings that an earlier document holds, by sorting suffixes bucket by bucket.
 
 A byte goes when a 50-byte string that covers it also starts in a document with a
 smaller id.  Suffixes that agree in their first 50 bytes stand together in suffix
 order, so sorting shows for each the smallest document of its group.
 
-The suffixes of a corpus are many times larger than the corpus.  They are therefore
-sorted one block at a time, each block cut into buckets that fit a task, and only
-after a first pass has dropped the suffixes that cannot have a partner: within every
-50-byte string the 20-byte string with the smallest hash must occur twice.  That
-short string also decides the block and bucket, so neighbouring suffixes stay
-together and their places travel as ranges.  Fingerprints of the 50 bytes decide
-ties, since no byte beyond them matters.
+The suffixes of a corpus are many times larger than the corpus.  A first pass drops
+those that cannot have a partner: within every 50-byte string the 20-byte string with
+the smallest hash, its anchor, must occur twice.  The anchor also decides the bucket.
+Neighbouring suffixes mostly share theirs, so they travel as one piece of text.
+
+Each bucket is sorted on its own.  Its suffixes are compared by their first and last
+12 bytes; longer ties are decided by a difference cover.  The cover holds 4 of every
+13 places, so chosen that any two places reach it after the same number of steps,
+fewer than 13.  The 38-byte strings at the cover's places are ranked once per bucket.
+Two tied suffixes are equal exactly when their ranks are after those common steps.
 """
 
 from __future__ import annotations
@@ -21,22 +24,32 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmend.llm import rolling
 from postmend.llm.common import written
 from postmend.llm.repeated_passages import (
-    BYTES_PER_BUCKET, ENTRIES_PER_BLOCK, ENTRY_COLUMNS, LEAST_BUCKETS, PLACE_COLUMNS, repeated_in_bucket, unpacked, window_entries,
+    BYTES_PER_BUCKET, ENTRY_COLUMNS, LEAST_BUCKETS, PLACE_COLUMNS, repeated_in_bucket, unpacked, window_entries,
 )
 from postmend.operators.joins import estimated_size
 
 LENGTH = 50
 ANCHOR = 20
-BLOCKS = 4
+BLOCKS = 2                      # passes over the candidates, each with a share of the anchors
+BUCKETS_PER_BLOCK = 4           # times the buckets of the first pass
+
+PERIOD = 13
+COVER = (0, 1, 3, 9)            # every difference modulo 13 occurs between two of these
+REACH = LENGTH - PERIOD + 1     # bytes ranked at a cover place; never reaches past a suffix's first 50
+
+LONGEST_PIECE = 4096            # suffixes of a piece; only periodic text comes near it
+PIECES_PER_BATCH = 200_000
 
-_SUFFIXES = "bucket int, prints binary, ids binary, places binary"
+_PIECES = "bucket int, pieces binary, lengths binary, ids binary, places binary, doc_id long, ranges binary"
 _RANGES = "doc_id long, ranges binary"
+_IN_COVER = np.isin(np.arange(PERIOD), COVER)
 
 
 def _ranges(ids: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, bytes]]:
@@ -51,64 +64,145 @@ def _ranges(ids: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, bytes]]:
         yield int(owner[start]), pairs[start:end].tobytes()
 
 
-def _candidates(data: bytes, repeated: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places, fingerprints and anchors of the suffixes of ``block`` that can have a partner."""
-    values = rolling.byte_values(data)
-    short = rolling.window_hashes(values, ANCHOR)
+def _candidate_runs(data: bytes, repeated: np.ndarray, block: int) -> Iterator[tuple[int, int, int]]:
+    """First place, end and anchor of each run of suffixes of ``block`` that can have partners."""
+    short = rolling.window_hashes(rolling.byte_values(data), ANCHOR)
     marked = np.full(len(short), rolling.LARGEST)
-    repeated = repeated[repeated < len(short)]
+    repeated = repeated[repeated < len(short)]                  # rows with equal ids can have texts of any length
     marked[repeated] = short[repeated]
     width = LENGTH - ANCHOR + 1
     anchors = rolling.lowest_of_ranges(short, width)
     places = np.flatnonzero((rolling.lowest_of_ranges(marked, width) == anchors) & (anchors % np.uint64(BLOCKS) == block))
-    return places, rolling.window_hashes(values, LENGTH)[places], anchors[places]
+    if not len(places):
+        return
+    anchors = anchors[places]
+    breaks = np.flatnonzero((np.diff(places) != 1) | (anchors[1:] != anchors[:-1])) + 1
+    firsts, lasts = np.concatenate([[0], breaks]), np.concatenate([breaks, [len(places)]]) - 1
+    for first, last, anchor in zip(places[firsts].tolist(), places[lasts].tolist(), anchors[firsts].tolist(), strict=True):
+        for start in range(first, last + 1, LONGEST_PIECE):
+            yield start, min(start + LONGEST_PIECE, last + 1), anchor
 
 
-def _suffixes(block: int, buckets: int):
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, count = [], 0
+def _cut_pieces(block: int, buckets: int):
+    """A function from texts to the pieces that hold the candidate suffixes of ``block``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[tuple[int, int, int, bytes]] = []
         for batch in batches:
             for doc_id, text, packed in zip(batch.column("doc_id"), batch.column("text"), batch.column("repeated"), strict=True):
-                data = text.as_py().encode()
-                if len(data) < LENGTH:
-                    continue
-                places, prints, anchors = _candidates(data, unpacked(packed.as_py()), block)
-                found.append((np.full(len(places), doc_id.as_py(), np.int64), places, prints, anchors))
-                count += len(places)
-                if count >= ENTRIES_PER_BLOCK:
-                    yield _by_bucket(*map(np.concatenate, zip(*found, strict=True)), buckets)
-                    found, count = [], 0
-        if count:
-            yield _by_bucket(*map(np.concatenate, zip(*found, strict=True)), buckets)
-
-    return suffixes
-
-
-def _by_bucket(ids, places, prints, anchors, buckets: int) -> pa.RecordBatch:
-    bucket_of = ((anchors >> np.uint64(16)) % np.uint64(buckets)).astype(np.int32)
-    order = np.argsort(bucket_of, kind="stable")
-    bounds = np.searchsorted(bucket_of[order], np.arange(buckets + 1))
-    filled = np.flatnonzero(np.diff(bounds))
-    parts = [order[bounds[b]:bounds[b + 1]] for b in filled]
-    return pa.RecordBatch.from_arrays([
-        pa.array(filled, pa.int32()),
-        pa.array([prints[p].astype("<u8").tobytes() for p in parts], pa.binary()),
-        pa.array([ids[p].astype("<i8").tobytes() for p in parts], pa.binary()),
-        pa.array([places[p].astype("<u4").tobytes() for p in parts], pa.binary())], ["bucket", "prints", "ids", "places"])
+                data, row = text.as_py().encode(), doc_id.as_py()
+                for first, end, anchor in _candidate_runs(data, unpacked(packed.as_py()), block):
+                    found.append(((anchor >> 16) % buckets, row, first, data[first:end + LENGTH - 1]))
+                    if len(found) >= PIECES_PER_BATCH:
+                        yield _by_bucket(found, buckets)
+                        found = []
+        if found:
+            yield _by_bucket(found, buckets)
+
+    return cut
+
+
+def _by_bucket(found: list[tuple[int, int, int, bytes]], buckets: int) -> pa.RecordBatch:
+    """One row per bucket with its pieces, and one per document with what is settled here.
+
+    Of equal pieces only the smallest document's is sent, since the others are known to
+    have an earlier partner.  A piece that very many documents share therefore reaches
+    its bucket no more than once per batch.
+    """
+    smallest: dict[bytes, int] = {}
+    for _, row, _, piece in found:
+        if row <= smallest.get(piece, row):
+            smallest[piece] = row
+    sent: dict[int, list[tuple[int, int, bytes]]] = {}
+    settled: dict[int, list[tuple[int, int]]] = {}
+    for bucket, row, first, piece in found:
+        if row == smallest[piece]:
+            sent.setdefault(bucket, []).append((row, first, piece))
+        else:
+            settled.setdefault(row, []).append((first, first + len(piece) - LENGTH + 1))
+    rows = [(bucket, b"".join(p[2] for p in part), np.array([len(p[2]) for p in part], "<u4").tobytes(),
+             np.array([p[0] for p in part], "<i8").tobytes(), np.array([p[1] for p in part], "<u4").tobytes(), None, None)
+            for bucket, part in sent.items()]
+    rows += [(row % buckets, None, None, None, None, row, np.array(pairs, "<u4").tobytes()) for row, pairs in settled.items()]
+    names = ["bucket", "pieces", "lengths", "ids", "places", "doc_id", "ranges"]
+    kinds = [pa.int32(), *[pa.binary()] * 4, pa.int64(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+
+
+def _groups(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.concatenate([[0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1])
+
+
+def cover_ranks(text: np.ndarray) -> np.ndarray:
+    """At every place of the cover, the rank of the ``REACH`` bytes from there; 0 elsewhere."""
+    places = np.flatnonzero(_IN_COVER[np.arange(len(text) - REACH + 1) % PERIOD])
+    strings = np.lib.stride_tricks.sliding_window_view(text, REACH)[places].view(f"S{REACH}").ravel()
+    order = np.argsort(strings)
+    strings = strings[order]
+    ranks = np.zeros(len(text), np.uint64)
+    ranks[places[order[1:]]] = np.cumsum(strings[1:] != strings[:-1])
+    return ranks
+
+
+def _ties(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of suffixes by their first and last 12 bytes, and where each group of ties starts."""
+    eight = np.ndarray(len(text) - 7, ">u8", text, strides=(1,))
+    four = np.ndarray(len(text) - 3, ">u4", text, strides=(1,))
+    keys = (
+        eight[starts + (LENGTH - 8)].astype(np.uint64),
+        four[starts + 8].astype(np.uint64) << np.uint64(32) | four[starts + (LENGTH - 12)],
+        eight[starts].astype(np.uint64),
+    )
+    order = np.lexsort(keys)
+    changed = reduce(np.logical_or, (key[order[1:]] != key[order[:-1]] for key in keys))
+    return order, np.concatenate([[0], np.flatnonzero(changed) + 1])
+
+
+def earliest_partners(text: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For the suffix at each of ``starts``, the smallest id among those with the same first 50 bytes."""
+    order, groups = _ties(text, starts)
+    sizes = np.diff(groups, append=len(order))
+    mixed = np.minimum.reduceat(ids[order], groups) < np.maximum.reduceat(ids[order], groups)
+    open_ties = order[np.repeat(mixed, sizes)]                  # a single document's suffixes need no decision
+    tie = np.repeat(np.arange(len(groups), dtype=np.uint64), sizes)[np.repeat(mixed, sizes)] << np.uint64(32)
+    earliest = ids.copy()
+    if not len(open_ties):
+        return earliest
+    ranks = cover_ranks(text)
+    for steps in range(PERIOD):
+        reached = _IN_COVER[(starts[open_ties] + steps) % PERIOD]
+        members = open_ties[reached]
+        if not len(members):
+            continue
+        keys = tie[reached] | ranks[starts[members] + steps]
+        by_key = np.argsort(keys)
+        members, equal = members[by_key], _groups(keys[by_key])
+        lowest = np.repeat(np.minimum.reduceat(ids[members], equal), np.diff(equal, append=len(members)))
+        earliest[members] = np.minimum(earliest[members], lowest)
+    return earliest
 
 
 def _sort_bucket(table: pa.Table) -> pa.Table:
     """The places of one bucket's suffixes whose first bytes an earlier document holds too."""
-    prints, ids, places = (
-        np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (("prints", "<u8"), ("ids", "<i8"), ("places", "<u4")))
-    order = np.argsort(prints, kind="stable")
-    groups = np.concatenate([[0], np.flatnonzero(np.diff(prints[order])) + 1])
-    earliest = np.minimum.reduceat(ids[order], groups)
-    sizes = np.diff(np.concatenate([groups, [len(order)]]))
-    later = order[ids[order] > np.repeat(earliest, sizes)]
-    later = later[np.lexsort((places[later], ids[later]))]
-    found = list(_ranges(ids[later], places[later].astype(np.int64))) if len(later) else []
-    return pa.table({"doc_id": pa.array([f[0] for f in found], pa.int64()), "ranges": pa.array([f[1] for f in found], pa.binary())})
+    settled = table.filter(pc.is_valid(table["doc_id"])).select(["doc_id", "ranges"])
+    sent = table.filter(pc.is_null(table["doc_id"]))
+    if not sent.num_rows:
+        return settled
+    text, lengths, owners, firsts = (
+        np.frombuffer(b"".join(sent[name].to_pylist()), kind)
+        for name, kind in (("pieces", "u1"), ("lengths", "<u4"), ("ids", "<i8"), ("places", "<u4")))
+    counts = lengths.astype(np.int64) - LENGTH + 1
+    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    starts = within + np.repeat(np.cumsum(lengths, dtype=np.int64) - lengths, counts)
+    ids = np.repeat(owners, counts)
+    later = np.flatnonzero(ids > earliest_partners(text, starts, ids))
+    places = within[later] + np.repeat(firsts, counts)[later]
+    ids = ids[later]
+    order = np.lexsort((places, ids))
+    found = list(_ranges(ids[order], places[order])) if len(later) else []
+    return pa.concat_tables([settled, pa.table(
+        {"doc_id": pa.array([f[0] for f in found], pa.int64()), "ranges": pa.array([f[1] for f in found], pa.binary())})])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +257,7 @@ def remove_earlier_strings(docs: DataFrame) -> DataFrame:
     for block in range(BLOCKS):
         _release_shuffles(spark)
         found.append(written(
-            candidates.mapInArrow(_suffixes(block, buckets), _SUFFIXES)
+            candidates.mapInArrow(_cut_pieces(block, BUCKETS_PER_BLOCK * buckets), _PIECES)
             .groupBy("bucket").applyInArrow(_sort_bucket, _RANGES), "suffix-block"))
     _release_shuffles(spark)
     ranges = reduce(DataFrame.union, found).groupBy("doc_id").agg(F.collect_list("ranges").alias("ranges"))

@@ -73,6 +73,29 @@ def test_earlier_strings(docs, rows):
     assert got == expected
 
 
+def test_cover_ranks_decide_long_ties():
+    """Suffixes that differ only in the middle of their first 50 bytes are told apart."""
+    rng = np.random.default_rng(3)
+    same = b"0123456789abcdefghijklmnopqrstuvwxyz" * 4
+    pieces = []
+    for k in range(400):
+        piece = bytearray(same[k % 7:k % 7 + 50 + k % 31])
+        piece[rng.integers(12, 38)] = rng.integers(0, 3)
+        pieces.append(bytes(piece))
+    text = np.frombuffer(b"".join(pieces), np.uint8)
+    starts, ids, at = [], [], 0
+    for k, piece in enumerate(pieces):
+        starts += range(at, at + len(piece) - 49)
+        ids += [k % 90] * (len(piece) - 49)
+        at += len(piece)
+    suffixes = [text[s:s + 50].tobytes() for s in starts]
+    expected: dict[bytes, int] = {}
+    for suffix, owner in zip(suffixes, ids, strict=True):
+        expected[suffix] = min(owner, expected.get(suffix, owner))
+    got = suffix_blocks.earliest_partners(text, np.array(starts), np.array(ids))
+    assert got.tolist() == [expected[suffix] for suffix in suffixes]
+
+
 def test_near_duplicates(docs, rows):
     lower = {c: c + 32 for c in range(65, 91)}
     sets, group = {}, {}
