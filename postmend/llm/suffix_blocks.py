@@ -37,8 +37,7 @@ from postmend.operators.joins import estimated_size
 
 LENGTH = 50
 ANCHOR = 20
-BLOCKS = 2                      # passes over the candidates, each with a share of the anchors
-BUCKETS_PER_BLOCK = 4           # times the buckets of the first pass
+BUCKETS = 8                     # suffix buckets for each bucket of the first pass
 
 PERIOD = 13
 COVER = (0, 1, 3, 9)            # every difference modulo 13 occurs between two of these
@@ -64,15 +63,15 @@ def _ranges(ids: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, bytes]]:
         yield int(owner[start]), pairs[start:end].tobytes()
 
 
-def _candidate_runs(data: bytes, repeated: np.ndarray, block: int) -> Iterator[tuple[int, int, int]]:
-    """First place, end and anchor of each run of suffixes of ``block`` that can have partners."""
+def _candidate_runs(data: bytes, repeated: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """First place, end and anchor of each run of suffixes that can have partners."""
     short = rolling.window_hashes(rolling.byte_values(data), ANCHOR)
     marked = np.full(len(short), rolling.LARGEST)
     repeated = repeated[repeated < len(short)]                  # rows with equal ids can have texts of any length
     marked[repeated] = short[repeated]
     width = LENGTH - ANCHOR + 1
     anchors = rolling.lowest_of_ranges(short, width)
-    places = np.flatnonzero((rolling.lowest_of_ranges(marked, width) == anchors) & (anchors % np.uint64(BLOCKS) == block))
+    places = np.flatnonzero(rolling.lowest_of_ranges(marked, width) == anchors)
     if not len(places):
         return
     anchors = anchors[places]
@@ -83,15 +82,15 @@ def _candidate_runs(data: bytes, repeated: np.ndarray, block: int) -> Iterator[t
             yield start, min(start + LONGEST_PIECE, last + 1), anchor
 
 
-def _cut_pieces(block: int, buckets: int):
-    """A function from texts to the pieces that hold the candidate suffixes of ``block``."""
+def _cut_pieces(buckets: int):
+    """A function from texts to the pieces that hold their candidate suffixes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[int, int, int, bytes]] = []
         for batch in batches:
             for doc_id, text, packed in zip(batch.column("doc_id"), batch.column("text"), batch.column("repeated"), strict=True):
                 data, row = text.as_py().encode(), doc_id.as_py()
-                for first, end, anchor in _candidate_runs(data, unpacked(packed.as_py()), block):
+                for first, end, anchor in _candidate_runs(data, unpacked(packed.as_py())):
                     found.append(((anchor >> 16) % buckets, row, first, data[first:end + LENGTH - 1]))
                     if len(found) >= PIECES_PER_BATCH:
                         yield _by_bucket(found, buckets)
@@ -225,9 +224,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished blocks, which nothing refers to any more."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    """Let Spark delete the shuffle files of finished steps, which nothing refers to any more."""
+    for _ in range(2):  # one collection often leaves the last job's files
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
 
 
 def remove_earlier_strings(docs: DataFrame) -> DataFrame:
@@ -244,22 +244,17 @@ def remove_earlier_strings(docs: DataFrame) -> DataFrame:
     texts = rows.where("doc_id is not null and octet_length(text) >= 50")
     buckets = max(LEAST_BUCKETS, estimated_size(docs) // BYTES_PER_BUCKET)
 
-    anchors = (
+    anchors = written(
         texts.withColumnRenamed("doc_id", "row_id")
         .mapInArrow(window_entries(ANCHOR, None, LENGTH, buckets, rolling.byte_values), ENTRY_COLUMNS)
-        .groupBy("bucket").applyInArrow(repeated_in_bucket, PLACE_COLUMNS)
-        .groupBy("row_id").agg(F.collect_list("places").alias("repeated"))
-    )
-    candidates = written(texts.join(
-        anchors.withColumnRenamed("row_id", "doc_id").hint("shuffle_hash"), "doc_id"), "suffix-candidates")
-    del anchors
-    found = []
-    for block in range(BLOCKS):
-        _release_shuffles(spark)
-        found.append(written(
-            candidates.mapInArrow(_cut_pieces(block, BUCKETS_PER_BLOCK * buckets), _PIECES)
-            .groupBy("bucket").applyInArrow(_sort_bucket, _RANGES), "suffix-block"))
+        .groupBy("bucket").applyInArrow(repeated_in_bucket, PLACE_COLUMNS), "repeated-anchors")
+    _release_shuffles(spark)
+    by_document = anchors.groupBy(F.col("row_id").alias("doc_id")).agg(F.collect_list("places").alias("repeated"))
+    found = written(
+        texts.join(by_document.hint("shuffle_hash"), "doc_id")
+        .mapInArrow(_cut_pieces(BUCKETS * buckets), _PIECES)
+        .groupBy("bucket").applyInArrow(_sort_bucket, _RANGES), "removed-ranges")
     _release_shuffles(spark)
-    ranges = reduce(DataFrame.union, found).groupBy("doc_id").agg(F.collect_list("ranges").alias("ranges"))
+    ranges = found.groupBy("doc_id").agg(F.collect_list("ranges").alias("ranges"))
     return rows.join(ranges.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
