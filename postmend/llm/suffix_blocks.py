@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -133,42 +132,48 @@ def _groups(ordered: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1])
 
 
-def cover_ranks(text: np.ndarray) -> np.ndarray:
-    """At every place of the cover, the rank of the ``REACH`` bytes from there; 0 elsewhere."""
-    places = np.flatnonzero(_IN_COVER[np.arange(len(text) - REACH + 1) % PERIOD])
-    strings = np.lib.stride_tricks.sliding_window_view(text, REACH)[places].view(f"S{REACH}").ravel()
-    order = np.argsort(strings)
-    strings = strings[order]
-    ranks = np.zeros(len(text), np.uint64)
-    ranks[places[order[1:]]] = np.cumsum(strings[1:] != strings[:-1])
+def _dense(keys: np.ndarray) -> np.ndarray:
+    """The rank of each key among the different keys."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    ranks = np.zeros(len(keys), np.uint64)
+    ranks[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
     return ranks
 
 
-def _ties(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of suffixes by their first and last 12 bytes, and where each group of ties starts."""
-    eight = np.ndarray(len(text) - 7, ">u8", text, strides=(1,))
+def _ranks(text: np.ndarray, places: np.ndarray, offsets: tuple[int, ...]) -> np.ndarray:
+    """The rank of each place by its first eight bytes, then by the four bytes at each of ``offsets``."""
     four = np.ndarray(len(text) - 3, ">u4", text, strides=(1,))
-    keys = (
-        eight[starts + (LENGTH - 8)].astype(np.uint64),
-        four[starts + 8].astype(np.uint64) << np.uint64(32) | four[starts + (LENGTH - 12)],
-        eight[starts].astype(np.uint64),
-    )
-    order = np.lexsort(keys)
-    changed = reduce(np.logical_or, (key[order[1:]] != key[order[:-1]] for key in keys))
-    return order, np.concatenate([[0], np.flatnonzero(changed) + 1])
+    keys = np.ndarray(len(text) - 7, ">u8", text, strides=(1,))[places].astype(np.uint64)
+    for offset in offsets:
+        keys = _dense(keys) << np.uint64(32) | four[places + offset]
+    return _dense(keys)
+
+
+def _cover_ranks(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """At the cover's places that ``starts`` reach, the rank of the ``REACH`` bytes from there; 0 elsewhere."""
+    reached = np.zeros(len(text), bool)
+    for steps in range(PERIOD):
+        reached[starts + steps] = True
+    places = np.flatnonzero(reached)
+    places = places[_IN_COVER[places % PERIOD]]
+    ranks = np.zeros(len(text), np.uint64)
+    ranks[places] = _ranks(text, places, (*range(8, REACH - 4, 4), REACH - 4))
+    return ranks
 
 
 def earliest_partners(text: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For the suffix at each of ``starts``, the smallest id among those with the same first 50 bytes."""
-    order, groups = _ties(text, starts)
-    sizes = np.diff(groups, append=len(order))
+    ties = _ranks(text, starts, (8, LENGTH - 12, LENGTH - 8, LENGTH - 4))
+    order = np.argsort(ties)
+    groups = _groups(ties[order])
     mixed = np.minimum.reduceat(ids[order], groups) < np.maximum.reduceat(ids[order], groups)
-    open_ties = order[np.repeat(mixed, sizes)]                  # a single document's suffixes need no decision
-    tie = np.repeat(np.arange(len(groups), dtype=np.uint64), sizes)[np.repeat(mixed, sizes)] << np.uint64(32)
+    open_ties = np.flatnonzero(mixed[ties.astype(np.int64)])     # a single document's suffixes need no decision
+    tie = ties[open_ties] << np.uint64(32)
     earliest = ids.copy()
     if not len(open_ties):
         return earliest
-    ranks = cover_ranks(text)
+    ranks = _cover_ranks(text, starts[open_ties])
     for steps in range(PERIOD):
         reached = _IN_COVER[(starts[open_ties] + steps) % PERIOD]
         members = open_ties[reached]
