@@ -5,35 +5,30 @@ notice, a window of that length starts at each word of a text.  A window and a n
 are a candidate pair when one of twelve MinHash bands agrees, and a match when the
 window holds at least three quarters of the notice's shingles.
 
-A window's minimum is always one of its own shingles.  Documents without any shingle
-that is some notice's minimum therefore cannot have a candidate, and their windows
-are not built.
+Licenses of one family differ in a few words, such as the version.  So where a notice
+is nearly held by another license's, the window must also hold most of the difference.
+
+A window's minimum is always one of its own shingles.  Only windows around a shingle
+that is the minimum of a notice of their length can have a candidate, and only those
+are built.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from postmend.llm.license_notices import NOTICES
+
 SHINGLE_WORDS = 5
 MIN_CONTAINED = 0.75
 # One coordinate per band: a window that holds three quarters of a notice, and as much
 # other text, has a similarity of 0.6 and misses all 12 bands once in 60,000 times.
 BANDS = 12
 
-# SPDX identifier -> notice as it usually stands in a text.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-}
-
 
 def shingle_hashes(text: Column) -> Column:
     """A hash of every five consecutive words of ``text``, without regard to case and punctuation."""
@@ -54,37 +49,68 @@ def _minimum(shingles: Column, band: int) -> Column:
     return F.array_min(ranked)["shingle"]
 
 
-def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
-    """One row per document and notice found: ``doc_id``, ``license``, ``first_word``, ``contained``.
+def _numbers(values: Iterable[int]) -> Column:
+    """A constant array of 64-bit numbers."""
+    return F.split(F.lit(",".join(map(str, sorted(values)))), ",").cast("array<long>")
+
+
+def _differences(known: Sequence[Row]) -> list[list[list[int]]]:
+    """For each notice, what it holds more than each notice of another license that nearly holds it."""
+    sets = [(row["license"], set(row["shingles"])) for row in known]
+    return [
+        [sorted(more) for other, theirs in sets if other != name
+         for more in [own - theirs] if 0 < len(more) <= (1 - MIN_CONTAINED) * len(own)]
+        for name, own in sets]
+
+
+def _windows(shingles: Column, length: Column, wanted: Column) -> Column:
+    """The windows of ``length`` shingles around each wanted one; the whole text if that is shorter."""
+    last = F.greatest(F.size(shingles) - length, F.lit(0))
+    places = F.filter(F.transform(shingles, lambda h, i: F.when(F.array_contains(wanted, h), i)), lambda i: i.isNotNull())
+    starts = F.array_distinct(F.flatten(F.transform(places, lambda i: F.sequence(
+        F.least(F.greatest(i - (length - 1), F.lit(0)), last), F.least(i, last)))))
+    return F.transform(starts, lambda s: F.struct(
+        length.alias("length"), s.alias("first_word"), F.slice(shingles, s + 1, length).alias("window")))
+
+
+def find_notices(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES) -> DataFrame:
+    """One row per document and license found: ``doc_id``, ``license``, ``first_word``, ``contained``.
 
-    ``contained`` is the share of the notice's shingles in the best window, and
-    ``first_word`` (from 0) is where the first such window starts.  Documents without
-    a notice, with a null text or with fewer than five words give no row; a repeated
-    row gives the row of its document once.  Notices need at least five words.
+    ``notices`` has the wordings of each license.  ``contained`` is the share of a
+    wording's shingles in the best window, and ``first_word`` (from 0) is where the
+    first such window starts.  Documents without a notice, with a null text or with
+    fewer than five words give no row; a repeated row gives the row of its document
+    once.  Notices need at least five words.
     """
     spark = docs.sparkSession
-    templates = spark.createDataFrame(list(notices.items()), "license string, notice string").select(
-        "license", shingle_hashes(F.col("notice")).alias("notice_shingles")).where(F.size("notice_shingles") > 0)
-    # As many rows as there are notices.
-    known = templates.select(minima(F.col("notice_shingles")).alias("m"), F.size("notice_shingles").alias("n")).collect()
-    lengths = sorted({row["n"] for row in known})
-    wanted = F.array(*(F.lit(value) for value in sorted({value for row in known for value in row["m"]})))
-
-    likely = docs.select("doc_id", shingle_hashes(F.col("text")).alias("shingles")).where(F.arrays_overlap("shingles", wanted))
-    windows = likely.withColumn("length", F.explode(F.array(*map(F.lit, lengths)))).where(
-        F.size("shingles") >= F.col("length")).select(
-        "doc_id", "length", "shingles",
-        F.explode(F.sequence(F.lit(0), F.size("shingles") - F.col("length"))).alias("first_word")).select(
-        "doc_id", "length", "first_word", F.slice("shingles", F.col("first_word") + 1, F.col("length")).alias("window"))
-    banded = windows.where(F.arrays_overlap("window", wanted)).select(
+    wordings = [(name, wording) for name, several in notices.items() for wording in several]
+    # As many rows as there are wordings.
+    known = spark.createDataFrame(wordings, "license string, notice string").select(
+        "license", F.array_distinct(shingle_hashes(F.col("notice"))).alias("shingles"),
+        F.size(shingle_hashes(F.col("notice"))).alias("length")).where("length > 0").select(
+        "*", minima(F.col("shingles")).alias("minima")).collect()
+    wanted = defaultdict(set)
+    for row in known:
+        wanted[row["length"]].update(row["minima"])
+
+    shingles = F.col("shingles")
+    likely = docs.select("doc_id", shingle_hashes(F.col("text")).alias("shingles")).where(
+        F.arrays_overlap("shingles", _numbers(set().union(*wanted.values()))))
+    lengths = F.array(*(
+        F.struct(F.lit(length).alias("length"), _numbers(values).alias("wanted")) for length, values in sorted(wanted.items())))
+    around = F.flatten(F.transform(
+        F.filter(lengths, lambda k: F.arrays_overlap(shingles, k["wanted"])), lambda k: _windows(shingles, k["length"], k["wanted"])))
+    banded = likely.select("doc_id", F.inline(around)).select(
         "doc_id", "length", "first_word", "window", F.posexplode(minima(F.col("window"))).alias("band", "minimum"))
-    bands = templates.select(
-        "license", "notice_shingles", F.size("notice_shingles").alias("length"),
-        F.posexplode(minima(F.col("notice_shingles"))).alias("band", "minimum"))
-    contained = F.size(F.array_intersect("window", "notice_shingles")) / F.size(F.array_distinct("notice_shingles"))
+    bands = spark.createDataFrame(
+        [(row["license"], row["shingles"], more, row["length"], band, minimum)
+         for row, more in zip(known, _differences(known), strict=True) for band, minimum in enumerate(row["minima"])],
+        "license string, notice array<long>, differences array<array<long>>, length int, band int, minimum long")
+    held = F.size(F.array_intersect("window", "notice"))
+    told_apart = F.forall("differences", lambda more: F.size(F.array_intersect("window", more)) * 2 > F.size(more))
     return (
         banded.join(F.broadcast(bands), ["length", "band", "minimum"])
-        .withColumn("contained", contained).where(F.col("contained") >= MIN_CONTAINED)
+        .withColumn("contained", held / F.size("notice")).where((F.col("contained") >= MIN_CONTAINED) & told_apart)
         .groupBy("doc_id", "license").agg(
             F.max(F.struct("contained", (-F.col("first_word")).alias("place"))).alias("best"))
         .select("doc_id", "license", (-F.col("best.place")).alias("first_word"), F.col("best.contained").alias("contained"))

@@ -204,6 +204,43 @@ def test_license_notices(spark):
     assert got == {(0, "Apache-2.0", 3), (1, "MIT", 0)}
 
 
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED"""
+
+GNU_HEADER = """ * This {} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {} as published by the Free Software
+ * Foundation; either version {} of the License, or (at your option) any later version."""
+
+
+def test_license_texts_inside_documents(spark):
+    texts = {
+        MIT_TEXT: "MIT",
+        "Licensed under the MIT License": "MIT",
+        GNU_HEADER.format("program", "General Public License", "2"): "GPL-2.0-or-later",
+        GNU_HEADER.format("program", "General Public License", "3"): "GPL-3.0-or-later",
+        GNU_HEADER.format("library", "Lesser General Public License", "2.1"): "LGPL-2.1-or-later",
+        GNU_HEADER.format("program", "Affero General Public License", "3"): "AGPL-3.0-or-later",
+        "GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991\n\n Copyright (C) 1989, 1991": "GPL-2.0-only",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": "ISC",
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal": "CC0-1.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+    }
+    around = "ka lo mi ta so " * 60
+    docs = spark.createDataFrame([(i, f"{around}{text}\n{around}") for i, text in enumerate(texts)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.license) for r in license_scan.find_notices(docs).collect())
+    assert got == list(enumerate(texts.values()))
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.limit(0)
     results = [
