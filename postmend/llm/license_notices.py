@@ -18,8 +18,10 @@ _BSD_BINARY = (
     "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
     "disclaimer in the documentation and/or other materials provided with the distribution.")
 
-# SPDX identifier -> wordings.  What several BSD licenses share has a name of its own.
+# SPDX identifier -> wordings.  What several BSD licenses share has a name of its own,
+# and so has the notice that nothing is licensed.
 _SINGLE = {
+    "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
         "under the Apache License 2.0",
@@ -77,6 +79,7 @@ _SINGLE = {
         "Distributed under the MIT License",
         "Available under the MIT License",
         "under the terms of the MIT License",
+        "under the MIT License",
     ),
     "MIT-0": (f"{_MIT_GRANT}. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND",),
     "MPL-1.1": (

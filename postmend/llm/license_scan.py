@@ -1,7 +1,8 @@
 """Finding license notices in documents by MinHash over overlapping text windows.
 
-Notices and texts are cut into words and five-word shingles.  For every length of
-notice, a window of that length starts at each word of a text.  A window and a notice
+Notices and texts are cut into words and five-word shingles; a notice of fewer words is
+one shingle of its own length, sought among the texts' shingles of that length.  For
+every length of notice, a window of that length starts at each word of a text.  A window and a notice
 are a candidate pair when one of twelve MinHash bands agrees, and a match when the
 window holds at least three quarters of the notice's shingles.
 
@@ -17,6 +18,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -30,15 +33,22 @@ MIN_CONTAINED = 0.75
 BANDS = 12
 
 
-def shingle_hashes(text: Column) -> Column:
-    """A hash of every five consecutive words of ``text``, without regard to case and punctuation."""
+def shingle_hashes(text: Column, sizes: Sequence[int]) -> Column:
+    """For each of ``sizes``, a hash of every so many consecutive words of ``text``.
+
+    Case and punctuation do not matter.
+    """
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
-    hashed = F.transform(F.array(words), lambda w: F.slice(
-        F.transform(w, lambda x, i: F.xxhash64(x, *(F.get(w, i + k) for k in range(1, SHINGLE_WORDS)))),
-        F.lit(1), F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(0))))
+    hashed = F.transform(F.array(words), lambda w: F.array(*(_runs(w, size) for size in sizes)))
     return F.element_at(hashed, 1)
 
 
+def _runs(words: Column, size: int) -> Column:
+    return F.slice(
+        F.transform(words, lambda x, i: F.xxhash64(x, *(F.get(words, i + k) for k in range(1, size)))),
+        F.lit(1), F.greatest(F.size(words) - (size - 1), F.lit(0)))
+
+
 def minima(shingles: Column) -> Column:
     """For each band, the shingle that a permutation of the 64-bit numbers makes the smallest."""
     return F.array(*(_minimum(shingles, band) for band in range(BANDS)))
@@ -78,28 +88,33 @@ def find_notices(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES
 
     ``notices`` has the wordings of each license.  ``contained`` is the share of a
     wording's shingles in the best window, and ``first_word`` (from 0) is where the
-    first such window starts.  Documents without a notice, with a null text or with
-    fewer than five words give no row; a repeated row gives the row of its document
-    once.  Notices need at least five words.
+    first such window starts.  Documents without a notice or with a null text give no
+    row; a repeated row gives the row of its document once.
     """
     spark = docs.sparkSession
     wordings = [(name, wording) for name, several in notices.items() for wording in several]
     # As many rows as there are wordings.
-    known = spark.createDataFrame(wordings, "license string, notice string").select(
-        "license", F.array_distinct(shingle_hashes(F.col("notice"))).alias("shingles"),
-        F.size(shingle_hashes(F.col("notice"))).alias("length")).where("length > 0").select(
-        "*", minima(F.col("shingles")).alias("minima")).collect()
+    sizes = range(SHINGLE_WORDS, 0, -1)
+    by_size = spark.createDataFrame(wordings, "license string, notice string").select(
+        "license", F.posexplode(shingle_hashes(F.col("notice"), sizes)).alias("place", "all")).where(F.size("all") > 0)
+    known = by_size.where((F.col("place") == 0) | (F.size("all") == 1)).select(
+        "license", (SHINGLE_WORDS - F.col("place")).alias("words"), F.size("all").alias("length"),
+        F.array_distinct("all").alias("shingles")).select("*", minima(F.col("shingles")).alias("minima")).collect()
     wanted = defaultdict(set)
     for row in known:
-        wanted[row["length"]].update(row["minima"])
+        wanted[row["words"], row["length"]].update(row["minima"])
 
-    shingles = F.col("shingles")
-    likely = docs.select("doc_id", shingle_hashes(F.col("text")).alias("shingles")).where(
-        F.arrays_overlap("shingles", _numbers(set().union(*wanted.values()))))
+    used = sorted({words for words, _ in wanted})
+    sized = F.col("sized")
+    likely = docs.select("doc_id", shingle_hashes(F.col("text"), used).alias("sized")).where(reduce(or_, (
+        F.arrays_overlap(sized[at], _numbers(set().union(*(v for (words, _), v in wanted.items() if words == size))))
+        for at, size in enumerate(used))))
     lengths = F.array(*(
-        F.struct(F.lit(length).alias("length"), _numbers(values).alias("wanted")) for length, values in sorted(wanted.items())))
+        F.struct(F.lit(used.index(words)).alias("at"), F.lit(length).alias("length"), _numbers(values).alias("wanted"))
+        for (words, length), values in sorted(wanted.items())))
     around = F.flatten(F.transform(
-        F.filter(lengths, lambda k: F.arrays_overlap(shingles, k["wanted"])), lambda k: _windows(shingles, k["length"], k["wanted"])))
+        F.filter(lengths, lambda k: F.arrays_overlap(F.get(sized, k["at"]), k["wanted"])),
+        lambda k: _windows(F.get(sized, k["at"]), k["length"], k["wanted"])))
     banded = likely.select("doc_id", F.inline(around)).select(
         "doc_id", "length", "first_word", "window", F.posexplode(minima(F.col("window"))).alias("band", "minimum"))
     bands = spark.createDataFrame(

@@ -241,6 +241,13 @@ def test_license_texts_inside_documents(spark):
     assert got == list(enumerate(texts.values()))
 
 
+def test_license_notices_of_few_words(spark):
+    texts = ["ka lo mi ta so x. All rights reserved.", "All Rights Reserved", "all rights are reserved", "SPDX-License-Identifier: MIT"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.license, r.first_word) for r in license_scan.find_notices(docs).collect()}
+    assert got == {(0, "LicenseRef-All-Rights-Reserved", 6), (1, "LicenseRef-All-Rights-Reserved", 0), (3, "MIT", 0)}
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.limit(0)
     results = [
