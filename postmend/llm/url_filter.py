@@ -23,12 +23,28 @@ RULES = {
     "com/de/": "block",
 }
 
-# One of these is enough to block an address.
-STRICT_TERMS = ("casino", "escort", "gambling", "hentai", "malware", "phishing", "porn", "viagra", "warez", "xxx")
+# One of these is enough to block an address.  Words that clean pages use too, such as
+# "adult" in "adult-education", stand here only in compounds that leave no doubt.
+STRICT_TERMS = (
+    # spam and scam
+    "spam-farm", "spamfarm", "link-farm", "linkfarm", "get-rich-quick", "free-money", "buy-followers", "buy-backlinks",
+    # adult
+    "adult-x", "adult-cams", "adult-chat", "adult-content", "adult-dating", "adult-movies", "adult-sex", "adult-sites",
+    "adult-toys", "adult-video", "adult-videos", "adults-only", "camgirl", "camgirls", "escort", "escorts", "hentai", "milf",
+    "nudes", "porn", "porno", "pornography", "pornos", "sexcam", "sexcams", "xxx",
+    # gambling
+    "casino", "gambling", "online-betting", "online-poker", "online-slots", "slot-machines", "sportsbook", "sportsbooks",
+    # pharmacy
+    "buy-pills", "cheap-meds", "cheap-pills", "cialis", "levitra", "no-prescription", "viagra",
+    # malware
+    "cracks", "keygen", "keygens", "keylogger", "malware", "phishing", "ransomware", "spyware", "trojan-download", "warez",
+)
 # Ordinary words that mark unwanted pages only in combination.
 SOFT_TERMS = (
-    "ads", "adult", "bet", "bets", "bonus", "cheap", "click", "crack", "free", "jackpot", "loan", "loans",
-    "nude", "pills", "poker", "prize", "replica", "slots", "torrent", "track", "tracker", "win", "winner",
+    "ads", "adult", "adults", "bet", "bets", "betting", "bonus", "cheap", "click", "crack", "cracked", "erotic", "free",
+    "jackpot", "jackpots", "loan", "loans", "lottery", "meds", "nude", "pharmacy", "pill", "pills", "poker", "prize", "prizes",
+    "replica", "replicas", "roulette", "scam", "scams", "serial", "sex", "sexy", "slots", "spam", "torrent", "torrents",
+    "track", "tracker", "trojan", "virus", "win", "winner", "winners",
 )
 SOFT_HITS = 2
 

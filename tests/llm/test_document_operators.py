@@ -175,6 +175,15 @@ def test_url_verdicts(spark):
     assert list(map(got.get, range(len(urls)))) == list(urls.values())
 
 
+def test_url_topics(spark):
+    # Addresses made up for the test.
+    unwanted = ["spam-farm", "buy-backlinks", "adult-x", "camgirls", "sportsbook", "online-poker", "cialis", "no-prescription", "keygen", "ransomware"]
+    clean = ["farm", "anti-spam", "adult-education", "essex", "alphabet", "pharmacy", "virus-research", "specialist", "x"]
+    pages = spark.createDataFrame([(name, f"http://www.{name}.example.net/a") for name in unwanted + clean], "page_id string, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages).collect()}
+    assert got == dict.fromkeys(unwanted, "block") | dict.fromkeys(clean, "allow")
+
+
 def test_bpe_equals_merging_and_round_trips(spark, docs, rows):
     rank_file = byte_bpe.read_rank_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     ranks = {token.encode("latin-1"): rank for token, rank in byte_bpe.Vocabulary(rank_file).ranks.items()}
