@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmend.llm import exact_topk, license_scan, mixing, near_duplicates, quality_rules, repeated_passages, sharding, stages, suffix_blocks, url_filter
+from postmend.llm import (
+    exact_topk, license_scan, mixing, near_duplicates, quality_rules, repeated_passages, sharding, stages, suffix_blocks, url_filter, vector_codes,
+)
 from postmend.llm.common import documents, written
 from postmend.sources.tables import read_table
 
@@ -68,3 +70,11 @@ def remove_earlier_strings(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The license notices found in each document."""
     return license_scan.find_notices(documents(spark, folder))
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code and error of every vector, its label's error and a digest of the codebooks."""
+    compressed = vector_codes.compress(read_table(spark, folder, "embeddings"))
+    numbers = ",".join(map(str, compressed.codebooks.ravel().tolist()))
+    return vector_codes.with_label_errors(compressed.rows).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.sha2(F.lit(numbers), 256).alias("codebooks_sha256"))
