@@ -9,8 +9,9 @@ are similar enough.
 Documents with equal sets are one node from the start.  Within a band bucket every
 member is compared with the most central member instead of with all others.
 Only where members of a bucket end up in different components can a link be missing
-that matters.  Those members are compared by short sketches inside the tasks, and
-just the pairs that look similar enough are verified.
+that matters.  Those members are compared by short sketches inside the tasks, and the
+pairs that look similar enough by their full sets.  Of the links found there, a task
+returns only those that join two components.
 """
 
 from __future__ import annotations
@@ -120,45 +121,88 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sketches = [np.packbits((signature(shingle_set(text.as_py()), SKETCH_BITS) & 1).astype(bool)).tobytes()
-                    for text in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sketches, pa.binary())], ["node", "sketch"])
+        signatures = [signature(shingle_set(text.as_py()), SKETCH_BITS) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([
+            batch.column("doc_id"), pa.array([np.packbits((s & 1).astype(bool)).tobytes() for s in signatures], pa.binary()),
+            pa.array([band_keys(s[:BANDS * ROWS_PER_BAND]).tobytes() for s in signatures], pa.binary())], ["node", "sketch", "keys"])
 
 
-def _likely_links(table: pa.Table) -> pa.Table:
-    """The pairs of one bucket, or of two blocks of it, from different components with similar sketches."""
-    nodes, found, blocks = (table[name].to_numpy() for name in ("node", "component", "block"))
-    sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(nodes), -1)
+def _similar_looking(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows of one bucket, or of two blocks of it, that have yet to be compared.
+
+    Their components differ, their sketches are similar, and this bucket is the first that they share.
+    """
+    found, blocks = (table[name].to_numpy() for name in ("component", "block"))
+    sketches, keys = (np.frombuffer(b"".join(table[name].to_pylist()), np.uint64).reshape(len(found), -1) for name in ("sketch", "keys"))
     left = np.flatnonzero(blocks == blocks.min())
     right = np.flatnonzero(blocks == blocks.max())
-    pairs = []
+    pairs = [np.empty((2, 0), np.int64)]
     for at in range(0, len(left), 64):
         part = left[at:at + 64]
         distance = sum(np.bitwise_count(sketches[part, k][:, None] ^ sketches[right, k][None, :]).astype(np.int16)
                        for k in range(sketches.shape[1]))
         i, j = np.nonzero((distance <= SKETCH_DISTANCE) & (found[part][:, None] != found[right][None, :]))
-        pairs.append(np.stack([nodes[part[i]], nodes[right[j]]]))
-    a, b = np.concatenate(pairs, axis=1) if pairs else np.empty((2, 0), np.int64)
-    a, b = np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)]), axis=1)
-    return pa.table({"a": pa.array(a, pa.int64()), "hub": pa.array(b, pa.int64())})
+        pairs.append(np.sort(np.stack([part[i], right[j]]), axis=0))
+    a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
+    first = (keys[a] == keys[b]).argmax(axis=1)
+    here = keys[a, first].view(np.int64) == table["band"][0].as_py()
+    return a[here], b[here]
+
+
+def _with_partners(table: pa.Table) -> pa.Table:
+    """The rows that stand in some similar-looking pair."""
+    return table.take(pa.array(np.unique(np.concatenate(_similar_looking(table)))))
+
 
+def _joining_links(table: pa.Table) -> pa.Table:
+    """Links between similar-looking rows whose full shingle sets are similar enough.
 
-def _missing_pairs(members: DataFrame, grouped: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs that share a bucket, lie in different components and look similar."""
+    A pair is left out only where links found before join its ends already, so there are
+    fewer links than rows.
+    """
+    sets = [shingle_set(text.as_py()) for text in table["text"]]
+    group = {component: component for component in table["component"].to_pylist()}
+
+    def joined(component: int) -> int:
+        while group[component] != component:
+            group[component] = component = group[group[component]]
+        return component
+
+    found, links = table["component"].to_pylist(), []
+    for a, b in zip(*(side.tolist() for side in _similar_looking(table)), strict=True):
+        low, high = sorted((len(sets[a]), len(sets[b])))
+        if 100 * low < SIMILARITY_PERCENT * high or joined(found[a]) == joined(found[b]):
+            continue
+        shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+        if 100 * shared >= SIMILARITY_PERCENT * (low + high - shared):
+            group[joined(found[a])] = joined(found[b])
+            links.append((a, b))
+    ends = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": table["node"].take(pa.array(ends[:, 0])), "b": table["node"].take(pa.array(ends[:, 1]))})
+
+
+def _missing_links(members: DataFrame, grouped: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between members of a bucket that lie in different components.
+
+    Only members with a similar-looking partner are sent on with their texts.  Both steps
+    return at most the rows they were given.
+    """
     placed = members.join(grouped, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
     split = placed.groupBy("band").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
         F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks")).where("low < high").select("band", "blocks")
     opened = written(placed.join(split, "band"), "open-members")
     wanted = texts.join(opened.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sketches = wanted.select("doc_id", "text").mapInArrow(_sketch, "node long, sketch binary")
-    return (
+    sketches = wanted.select("doc_id", "text").mapInArrow(_sketch, "node long, sketch binary, keys binary")
+    columns = "band long, low long, high long, block long, node long, component long, sketch binary, keys binary"
+    partners = written(
         opened.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .join(sketches, "node").select("band", "low", "high", "block", "node", "component", "sketch")
-        .groupBy("band", "low", "high").applyInArrow(_likely_links, "a long, hub long").distinct()
-    )
+        .join(sketches, "node").select("band", "low", "high", "block", "node", "component", "sketch", "keys")
+        .groupBy("band", "low", "high").applyInArrow(_with_partners, columns), "open-partners")
+    return partners.join(texts, F.col("node") == F.col("doc_id")).drop("doc_id").groupBy("band", "low", "high").applyInArrow(
+        _joining_links, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -193,7 +237,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = written(_verified(members.where("node != hub").select(F.col("node").alias("a"), "hub").distinct(), texts), "links")
     grouped = written(components(links), "components")
 
-    more = written(_verified(written(_missing_pairs(members, grouped, texts), "open-pairs"), texts), "links")
+    more = written(_missing_links(members, grouped, texts), "links")
     if not more.isEmpty():
         grouped = written(components(links.union(more)), "components")
 

@@ -265,3 +265,26 @@ def test_empty_tables_give_no_rows(docs):
         sharding.assign_shards(none, sharding.even_tree(8), sharding.even_tree(9)),
     ]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_one_large_group_of_near_copies(spark):
+    """Copies made up for the test: all resemble one text, but many pairs of them are not similar enough."""
+    rng = random.Random(11)
+    original = [f"w{k}" for k in range(120)]
+    texts = []
+    for _ in range(500):
+        words = list(original)
+        for _ in range(rng.choice([1, 3, 5, 8])):
+            words[rng.randrange(len(words))] = f"x{rng.randrange(10 ** 6)}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    sets = [set(near_duplicates.shingle_set(text).tolist()) for text in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            shared = len(sets[a] & sets[b])
+            if group[a] != group[b] and 100 * shared >= 75 * (len(sets[a]) + len(sets[b]) - shared):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert got == dict(enumerate(group)) and 1 < len(set(group)) < 400
