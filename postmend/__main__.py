@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from postmend.plans import configured, jobs, replay, reports, selection, streams
+from postmend.plans import audits, configured, jobs, replay, reports, selection, streams
 
-PLAN_MODULES = (selection, configured, jobs, replay, reports, streams)
+PLAN_MODULES = (selection, configured, jobs, replay, reports, audits, streams)
 
 
 def find_query(name: str):

@@ -17,6 +17,7 @@ REQUEST_LINES = "request_line"
 DECRYPT_REPLIES = "decrypt_reply"
 POST_REPLIES = "post_reply"
 DELIVERY_LEDGER = "delivery_ledger"
+STAGED_REQUESTS = "staged_request"
 
 _S = T.StringType()
 _AMOUNT = T.DecimalType(18, 2)
@@ -84,6 +85,15 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("request", _S),
 ])
 
+STAGED_REQUEST_SCHEMA = T.StructType([
+    T.StructField("run_id", _S),
+    T.StructField("request_id", _S),
+    T.StructField("payment_id", _S),
+    T.StructField("vendor_payment_id", _S),
+    T.StructField("payment_amt", _AMOUNT),
+    T.StructField("staged_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     PAYMENT: PAYMENT_SCHEMA,
     RULES: RULE_SCHEMA,
@@ -92,6 +102,7 @@ SCHEMAS = {
     DECRYPT_REPLIES: DECRYPT_REPLY_SCHEMA,
     POST_REPLIES: POST_REPLY_SCHEMA,
     DELIVERY_LEDGER: LEDGER_SCHEMA,
+    STAGED_REQUESTS: STAGED_REQUEST_SCHEMA,
 }
 
 
@@ -141,3 +152,7 @@ class Tables:
     @property
     def ledger(self) -> DataFrame:
         return self._read(DELIVERY_LEDGER)
+
+    @property
+    def staged_requests(self) -> DataFrame:
+        return self._read(STAGED_REQUESTS)
