@@ -103,22 +103,19 @@ def line_status(text: Column | str, stripped: Column | None = None, parsed: Colu
     )
 
 
-_NUMBER_ID = r'"headerInfo"\s*:\s*\{[^{}]*?"requestId"\s*:\s*(-?[0-9][0-9.eE+-]*)'
-
-
 def request_id_of(v: Column, text: Column | str) -> Column:
     """``headerInfo.requestId`` of the valid request ``text`` parsed as ``v``, else ``unknown``.
 
     A string is taken as it is and a number as it is written in the text (``1.50``
     stays ``1.50``); anything else, a null included, gives ``unknown``.
     """
-    rid = member(v, "$.headerInfo.requestId")
-    kind = variant_type(rid)
-    written = F.regexp_extract(_c(text), _NUMBER_ID, 1)
-    same = F.try_variant_get(rid, "$", "double") == written.try_cast("double")
+    path = "$.headerInfo.requestId"
+    kind = variant_type(member(v, path))
+    # Parsing drops trailing zeros, so numbers are quoted and read again as strings.
+    quoted = F.regexp_replace(strip_ws(text), r'("requestId"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
     return (
-        F.when(kind == F.lit("STRING"), F.try_variant_get(rid, "$", "string"))
-        .when(kind.isin(*_NUMBER_KINDS), F.when(same, written).otherwise(F.to_json(rid)))
+        F.when(kind == F.lit("STRING"), F.try_variant_get(v, path, "string"))
+        .when(kind.isin(*_NUMBER_KINDS), F.try_variant_get(F.try_parse_json(quoted), path, "string"))
         .otherwise(F.lit("unknown"))
     )
 

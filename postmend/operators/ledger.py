@@ -18,8 +18,12 @@ from postmend.functions.json_text import is_json, is_object, member, number_at,
 
 
 def results(ledger: DataFrame) -> DataFrame:
-    """One row per ledger id."""
-    return ledger.dropDuplicates(["ledger_id"])
+    """One row per result.
+
+    Rows with one ledger id are equal.  Run and request are compared too, since ids made
+    by hashing could meet in a very large ledger.
+    """
+    return ledger.dropDuplicates(["ledger_id", "run_id", "request_id"])
 
 
 def with_payment(ledger: DataFrame) -> DataFrame:

@@ -321,6 +321,28 @@ def test_the_idempotency_key_belongs_to_the_payment():
     staged = '{"headerInfo":{"requestId":"%s"},"requestInfo":{"paymentInfo":{"vendorPaymentId":"%s"}}}'
     assert D.idempotency_key(staged % (1, "a")) == D.idempotency_key(staged % (2, "a"))
     assert D.idempotency_key(staged % (1, "a")) != D.idempotency_key(staged % (1, "b"))
+    # With a payment id the text doesn't matter.
+    assert D.idempotency_key(staged % (1, "a"), "p1") == D.idempotency_key(staged % (2, "b"), "p1")
+    assert D.idempotency_key(staged % (1, "a"), "p1") != D.idempotency_key(staged % (1, "a"), "p2")
+
+
+def test_slices_read_the_requests_and_the_ledger_once(spark, scratch):
+    """Rows pass a counter whenever the requests are read; many slices read each of them once."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    stored = _made_up_requests(spark, os.path.join(scratch, "requests"))
+    requests = stored.mapInArrow(counted, stored.schema)
+    ledger = D.Ledger(spark, os.path.join(scratch, "ledger"))
+    looked = []
+    ledger.recorded = lambda *attempt: (looked.append(attempt), D.Ledger.recorded(ledger, *attempt))[1]
+    assert D.send_and_record(requests, _counting_service(scratch), ledger, "run 1/{a}", slice_size=3).count() == 40
+    assert read.value == 40 and len(looked) == 2                # before the first slice, and for the results
+    assert len(os.listdir(os.path.join(scratch, "ledger"))) > 8
 
 
 def test_the_written_snapshot_has_the_payment_columns_and_can_be_updated_again(spark, sf0001):

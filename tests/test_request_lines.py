@@ -7,6 +7,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from postmend.functions.json_text import is_json, parse_strict, request_id_of
 from postmend.plans import replay
@@ -165,3 +166,12 @@ def test_number_ids_keep_their_text(spark):
     rows = spark.createDataFrame([(x,) for x in lines], "line string").select(
         request_id_of(parse_strict("line"), "line").alias("id")).collect()
     assert [r["id"] for r in rows] == ["1.50", "1e3", "7", "x", "unknown"]
+
+
+def test_number_ids_are_found_anywhere_in_the_header(spark):
+    # Lines made up for the test; other objects hold numbers that are equal but written differently.
+    lines = ['{"headerInfo":{"a":{},"requestId":1.50}}', ' {"requestId":1.5,"headerInfo":{"a":{"requestId":1.500},"requestId" : 1.50 },"b":{"requestId":1.5}} ',
+             r'{"headerInfo":{"a":"\"requestId\":2}","requestId":-0}}', '{"headerInfo":{"a":[{"b":"}"}],"requestId":12E+1}}']
+    rows = spark.createDataFrame([(x,) for x in lines], "line string").select(
+        request_id_of(parse_strict(F.btrim("line")), "line").alias("id")).collect()
+    assert [r["id"] for r in rows] == ["1.50", "1.50", "-0", "12E+1"]
