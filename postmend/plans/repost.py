@@ -66,17 +66,20 @@ class StagedRun:
 
 
 def stage(payments: DataFrame, rules: DataFrame, decryption_service, folder: str,
-          sel: Selection = Selection(), settings: RequestSettings = RequestSettings()) -> StagedRun:
+          sel: Selection = Selection(), settings: RequestSettings = RequestSettings(),
+          selected: DataFrame | None = None) -> StagedRun:
     """Stage re-posting requests for review; nothing is sent to the payment service.
 
     Writes, in order: the update script (one statement per selected row), the
     rejects (rows with a null amount), the decrypted values (one service call
     per distinct flagged email), the staged table and the request file.  An
-    empty selection writes empty outputs, replacing any earlier ones.
+    empty selection writes empty outputs, replacing any earlier ones.  ``selected``,
+    rows with the request columns, replaces the selection by ``sel``.
     """
     spark = payments.sparkSession
     run = StagedRun(spark, folder)
-    numbered = R.number_requests(select_rule_payments(payments, rules, sel), settings.id_base)
+    chosen = select_rule_payments(payments, rules, sel) if selected is None else selected
+    numbered = R.number_requests(chosen, settings.id_base)
 
     # Numbered rows are already range-partitioned and sorted by request id,
     # so the script is written in id order without another sort.

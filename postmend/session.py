@@ -9,6 +9,7 @@ runs in local mode.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -95,3 +96,10 @@ def any_path(spark: SparkSession, pattern: str) -> bool:
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     found = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(jpath)
     return found is not None and len(found) > 0
+
+
+def full_address(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark reports it in ``_metadata.file_path``, with one slash behind ``file:``."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    qualified = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(jpath)
+    return re.sub("^file:/+", "file:/", qualified.toUri().toString())

@@ -3,9 +3,9 @@
 Every job keeps a checkpoint folder; stopping a job and starting it again
 with the same checkpoint resumes where it stopped, without losing or
 repeating rows.  Event streams are deduplicated by event id against the events
-already written, which are partitioned by the day of the event.  A micro-batch
-reads only the days it touches, so no event is too late and no state is kept in
-memory, in whatever order the files arrive.
+already written.  A micro-batch reads only ids between its own smallest and largest
+one, and Parquet skips the files of other batches by their statistics.  So no event is
+too late and no state is kept in memory, in whatever order the files arrive.
 """
 
 from __future__ import annotations
@@ -32,8 +32,10 @@ FILES_PER_BATCH = 1000
 # Request ids of one micro-batch lie within this many of each other.
 IDS_PER_BATCH = 1_000_000_000
 
-WRITTEN_EVENTS = T.StructType([
-    *STATUS_EVENT_SCHEMA.fields, T.StructField("batch", T.LongType()), T.StructField("event_date", T.DateType())])
+WRITTEN_EVENTS = T.StructType([*STATUS_EVENT_SCHEMA.fields, T.StructField("batch", T.LongType())])
+
+# Payment ids of a micro-batch that are copied to every task reading the ledger.
+BROADCAST_IDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -95,14 +97,17 @@ def record_new_events(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     the same events to the same folder.
     """
     spark = batch.sparkSession
-    events = batch.dropDuplicates(["event_id"]).withColumn("event_date", F.to_date("event_ts"))
+    part = f"{path}/batch={batch_id}"
+    events = batch.dropDuplicates(["event_id"])
     if path_exists(spark, path):
-        days = [row["event_date"] for row in events.select("event_date").distinct().collect()]
+        events = events.persist()
+        low, high = events.agg(F.min("event_id"), F.max("event_id")).first()
         seen = spark.read.schema(WRITTEN_EVENTS).parquet(path).where(
-            (F.col("batch") < F.lit(batch_id)) & F.col("event_date").isin(days)).select("event_id")
-        events = events.join(seen, "event_id", "left_anti")
-    part = f"{path}/batch={batch_id}"
-    events.write.mode("overwrite").partitionBy("event_date").parquet(part)
+            (F.col("batch") < F.lit(batch_id)) & F.col("event_id").between(low, high)).select("event_id")
+        events.join(seen, "event_id", "left_anti").write.mode("overwrite").parquet(part)
+        events.unpersist()
+    else:
+        events.write.mode("overwrite").parquet(part)
     return spark.read.schema(STATUS_EVENT_SCHEMA).parquet(part)
 
 
@@ -194,31 +199,39 @@ def deliver_batch(batch: DataFrame, batch_id: int, decryption_service, payment_s
                   folder: str, settings: RequestSettings) -> None:
     """Stage and deliver the newly selected payments of one micro-batch.
 
-    Payments the ledger already holds are skipped, so a batch that is run again
-    sends only what it had not sent.  Every batch has request ids of its own.
+    Payments the ledger already holds are skipped.  Every batch has request ids of its own
+    and is staged once: run again after a stop, it sends what is missing of the same
+    requests under the same ids.
     """
-    fresh = batch.join(
-        ledger.read().where(F.col("payment_id").isNotNull()).select("payment_id").distinct(),
-        "payment_id", "left_anti",
-    )
-    numbered = R.number_requests(fresh, settings.id_base + batch_id * IDS_PER_BATCH)
-    sendable = R.requestable(numbered)
-    decrypted = decrypt_column(sendable, "email_adrs", decryption_service,
-                               lookup_path=f"{folder}/decryptions/batch={batch_id}")
-    leaves = R.leaf_columns(decrypted, settings, customer_email=F.col("customer_email"))
-    requests = decrypted.select(
-        "payment_id", R.REQUEST_ID, "vendor_payment_id",
-        payment_amount("payment_amt").alias("payment_amount"),
-        R.request_json(R.nest_request(leaves)).alias("request"),
-    )
+    spark = batch.sparkSession
     staged_path = f"{folder}/staged/batch={batch_id}"
-    requests.write.mode("overwrite").parquet(staged_path)
-    staged = batch.sparkSession.read.parquet(staged_path).select(
-        "payment_id", R.REQUEST_ID, "vendor_payment_id", "request"
-    )
+    if not path_exists(spark, f"{staged_path}/_SUCCESS"):
+        numbered = R.number_requests(_not_sent(batch, ledger), settings.id_base + batch_id * IDS_PER_BATCH)
+        sendable = R.requestable(numbered)
+        decrypted = decrypt_column(sendable, "email_adrs", decryption_service,
+                                   lookup_path=f"{folder}/decryptions/batch={batch_id}")
+        leaves = R.leaf_columns(decrypted, settings, customer_email=F.col("customer_email"))
+        decrypted.select(
+            "payment_id", R.REQUEST_ID, "vendor_payment_id",
+            payment_amount("payment_amt").alias("payment_amount"),
+            R.request_json(R.nest_request(leaves)).alias("request"),
+        ).write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path).select("payment_id", R.REQUEST_ID, "vendor_payment_id", "request")
     D.send_and_record(staged, payment_service, ledger, f"stream-batch-{batch_id:012d}")
 
 
+def _not_sent(batch: DataFrame, ledger: D.Ledger) -> DataFrame:
+    """The rows of ``batch`` whose payment the ledger does not hold.
+
+    The ids of the batch go to the ledger, so that only matching ledger rows are shuffled.
+    """
+    batch = batch.persist()
+    ids = batch.select("payment_id").distinct()
+    ids = F.broadcast(ids) if batch.count() <= BROADCAST_IDS else ids
+    held = ledger.read().select("payment_id").join(ids, "payment_id", "left_semi").distinct()
+    return batch.join(held, "payment_id", "left_anti")
+
+
 def run_deliver_new_failures(spark: SparkSession, payment_path: str, rules: DataFrame,
                              decryption_service, payment_service, ledger: D.Ledger, folder: str,
                              checkpoint: str, settings: RequestSettings, sel: Selection = Selection(),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 
 from postmend.config import RequestSettings
 from postmend.operators import delivery as D
@@ -124,3 +125,46 @@ def test_files_that_arrive_newest_first_lose_no_event(spark, sf0001, scratch):
     S.run_status_snapshot(spark, source, paths["b"], files_per_trigger=1)
     status = KeyedTable(spark, paths["b"].output, S.STATUS_SCHEMA, "payment_id").read().collect()
     assert normalized_rows(status) == normalized_rows(reports.status_snapshot(spark, sf0001).collect())
+
+
+def test_a_restart_in_another_time_zone_repeats_no_event(spark, sf0001, scratch):
+    events = pd.read_parquet(os.path.join(sf0001, "payment_status_event.parquet"))
+    paths = S.StreamPaths(os.path.join(scratch, "ck"), os.path.join(scratch, "out"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+
+    def run(source):
+        S.run_dedupe_events(spark, source, paths)
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+
+    try:
+        _two_phases(scratch, events, run)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert S.read_events(spark, paths.output).count() == events["event_id"].nunique()
+    files = [name for _, _, names in os.walk(paths.output) for name in names if name.endswith(".parquet")]
+    assert len(files) <= 2 * 8                                  # a few for each batch, however many days the events span
+
+
+def test_a_repeated_batch_keeps_its_request_ids(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    batch = selection.select_rule_payments(spark, sf001)
+    ledger = D.Ledger(spark, os.path.join(scratch, "ledger"))
+
+    class Stopping(D.RecordedPaymentReplies):
+        def answer(self, requests, attempt):
+            if ledger.appended().count():
+                raise RuntimeError("stopped")
+            return super().answer(requests, attempt)
+
+    def deliver(service):
+        S.deliver_batch(batch, 3, RecordedDecryptions(t.decrypt_replies), service, ledger, os.path.join(scratch, "work"), RequestSettings())
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(D.send_and_record, "__defaults__", (1, 40))
+        with pytest.raises(RuntimeError):
+            deliver(Stopping(t.post_replies))
+        sent_before = ledger.appended().count()
+        deliver(D.RecordedPaymentReplies(t.post_replies))
+    sent = ledger.appended()
+    assert 0 < sent_before < sent.count() == sent.select("request_id").distinct().count()
+    assert sent.count() == batch.where("payment_amt is not null").count()
