@@ -9,12 +9,14 @@ reduced on the map side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmend.config import POSTING_ERROR, SETTLEMENT_COMPLETED
 from postmend.functions.columns import is_accepted, outcome
-from postmend.functions.json_text import is_json, is_object, member, number_at, parse_strict, strip_ws, variant_type
+from postmend.functions.json_text import (
+    is_json, is_object, line_status, member, number_at, parse_strict, string_at, strip_ws, variant_type,
+)
 
 
 def results(ledger: DataFrame) -> DataFrame:
@@ -190,3 +192,63 @@ def reply_latency(replies: DataFrame, timeout_ms: int = 30_000) -> DataFrame:
         F.col("_q")[0].alias("p50_latency_ms"), F.col("_q")[1].alias("p90_latency_ms"),
         F.col("_q")[2].alias("p99_latency_ms"), "max_latency_ms", "timeouts",
     )
+
+
+def traced_replays(ledger: DataFrame, payments: DataFrame) -> DataFrame:
+    """Results of replayed requests, which name no payment, with the payments that carry their vendor id.
+
+    Adds ``vendor_payment_id``, the number of ``candidates`` and ``payment_id``, which is null
+    unless there is exactly one candidate.  Ids compare exactly.
+    """
+    vendor = string_at(parse_strict(strip_ws("request")), "$.requestInfo.paymentInfo.vendorPaymentId")
+    replayed = results(ledger.where(F.col("payment_id").isNull())).drop("payment_id").withColumn("vendor_payment_id", vendor)
+    carriers = payments.where("vendor_payment_id is not null").groupBy("vendor_payment_id", "payment_id").agg(F.lit(1)).groupBy(
+        "vendor_payment_id").agg(F.count("*").alias("candidates"), F.min("payment_id").alias("only"))
+    return replayed.join(carriers, "vendor_payment_id", "left").withColumns({
+        "candidates": F.coalesce("candidates", F.lit(0)), "payment_id": F.when(F.col("candidates") == 1, F.col("only"))}).drop("only")
+
+
+def charges(ledger: DataFrame, traced: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per payment the accepted results, their exact sum and what the payment owes.
+
+    Replayed results count for the payment that ``traced`` found.  An amount that is no number
+    counts as 0.  ``owed`` is the largest amount of the payment's rows, null when none is known.
+    """
+    amount = number_at(parse_strict(strip_ws("request")), "$.requestInfo.paymentInfo.paymentAmount")
+    cents = F.coalesce(F.round(amount, 2), F.lit(0.0)).cast("decimal(18,2)")
+    accepted = accepted_results(ledger).select("payment_id", "request").unionByName(
+        traced.where(F.col("payment_id").isNotNull() & is_accepted("status_code")).select("payment_id", "request"))
+    charged = accepted.select("payment_id", cents.alias("amount")).groupBy("payment_id").agg(
+        F.count("*").alias("charges"), F.sum("amount").cast("decimal(28,2)").alias("charged"))
+    return charged.join(payments.groupBy("payment_id").agg(F.max("payment_amt").alias("owed")), "payment_id", "left")
+
+
+# What names a person or holds digits of an account in a request.
+PERSONAL_KEYS = (
+    "customerEmail", "businessName", "customerFirstName", "customerLastName", "payerFirstName", "payerLastName", "maskedAccountNumber")
+
+
+def redacted(ledger: DataFrame, keys: tuple[str, ...] = PERSONAL_KEYS) -> DataFrame:
+    """One row per result without its response, and with nulls for ``keys`` in the request's payment part.
+
+    ``removed`` counts the keys that held something.  A request that is not valid, or has no
+    such part, is left out whole.  All other keys and values stay.
+    """
+    parsed = parse_strict(strip_ws("request"))
+    rows = results(ledger).select("*", parsed.alias("_parsed")).withColumn(
+        "_parsed", F.when(line_status("request", strip_ws("request"), F.col("_parsed")) == "valid", F.col("_parsed")))
+
+    def members(path: str) -> Column:
+        return F.when(is_object(member(F.col("_parsed"), path)), F.try_variant_get("_parsed", path, "map<string,variant>"))
+
+    def replaced(whole: Column, key: str, value: Column) -> Column:
+        return F.transform_values(whole, lambda k, v: F.when(k == key, value).otherwise(v))
+
+    payment = F.col("_payment")
+    emptied = F.transform_values(payment, lambda k, v: F.when(k.isin(*keys), F.parse_json(F.lit("null"))).otherwise(v))
+    info = F.to_variant_object(replaced(members("$.requestInfo"), "paymentInfo", F.to_variant_object(emptied)))
+    held = F.map_filter(payment, lambda k, v: k.isin(*keys) & ~F.is_variant_null(v))
+    return rows.withColumn("_payment", members("$.requestInfo.paymentInfo")).select(
+        "ledger_id", "run_id", "sent_at", "payment_id", "request_id", "status_code",
+        F.when(payment.isNotNull(), F.to_json(F.to_variant_object(replaced(members("$"), "requestInfo", info)))).alias("request"),
+        F.when(payment.isNotNull(), F.size(held)).otherwise(0).cast("long").alias("removed"))

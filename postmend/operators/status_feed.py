@@ -9,7 +9,7 @@ very large share of events is reduced on the map side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmend.config import POSTING_ERROR, SETTLEMENT_COMPLETED
@@ -103,3 +103,29 @@ def status_drift(payments: DataFrame, events: DataFrame) -> DataFrame:
     )
     joined = table.join(current, "payment_id")
     return joined.where(~F.col("payment_status_cd").eqNullSafe(F.col("feed_status_cd")))
+
+
+def backlog_by_day(events: DataFrame, failed: str = POSTING_ERROR) -> DataFrame:
+    """Payments in ``failed`` status at the end of every UTC day, and how many joined or left them that day.
+
+    Only each payment's last event of a day matters, so what is ordered per payment is at
+    most one row a day.  Days without events have a row too.
+    """
+    ends = events.groupBy("payment_id", utc_date("event_ts").alias("day")).agg(
+        F.max(F.struct("event_ts", "event_id", "status_cd")).alias("end")).select(
+        "payment_id", "day", F.coalesce(F.col("end.status_cd") == failed, F.lit(False)).cast("int").alias("failed"))
+    before = F.coalesce(F.lag("failed").over(Window.partitionBy("payment_id").orderBy("day")), F.lit(0))
+    moves = ends.withColumn("move", F.col("failed") - before).groupBy("day").agg(
+        F.count_if(F.col("move") == 1).alias("joined"), F.count_if(F.col("move") == -1).alias("cleared"))
+    days = moves.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null").select(
+        F.explode(F.sequence("first", "last")).alias("day"))
+    filled = days.join(moves, "day", "left").select("day", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("joined", "cleared")))
+    # One row a day, so a single task can add them up.
+    return filled.select("day", F.sum(F.col("joined") - F.col("cleared")).over(Window.orderBy("day")).alias("failed"), "joined", "cleared")
+
+
+def refreshed(payments: DataFrame, events: DataFrame) -> DataFrame:
+    """``payments`` with the newest status of the change feed, for payments that have events."""
+    newest = current_status(events).select(F.col("payment_id").alias("_id"), F.col("status_cd").alias("_status"))
+    status = F.when(F.col("_id").isNotNull(), F.col("_status")).otherwise(F.col("payment_status_cd"))
+    return payments.join(newest, F.col("payment_id") == F.col("_id"), "left").withColumn("payment_status_cd", status).select(payments.columns)

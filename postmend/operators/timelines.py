@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postmend.config import SETTLEMENT_COMPLETED
+from postmend.config import POSTING_ERROR, SETTLEMENT_COMPLETED
 from postmend.operators.ledger import with_payment
 from postmend.session import written
 
@@ -86,6 +86,29 @@ def status_periods(events: DataFrame, slices: int | None = None) -> DataFrame:
         "payment_id", "period_no", "status_cd", "valid_from", "valid_to", "events")
 
 
+def recovery_by_cause(events: DataFrame, failed: str = POSTING_ERROR, settled: str = SETTLEMENT_COMPLETED,
+                      slices: int | None = None) -> DataFrame:
+    """Per cause of failure, what the payments' next ``failed`` or ``settled`` events were.
+
+    A cause is the error text with every number replaced by ``#``; a null is one too.
+    """
+    decisive = events.where(F.col("status_cd").isin(failed, settled)).dropDuplicates(["event_id"])
+    fails = (F.col("status_cd") == failed).alias("fails")
+    line = Timeline(decisive.select("payment_id", "event_ts", "event_id", fails, F.regexp_replace("detail", "[0-9]+", "#").alias("cause")),
+                    "payment_id", ["event_ts", "event_id"], slices)
+    event = F.struct("event_ts", "event_id", "fails", "cause")
+    before = F.coalesce(F.lag(event).over(line.in_slice), F.col("last_event"))
+    # Each event counts for its own cause and answers the failure before it.
+    found = line.with_earlier(line.rows, "last_event", F.max(event), F.max).withColumn("before", before)
+    counted = found.select("fails", F.explode(F.array(
+        F.struct("cause", F.col("fails").alias("counts"), F.lit(False).alias("answers")),
+        F.struct("before.cause", F.coalesce("before.fails", F.lit(False)).alias("counts"), F.lit(True).alias("answers")))).alias("of")
+    ).where("of.counts").groupBy("of.cause").agg(
+        F.count_if(~F.col("of.answers")).alias("failures"), F.count_if(F.col("of.answers") & ~F.col("fails")).alias("settled"),
+        F.count_if(F.col("of.answers") & F.col("fails")).alias("failed_again"))
+    return counted.withColumn("open", F.col("failures") - F.col("settled") - F.col("failed_again"))
+
+
 def sent_while_settled(ledger: DataFrame, events: DataFrame, settled: str = SETTLEMENT_COMPLETED,
                        slices: int | None = None) -> DataFrame:
     """Results of sends at whose time the payment's newest status was ``settled``.

@@ -6,8 +6,12 @@ Expected-result SQL (DuckDB dialect) stands below each query.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from postmend.functions.columns import is_accepted
 from postmend.operators import audits as A
+from postmend.operators import ledger as L
+from postmend.operators import status_feed as SF
 from postmend.operators import timelines as TL
 from postmend.plans.selection import ELIGIBLE_PAYMENTS_SQL, selected_rule_payments
 from postmend.session import written
@@ -133,3 +137,105 @@ SELECT vendor_payment_id, payment_id, count(*) AS other_payments,
        count(*) FILTER (WHERE other IN (SELECT payment_id FROM payment WHERE payment_status_cd = 'Settlement_Completed')) AS other_settled
 FROM others GROUP BY vendor_payment_id, payment_id
 """
+
+
+def recovery_by_cause(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cause of failed postings, how many payments settled next or failed again."""
+    return TL.recovery_by_cause(Tables(spark, folder).status_events)
+
+
+RECOVERY_SQL = """
+WITH e AS (
+  SELECT DISTINCT event_id, payment_id, event_ts, status_cd, regexp_replace(detail, '[0-9]+', '#', 'g') AS cause
+  FROM payment_status_event WHERE status_cd IN ('Posting_Error', 'Settlement_Completed')),
+f AS (SELECT *, lead(status_cd) OVER (PARTITION BY payment_id ORDER BY event_ts, event_id) AS next_status FROM e)
+SELECT cause, count(*) AS failures, count(*) FILTER (WHERE next_status = 'Settlement_Completed') AS settled,
+       count(*) FILTER (WHERE next_status = 'Posting_Error') AS failed_again, count(*) FILTER (WHERE next_status IS NULL) AS open
+FROM f WHERE status_cd = 'Posting_Error' GROUP BY cause
+"""
+
+
+def backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments in failed posting at the end of every day, and how many joined or left them."""
+    return SF.backlog_by_day(Tables(spark, folder).status_events)
+
+
+DAILY_BACKLOG_SQL = """
+WITH days AS (SELECT CAST(unnest(generate_series(min(event_ts)::DATE, max(event_ts)::DATE, INTERVAL 1 DAY)) AS DATE) AS day FROM payment_status_event),
+spans AS (
+  SELECT payment_id, status_cd, event_ts::DATE AS first_day,
+         lead(event_ts::DATE) OVER (PARTITION BY payment_id ORDER BY event_ts, event_id) AS next_day
+  FROM (SELECT DISTINCT event_id, payment_id, event_ts, status_cd FROM payment_status_event)),
+failed AS (
+  SELECT d.day, s.payment_id FROM days d JOIN spans s
+  ON s.status_cd = 'Posting_Error' AND d.day >= s.first_day AND (s.next_day IS NULL OR d.day < s.next_day))
+SELECT d.day, (SELECT count(*) FROM failed f WHERE f.day = d.day) AS failed,
+       (SELECT count(*) FROM failed f ANTI JOIN failed y ON y.payment_id = f.payment_id AND y.day = f.day - 1 WHERE f.day = d.day) AS joined,
+       (SELECT count(*) FROM failed f ANTI JOIN failed y ON y.payment_id = f.payment_id AND y.day = f.day + 1 WHERE f.day = d.day - 1) AS cleared
+FROM days d
+"""
+
+
+def settle_replayed_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay results traced to their payments, and the payment rows that become settled.
+
+    Writes the ledger with the payment ids filled in, the next payment snapshot, and the
+    results without exactly one candidate.
+    """
+    t = Tables(spark, folder)
+    traced = written(L.traced_replays(t.ledger, t.payment), "traced-replays")
+    found = traced.where("payment_id is not null").select("ledger_id", F.col("payment_id").alias("found_id"))
+    written(t.ledger.join(found, "ledger_id", "left").withColumn("payment_id", F.coalesce("payment_id", "found_id")).select(
+        t.ledger.columns), "ledger-with-payments")
+    written(traced.where("candidates != 1"), "untraced-replays")
+    updated = L.apply_status_updates(t.payment, L.accepted_ids(traced))
+    updated = written(updated, "payments-after-replays")
+    written(updated.select(t.payment.columns), "payment-snapshot")
+    changed = updated.where("changed").groupBy("payment_id").agg(F.count("*").alias("changed_rows"))
+    rows = F.when(is_accepted("status_code"), F.col("changed_rows"))
+    return traced.join(changed, "payment_id", "left").select(
+        "ledger_id", "status_code", "vendor_payment_id", "candidates", "payment_id", F.coalesce(rows, F.lit(0)).alias("changed_rows"))
+
+
+TRACED_REPLAYS_SQL = """
+WITH replayed AS (
+  SELECT DISTINCT ledger_id, status_code, CASE WHEN json_type(v) = 'VARCHAR' THEN v ->> '$' END AS vendor_payment_id
+  FROM (SELECT *, CASE WHEN json_valid(request) THEN request::JSON -> '$.requestInfo.paymentInfo.vendorPaymentId' END AS v
+        FROM delivery_ledger WHERE payment_id IS NULL)),
+traced AS (
+  SELECT r.*, (SELECT count(DISTINCT p.payment_id) FROM payment p WHERE p.vendor_payment_id = r.vendor_payment_id) AS candidates,
+         (SELECT min(p.payment_id) FROM payment p WHERE p.vendor_payment_id = r.vendor_payment_id) AS only_id
+  FROM replayed r)
+SELECT ledger_id, status_code, vendor_payment_id, candidates, CASE WHEN candidates = 1 THEN only_id END AS payment_id,
+       CASE WHEN candidates = 1 AND status_code BETWEEN 200 AND 299 THEN (
+         SELECT count(*) FROM payment p WHERE p.payment_id = only_id AND p.payment_status_cd IS DISTINCT FROM 'Settlement_Completed')
+       ELSE 0 END AS changed_rows
+FROM traced
+"""
+
+
+def refunds_due(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments charged more than they owe, written as a list; those without a known amount are written apart."""
+    t = Tables(spark, folder)
+    charged = written(L.charges(t.ledger, L.traced_replays(t.ledger, t.payment), t.payment), "charges")
+    written(charged.where("owed is null"), "charges-without-amount")
+    return written(charged.where("charged > owed").withColumn("refund", (F.col("charged") - F.col("owed")).cast("decimal(28,2)")), "refunds")
+
+
+REFUNDS_SQL = f"""
+WITH traced AS ({TRACED_REPLAYS_SQL}),
+charges AS (
+  SELECT coalesce(l.payment_id, t.payment_id) AS payment_id,
+         coalesce(round(TRY_CAST(l.request::JSON ->> '$.requestInfo.paymentInfo.paymentAmount' AS DECIMAL(28, 6)), 2), 0) AS amount
+  FROM (SELECT DISTINCT ledger_id, payment_id, request, status_code FROM delivery_ledger) l LEFT JOIN traced t USING (ledger_id)
+  WHERE l.status_code BETWEEN 200 AND 299),
+sums AS (SELECT payment_id, count(*) AS charges, CAST(sum(amount) AS DECIMAL(28, 2)) AS charged FROM charges GROUP BY payment_id)
+SELECT s.payment_id, s.charges, s.charged, p.owed, s.charged - p.owed AS refund
+FROM sums s JOIN (SELECT payment_id, max(payment_amt) AS owed FROM payment GROUP BY payment_id) p USING (payment_id)
+WHERE s.charged > p.owed
+"""
+
+
+def redact_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """A copy of the ledger without names, emails and account digits, written as a table."""
+    return written(L.redacted(Tables(spark, folder).ledger), "redacted-ledger")

@@ -3,13 +3,15 @@
 The read is split into ``num_partitions`` range predicates on a numeric,
 date or timestamp column, so each executor fetches its own slice.  Spark
 cannot combine a ``query`` option with a partition column, so a SQL text is
-passed as a parenthesised subquery in ``dbtable``.  Column names and types
-come from the result set; a connection or query error raises instead of
+passed as a parenthesised subquery in ``dbtable``; it may begin with ``WITH``.
+Column names and types come from the result set; a connection or query error raises instead of
 looking like an empty result.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,7 +20,7 @@ def jdbc_options(url: str, table_or_query: str, partition_column: str | None = N
                  fetch_size: int = 10_000, properties: dict | None = None) -> dict[str, str]:
     """The reader options for one partitioned JDBC read."""
     source = table_or_query.strip()
-    if source.lower().startswith("select"):
+    if re.match(r"(select|with)\s", source, re.IGNORECASE):
         source = f"({source}) extract"
     options = {"url": url, "dbtable": source, "fetchsize": str(fetch_size)}
     if partition_column is not None:

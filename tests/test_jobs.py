@@ -19,7 +19,7 @@ from postmend.operators import ledger as L
 from postmend.operators.decryption import CallableDecryptionService, RecordedDecryptions
 from postmend.plans import jobs, replay, reports, selection
 from postmend.plans import repost as J
-from postmend.sources.tables import Tables
+from postmend.sources.tables import LEDGER_SCHEMA, Tables
 
 
 def _stage(spark, folder, out, service=None):
@@ -353,3 +353,18 @@ def test_the_written_snapshot_has_the_payment_columns_and_can_be_updated_again(s
     assert snapshot.columns == Tables(spark, sf0001).payment.columns and len(snapshot.columns) == 25
     again = L.apply_status_updates(snapshot, L.accepted_ids(Tables(spark, sf0001).ledger))
     assert report.where("changed").count() > 0 and again.where("changed").count() == 0
+
+
+def test_the_redacted_ledger_names_nobody(spark):
+    # Requests made up for the test.
+    payment = {"customerEmail": "a@example.com", "customerFirstName": "", "payerLastName": None, "paymentAmount": 12.5, "more": {"customerEmail": "x", "n": [1, None]}}
+    requests = [
+        {"headerInfo": {"requestId": 7}, "requestInfo": {"paymentInfo": payment, "other": "y"}, "customerEmail": "top"},
+        {"requestInfo": {"paymentInfo": "text"}}, {"requestInfo": {}}, {"a": 1}, {"headerInfo": 3, "requestInfo": {"paymentInfo": {}}}, {"requestInfo": {"paymentInfo": {}}}]
+    texts = [json.dumps(r) for r in requests] + ["{", "", None]
+    ledger = spark.createDataFrame([(i, "r", None, None, "1", 200, "secret", text) for i, text in enumerate(texts)] * 2, LEDGER_SCHEMA)
+    got = {r.ledger_id: (r.request and json.loads(r.request), r.removed) for r in L.redacted(ledger).collect()}
+    expected = json.loads(json.dumps(requests[0]))
+    expected["requestInfo"]["paymentInfo"].update(customerEmail=None, customerFirstName=None)
+    assert got == {0: (expected, 2), 5: (requests[5], 0)} | {i: (None, 0) for i in (1, 2, 3, 4, 6, 7, 8)}
+    assert "response_body" not in L.redacted(ledger).columns

@@ -62,3 +62,12 @@ def test_transitions_never_window_over_a_payment(spark, sf001):
     assert "MapInPandas" in plan
     windows = [line for line in plan.splitlines() if "windowspecdefinition" in line]
     assert windows and all("payment_id" not in line for line in windows)
+
+
+def test_jdbc_reads_queries_and_tables():
+    from postmend.sources.jdbc import jdbc_options
+
+    for query in ("select\n* from payment", "WITH p AS (SELECT * FROM payment) SELECT * FROM p"):
+        assert jdbc_options("jdbc:example://db/payments", query)["dbtable"] == f"({query}) extract"
+    for table in ("payment", "with_rules", "selected_payments"):
+        assert jdbc_options("jdbc:example://db/payments", table)["dbtable"] == table
