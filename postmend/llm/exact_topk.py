@@ -10,6 +10,7 @@ reach the top k of each query; only those are then scored exactly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +26,8 @@ QUERY_EVERY = 50            # rows whose id this divides are the queries
 VECTORS_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 512
 
-# Components must be smaller than this, so that sums of products stay exact.
-LARGEST = 16384.0
+# Below this size of a component, sums of products are exact as floating-point numbers.
+SMALL = 16384 * SCALE
 
 # Processing stops once at most this many vectors per query can be in its top k.
 RESCORE = 64
@@ -55,8 +56,10 @@ def best_of_block(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The ``top_k`` best vectors of a block for each query, as (query id, ids, scores).
 
-    Ties go to the smaller id, and a query never meets its own id.
+    Ties go to the smaller id, and a query never meets its own id.  Where components are too
+    large for exact floating-point sums, every vector of the block is scored exactly.
     """
+    small = max(np.abs(vectors).max(initial=0), np.abs(queries).max(initial=0)) < SMALL
     lowest = vectors.min(axis=0)
     digits = (vectors - lowest).astype(np.int64)                # all 0 or more
     q = queries.astype(np.float64)                              # products of small integers are exact
@@ -65,7 +68,7 @@ def best_of_block(
     scores[query_ids[:, None] == ids[None, :]] = -np.inf
     kth = min(top_k, len(ids))
     possible = np.ones(scores.shape, bool)
-    for b in range(int(digits.max()).bit_length() - 1, -1, -1):
+    for b in range(int(digits.max()).bit_length() - 1 if small else -1, -1, -1):
         segment = ((digits >> b) & 1).astype(np.float64)        # one column per dimension's posting segment
         scores += float(1 << b) * (q @ segment.T)
         rest = (1 << b) - 1                                     # the most that later digits add to a component
@@ -101,8 +104,9 @@ def top_matches(embeddings: DataFrame, top_k: int = TOP_K, query_every: int = QU
 
     Components become ``floor(256 * x)``.  Returns ``query_id``, ``rank`` (from 1),
     ``vec_id`` and ``score``; ties go to the smaller id.  Rows with a null id, a null
-    vector or a null, non-finite or huge component (``LARGEST``) take no part, nor do
-    rows whose length is not the most common one.  Rows with equal ids count as one vector's copies
+    vector or a null or non-finite component take no part.  Shorter vectors count as filled up
+    with zeros.  A component so large that a score might not fit 64 bits (above 1,000,000 for
+    64 components) leaves its row out too.  Rows with equal ids count as one vector's copies
     and are never each other's match.  An empty table gives no rows.
 
     Queries and vectors are packed into blocks, and every block of queries meets
@@ -110,27 +114,26 @@ def top_matches(embeddings: DataFrame, top_k: int = TOP_K, query_every: int = QU
     there are and however many of them are equal.
     """
     x = F.col("embedding")
-    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < LARGEST))
-    usable = written(
-        embeddings.where(F.col("vec_id").isNotNull() & x.isNotNull() & (F.size(x) > 0)).where(finite).select(
-            F.col("vec_id").cast("long").alias("vec_id"),
-            F.transform(x, lambda v: F.floor(v.cast("double") * SCALE).cast("int")).alias("impacts")), "search-vectors")
-    common = usable.groupBy(F.size("impacts").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if common is None:
-        return usable.select(
-            F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.col("vec_id").alias("score"))
-    usable = usable.where(F.size("impacts") == common["n"])
+    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    whole = embeddings.where(F.col("vec_id").isNotNull() & x.isNotNull()).where(finite)
+    width = max(1, whole.agg(F.max(F.size(x))).first()[0] or 0)
+    largest = math.isqrt((1 << 62) // width) // SCALE
+    impacts = F.transform(x, lambda v: F.floor(v.cast("double") * SCALE).cast("int"))
+    usable = written(whole.where(F.forall(x, lambda v: F.abs(v) < largest)).select(
+        F.col("vec_id").cast("long").alias("vec_id"),
+        F.concat(impacts, F.array_repeat(F.lit(0), F.lit(width) - F.size(x))).alias("impacts")), "search-vectors")
 
     schema = "ids binary, matrix binary"
     vectors = usable.mapInArrow(_blocks(VECTORS_PER_BLOCK), schema)
     queries = usable.where(F.col("vec_id") % query_every == 0).mapInArrow(_blocks(QUERIES_PER_BLOCK), schema)
     # Each query block is copied to every group of vector blocks and meets its members there.
-    groups = max(8, embeddings.sparkSession.sparkContext.defaultParallelism)
+    # Groups grow in number with the vectors, so that each holds about one block.
+    groups = max(8, -(-usable.count() // VECTORS_PER_BLOCK))
     paired = vectors.withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(groups))).join(
         queries.select(F.col("ids").alias("query_ids"), F.col("matrix").alias("query_matrix"),
                        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("group")), "group")
     found = paired.select("ids", "matrix", "query_ids", "query_matrix").mapInArrow(
-        _search(common["n"], top_k), "query_id long, vec_id long, score long")
+        _search(width, top_k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_k).select(
         "query_id", "rank", "vec_id", "score")

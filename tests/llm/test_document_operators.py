@@ -288,3 +288,14 @@ def test_one_large_group_of_near_copies(spark):
                 group = [low if g == high else g for g in group]
     got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
     assert got == dict(enumerate(group)) and 1 < len(set(group)) < 400
+
+
+def test_large_and_short_vectors_take_part(spark):
+    rng = np.random.default_rng(6)
+    vectors = {i: np.float32(rng.normal(0, 0.2, 4)).tolist() for i in range(120)}
+    vectors |= {150: [20000.0] * 4, 200: [20000.5, -30000.0, 0.0, 1.0], 201: [-20000.0] * 4, 250: [0.5, 0.25]}
+    table = spark.createDataFrame([*vectors.items(), (300, [1e30] * 4)], "vec_id long, embedding array<float>")
+    whole = {i: np.floor(np.array(v + [0.0] * (4 - len(v))) * 256).astype(int) for i, v in vectors.items()}
+    expected = [(q, n + 1, i, s) for q in whole if q % 50 == 0 for n, (s, i) in enumerate(
+        sorted(((int(v @ whole[q]), i) for i, v in whole.items() if i != q), key=lambda x: (-x[0], x[1]))[:5])]
+    assert sorted(map(tuple, exact_topk.top_matches(table).collect())) == expected
