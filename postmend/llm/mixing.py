@@ -103,19 +103,21 @@ def mix_sources(
     share: float = MIX_SHARE,
     passes: int = MAX_PASSES,
     slots: int = SLOTS,
+    row_id: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The documents with their sizes and targets, and the pieces that the mix reads.
 
     The first DataFrame has one row per input row: ``row_id``, ``doc_id``, ``size``
     (words), ``source_size`` and ``target``.  The second has ``position`` (of the
-    slot), ``row_id``, ``pass_no``, ``from_word`` and ``n_words``.
+    slot), ``row_id``, ``pass_no``, ``from_word`` and ``n_words``.  The column named ``row_id``
+    numbers the rows; without one they are numbered here.
 
     A null source is a source of its own, last in order.  Null or blank texts have
     size 0 and are never read.  Repeated rows count as separate documents.  Equal
     tables give equal mixes.  An empty table gives empty results.
     """
     sized = written(docs.select(
-        F.monotonically_increasing_id().alias("row_id"), "doc_id",
+        (F.col(row_id) if row_id else F.monotonically_increasing_id()).alias("row_id"), "doc_id",
         F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"),
         F.xxhash64(F.col("doc_id").cast("string"), F.lit("mix")).alias("shuffled")), "mix-sizes")
     targets = written(source_targets(sized, weights, share, passes), "mix-targets")
@@ -163,6 +165,9 @@ def mix_sources(
 
 
 def words_taken(rows: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``rows`` with ``taken``: the words that the mix reads of each, repeats counted."""
-    taken = pieces.groupBy("row_id").agg(F.sum("n_words").alias("taken"))
+    """``rows`` with ``taken``, the words that the mix reads of each, repeats counted, and ``first_slot``.
+
+    ``first_slot`` is the place in the mix where a row is first read; null when it is not.
+    """
+    taken = pieces.groupBy("row_id").agg(F.sum("n_words").alias("taken"), F.min("position").alias("first_slot"))
     return rows.join(taken, "row_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))

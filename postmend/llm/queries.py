@@ -22,9 +22,9 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document the mix of all sources takes."""
+    """How many words of every document the mix of all sources takes, and where it first reads them."""
     rows, pieces = mixing.mix_sources(documents(spark, folder))
-    return mixing.words_taken(rows, pieces).select("doc_id", "size", "source_size", "target", "taken")
+    return mixing.words_taken(rows, pieces).select("doc_id", "size", "source_size", "target", "taken", "first_slot")
 
 
 def filter_urls(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,15 @@
-"""The steps of the corpus pipeline: each takes documents and returns those it keeps."""
+"""The steps of the corpus pipeline: each takes documents and returns those it keeps.
+
+Documents travel as one structure, so their columns may have any names, and all of them
+come out again.  Every row counts by itself, repeated rows included, unless a step says
+otherwise.  Null texts are empty, long texts are taken whole, and no rows give no rows.
+"""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmend.llm import byte_bpe, mixing, near_duplicates, quality_rules, repeated_passages
@@ -19,47 +24,54 @@ def vocabulary() -> bytes:
     return byte_bpe.read_rank_file(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def _document() -> Column:
+    return F.struct("*").alias("document")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the base rules and the learned rules keep."""
+    """The documents that the base rules and the learned rules keep; texts of a few words or none go."""
     labels = read_table(spark, folder, "labels")
-    judged = written(quality_rules.text_statistics(docs), "judged-documents")
+    judged = written(quality_rules.text_statistics(docs.select("doc_id", "text", _document())).drop("text"), "judged-documents")
     rules = quality_rules.learn_rules(judged, labels)
-    return quality_rules.judge(judged, rules).where("kept").select(docs.columns)
+    return quality_rules.judge(judged, rules).where("kept").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
+    """The document with the smallest id of every group of near duplicates, and all texts without words.
+
+    Rows with equal ids count as one document and stay or go together.
+    """
     kept = near_duplicates.near_duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return docs.select(_document()).join(
+        kept.hint("shuffle_hash"), F.col("document.doc_id").eqNullSafe(F.col("kept_id")), "left_semi").select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without passages that occur more than once; those left without words go.
 
-    Documents that lose nothing keep their text as it is.
+    Documents that lose nothing keep their text as it is.  ``n_chars`` follows the text.
     """
-    changed = repeated_passages.remove_repeats(docs)
+    others = [name for name in docs.columns if name != "text"]
+    changed = repeated_passages.remove_repeats(docs.select("text", F.struct(*others).alias("others")))
     cut = F.col("n_removed") > 0
-    return changed.where("n_removed < n_words").withColumns({
-        "text": F.when(cut, F.col("kept_text")).otherwise(F.col("text")),
-        "n_chars": F.when(cut, F.length("kept_text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType),
-    }).select(docs.columns)
+    values = {name: F.col("others")[name] for name in others} | {"text": F.when(cut, F.col("kept_text")).otherwise(F.col("text"))}
+    if "n_chars" in others:
+        values["n_chars"] = F.when(cut, F.length("kept_text")).otherwise(values["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return changed.where("n_removed < n_words").select(*(values[name].alias(name) for name in docs.columns))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents as often as the mix reads them.
+    """The documents as often as the mix reads them, written in the order in which it does.
 
     A source's last reading can end inside a document, which then counts when at least
     half of its words are read.
     """
-    rows, pieces = mixing.mix_sources(docs)
-    readings = F.round(F.col("taken") / F.col("size")).cast("int")
-    wanted = mixing.words_taken(rows, pieces).where("size > 0").select(
-        F.col("doc_id").alias("mixed_id"), readings.alias("readings")).where("readings > 0")
-    return (
-        docs.join(wanted.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-        .withColumn("reading", F.explode(F.sequence(F.lit(1), F.col("readings")))).select(docs.columns)
-    )
+    # Numbers are written with the rows, so that both readings of them agree.
+    numbered = written(docs.select(F.monotonically_increasing_id().alias("number"), _document()), "numbered-documents")
+    rows, pieces = mixing.mix_sources(numbered.select("number", "document.doc_id", "document.source", "document.text"), row_id="number")
+    readings = pieces.groupBy("row_id", "pass_no").agg(F.sum("n_words").alias("read"), F.min("position").alias("slot")).join(
+        rows.select("row_id", "size"), "row_id").where("2 * read >= size").select("row_id", "slot")
+    return numbered.join(readings.hint("shuffle_hash"), F.col("number") == F.col("row_id")).orderBy("slot", "number").select("document.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
