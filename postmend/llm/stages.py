@@ -64,10 +64,11 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """The documents as often as the mix reads them, written in the order in which it does.
 
     A source's last reading can end inside a document, which then counts when at least
-    half of its words are read.
+    half of its words are read.  ``docs`` must be read from files.
     """
-    # Numbers are written with the rows, so that both readings of them agree.
-    numbered = written(docs.select(F.monotonically_increasing_id().alias("number"), _document()), "numbered-documents")
+    # A row is known by its place in its file, so reading it again gives the same number in any order.
+    place = F.concat_ws(":", "_metadata.file_path", "_metadata.row_index")
+    numbered = docs.select(place.alias("number"), _document())
     rows, pieces = mixing.mix_sources(numbered.select("number", "document.doc_id", "document.source", "document.text"), row_id="number")
     readings = pieces.groupBy("row_id", "pass_no").agg(F.sum("n_words").alias("read"), F.min("position").alias("slot")).join(
         rows.select("row_id", "size"), "row_id").where("2 * read >= size").select("row_id", "slot")
