@@ -36,7 +36,7 @@ ENTRIES_PER_BLOCK = 2_000_000
 
 ENTRY_COLUMNS = "bucket int, row_id long, hashes binary, rows binary, places binary"
 PLACE_COLUMNS = "row_id long, places binary"
-SETTLED = -1                    # row of an entry that is known to be repeated
+SETTLED = np.iinfo(np.int64).min  # row of an entry that is known to be repeated; its place is how often
 
 
 def level_lengths(window: int, shortest: int = SHORTEST) -> list[int]:
@@ -87,6 +87,8 @@ def _entry_batches(hashes: np.ndarray, rows: np.ndarray, places: np.ndarray, buc
     first[1:] = ~equal
     twice = np.zeros(len(order), bool)
     twice[order] = again
+    times = np.zeros(len(order), np.int64)
+    times[order[first]] = np.diff(np.flatnonzero(first), append=len(order))
     sent = np.zeros(len(order), bool)
     sent[order] = first
     out: dict[str, list] = {name: [] for name in ("bucket", "row_id", "hashes", "rows", "places")}
@@ -99,7 +101,7 @@ def _entry_batches(hashes: np.ndarray, rows: np.ndarray, places: np.ndarray, buc
         for name, value in (
             ("bucket", int(bucket)), ("row_id", None), ("hashes", hashes[part].astype("<u8").tobytes()),
             ("rows", np.where(twice[part], SETTLED, rows[part]).astype("<i8").tobytes()),
-            ("places", places[part].astype("<u4").tobytes())):
+            ("places", np.where(twice[part], times[part], places[part]).astype("<u4").tobytes())):
             out[name].append(value)
     for row, packed in packed_by_row(rows[twice], places[twice]):
         for name, value in (("bucket", row % buckets), ("row_id", row), ("hashes", None), ("rows", None), ("places", packed)):

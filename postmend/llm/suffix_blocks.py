@@ -7,7 +7,8 @@ order, so sorting shows for each the smallest document of its group.
 The suffixes of a corpus are many times larger than the corpus.  A first pass drops
 those that cannot have a partner: within every 50-byte string the 20-byte string with
 the smallest hash, its anchor, must occur twice.  The anchor also decides the bucket.
-Neighbouring suffixes mostly share theirs, so they travel as one piece of text.
+Neighbouring suffixes mostly share theirs, so they travel as one piece of text.  Around an
+anchor that is very frequent, each suffix goes to a bucket chosen by its whole 50 bytes.
 
 Each bucket is sorted on its own.  Its suffixes are compared by their first and last
 12 bytes; longer ties are decided by a difference cover.  The cover holds 4 of every
@@ -20,17 +21,20 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmend.llm import rolling
 from postmend.llm.common import written
 from postmend.llm.repeated_passages import (
-    BYTES_PER_BUCKET, ENTRY_COLUMNS, LEAST_BUCKETS, PLACE_COLUMNS, repeated_in_bucket, unpacked, window_entries,
+    BYTES_PER_BUCKET, ENTRY_COLUMNS, LEAST_BUCKETS, PLACE_COLUMNS, SETTLED, repeated_in_bucket, unpacked, window_entries,
 )
 from postmend.operators.joins import estimated_size
 
@@ -44,6 +48,13 @@ REACH = LENGTH - PERIOD + 1     # bytes ranked at a cover place; never reaches p
 
 LONGEST_PIECE = 4096            # suffixes of a piece; only periodic text comes near it
 PIECES_PER_BATCH = 200_000
+BYTES_PER_BATCH = 32 << 20
+
+# An anchor is frequent when it occurs more often than once per this many bytes of an
+# average bucket, and at least so often.
+BYTES_PER_OCCURRENCE = 128
+LEAST_FREQUENT = 1000
+FILTER_BITS = 1 << 23           # of the filter that tells every task the frequent anchors
 
 _PIECES = "bucket int, pieces binary, lengths binary, ids binary, places binary, doc_id long, ranges binary"
 _RANGES = "doc_id long, ranges binary"
@@ -62,7 +73,62 @@ def _ranges(ids: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, bytes]]:
         yield int(owner[start]), pairs[start:end].tobytes()
 
 
-def _candidate_runs(data: bytes, repeated: np.ndarray) -> Iterator[tuple[int, int, int]]:
+def _frequent_anchors(least: int):
+    """A function from a bucket's entries to its repeated places, and in a row without id its frequent anchors."""
+
+    def repeated(table: pa.Table) -> pa.Table:
+        sent = table.filter(pc.is_null(table["row_id"]))
+        hashes, rows, times = (
+            np.frombuffer(b"".join(sent[name].to_pylist()), kind)
+            for name, kind in (("hashes", "<u8"), ("rows", "<i8"), ("places", "<u4")))
+        times = np.where(rows == SETTLED, times, 1)
+        bins = (hashes & np.uint64(0xFFFF)).astype(np.int64)
+        likely = np.bincount(bins, times, 1 << 16)[bins] >= least   # only these few need exact counts
+        anchors, at = np.unique(hashes[likely], return_inverse=True)
+        frequent = anchors[np.bincount(at, times[likely], len(anchors)) >= least]
+        found = repeated_in_bucket(table)
+        if not len(frequent):
+            return found
+        return pa.concat_tables([found, pa.table(
+            {"row_id": pa.array([None], pa.int64()), "places": pa.array([frequent.astype("<u8").tobytes()], pa.binary())})])
+
+    return repeated
+
+
+def _bit_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bits = np.unique(np.frombuffer(b"".join(batch.column("places").to_pylist()), "<u8") % np.uint64(FILTER_BITS))
+        values = (np.uint64(1) << (bits % np.uint64(64))).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array((bits >> np.uint64(6)).astype(np.int32)), pa.array(values)], ["word", "bits"])
+
+
+def _frequent_filter(anchors: DataFrame) -> np.ndarray:
+    """The frequent anchors as a bit filter of fixed size.
+
+    An anchor that only shares a frequent one's bit is treated as frequent everywhere, which costs time alone.
+    """
+    words = np.zeros(FILTER_BITS // 64, np.int64)
+    rows = (
+        anchors.where("row_id is null").mapInArrow(_bit_words, "word int, bits long")
+        .groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas())     # at most one row per word of the filter
+    words[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return words.view(np.uint64)
+
+
+class _Pieces(NamedTuple):
+    """Stretches of a text that hold candidate suffixes, as columns."""
+
+    starts: np.ndarray          # in the joined texts
+    sizes: np.ndarray
+    ids: np.ndarray
+    places: np.ndarray          # of the first suffix in its document
+    keys: np.ndarray            # choose the bucket
+
+    def take(self, chosen: np.ndarray | slice) -> _Pieces:
+        return _Pieces(*(column[chosen] for column in self))
+
+
+def _candidate_runs(data: bytes, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First place, end and anchor of each run of suffixes that can have partners."""
     short = rolling.window_hashes(rolling.byte_values(data), ANCHOR)
     marked = np.full(len(short), rolling.LARGEST)
@@ -71,62 +137,120 @@ def _candidate_runs(data: bytes, repeated: np.ndarray) -> Iterator[tuple[int, in
     width = LENGTH - ANCHOR + 1
     anchors = rolling.lowest_of_ranges(short, width)
     places = np.flatnonzero(rolling.lowest_of_ranges(marked, width) == anchors)
-    if not len(places):
-        return
     anchors = anchors[places]
-    breaks = np.flatnonzero((np.diff(places) != 1) | (anchors[1:] != anchors[:-1])) + 1
-    firsts, lasts = np.concatenate([[0], breaks]), np.concatenate([breaks, [len(places)]]) - 1
-    for first, last, anchor in zip(places[firsts].tolist(), places[lasts].tolist(), anchors[firsts].tolist(), strict=True):
-        for start in range(first, last + 1, LONGEST_PIECE):
-            yield start, min(start + LONGEST_PIECE, last + 1), anchor
+    new = np.ones(len(places), bool)
+    new[1:] = (np.diff(places) != 1) | (anchors[1:] != anchors[:-1])
+    firsts = np.flatnonzero(new)
+    lengths = np.diff(firsts, append=len(places))
+    if len(lengths) and lengths.max() > LONGEST_PIECE:
+        new[np.concatenate([np.arange(f, f + n, LONGEST_PIECE) for f, n in zip(firsts, lengths, strict=True)])] = True
+        firsts = np.flatnonzero(new)
+        lengths = np.diff(firsts, append=len(places))
+    return places[firsts], places[firsts] + lengths, anchors[firsts]
+
+
+def _eights(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Where to read eight bytes at a time to see pieces of these sizes whole, with the pieces that reach so far."""
+    members = np.arange(len(sizes))
+    for offset in range(0, int(sizes.max(initial=0)), 8):
+        members = members[sizes[members] > offset]
+        yield members, np.minimum(offset, sizes[members] - 8)
+
+
+def _copies(text: np.ndarray, pieces: _Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each piece's bytes, and whether a smaller document has the same piece."""
+    eight = np.ndarray(max(len(text) - 7, 0), "<u8", text, strides=(1,))
+    hashes = pieces.sizes.astype(np.uint64)
+    for members, offsets in _eights(pieces.sizes):
+        hashes[members] = rolling.mixed(hashes[members] * np.uint64(3) ^ eight[pieces.starts[members] + offsets])
+    order = np.lexsort((pieces.ids, hashes))
+    groups = _groups(hashes[order])[:len(order)]
+    lowest = np.empty(len(order), np.int64)
+    lowest[order] = np.repeat(order[groups], np.diff(groups, append=len(order)))
+    copied = (pieces.ids > pieces.ids[lowest]) & (pieces.sizes == pieces.sizes[lowest])
+    for members, offsets in _eights(np.where(copied, pieces.sizes, 0)):     # equal hashes alone prove nothing
+        copied[members] &= eight[pieces.starts[members] + offsets] == eight[pieces.starts[lowest[members]] + offsets]
+    return hashes, copied
+
+
+def _single_suffixes(pieces: _Pieces) -> _Pieces:
+    counts = pieces.sizes - LENGTH + 1
+    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return _Pieces(
+        np.repeat(pieces.starts, counts) + within, np.full(len(within), LENGTH), np.repeat(pieces.ids, counts),
+        np.repeat(pieces.places, counts) + within, np.repeat(pieces.keys, counts))
 
 
-def _cut_pieces(buckets: int):
+def _cut_pieces(buckets: int, frequent: Broadcast):
     """A function from texts to the pieces that hold their candidate suffixes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[tuple[int, int, int, bytes]] = []
+        texts, found, size, count = [], [], 0, 0
         for batch in batches:
             for doc_id, text, packed in zip(batch.column("doc_id"), batch.column("text"), batch.column("repeated"), strict=True):
-                data, row = text.as_py().encode(), doc_id.as_py()
-                for first, end, anchor in _candidate_runs(data, unpacked(packed.as_py())):
-                    found.append(((anchor >> 16) % buckets, row, first, data[first:end + LENGTH - 1]))
-                    if len(found) >= PIECES_PER_BATCH:
-                        yield _by_bucket(found, buckets)
-                        found = []
+                data = memoryview(text.as_buffer())
+                firsts, ends, anchors = _candidate_runs(data, unpacked(packed.as_py()))
+                if not len(firsts):
+                    continue
+                texts.append(np.frombuffer(data, np.uint8))
+                found.append(_Pieces(firsts + size, ends - firsts + LENGTH - 1, np.full(len(firsts), doc_id.as_py()), firsts, anchors))
+                size += len(data)
+                count += len(firsts)
+                if count >= PIECES_PER_BATCH or size >= BYTES_PER_BATCH:
+                    yield _by_bucket(np.concatenate(texts), _joined(found), buckets, frequent.value)
+                    texts, found, size, count = [], [], 0, 0
         if found:
-            yield _by_bucket(found, buckets)
+            yield _by_bucket(np.concatenate(texts), _joined(found), buckets, frequent.value)
 
     return cut
 
 
-def _by_bucket(found: list[tuple[int, int, int, bytes]], buckets: int) -> pa.RecordBatch:
+def _joined(parts: list[_Pieces]) -> _Pieces:
+    return _Pieces(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _by_bucket(text: np.ndarray, pieces: _Pieces, buckets: int, frequent: np.ndarray) -> pa.RecordBatch:
     """One row per bucket with its pieces, and one per document with what is settled here.
 
     Of equal pieces only the smallest document's is sent, since the others are known to
-    have an earlier partner.  A piece that very many documents share therefore reaches
-    its bucket no more than once per batch.
+    have an earlier partner.  Suffixes around a frequent anchor are sent one by one, to
+    buckets that their whole 50 bytes choose.  So a phrase that very many documents share
+    fills no bucket, and a longer passage reaches its buckets no more than once per batch.
     """
-    smallest: dict[bytes, int] = {}
-    for _, row, _, piece in found:
-        if row <= smallest.get(piece, row):
-            smallest[piece] = row
-    sent: dict[int, list[tuple[int, int, bytes]]] = {}
-    settled: dict[int, list[tuple[int, int]]] = {}
-    for bucket, row, first, piece in found:
-        if row == smallest[piece]:
-            sent.setdefault(bucket, []).append((row, first, piece))
-        else:
-            settled.setdefault(row, []).append((first, first + len(piece) - LENGTH + 1))
-    rows = [(bucket, b"".join(p[2] for p in part), np.array([len(p[2]) for p in part], "<u4").tobytes(),
-             np.array([p[0] for p in part], "<i8").tobytes(), np.array([p[1] for p in part], "<u4").tobytes(), None, None)
-            for bucket, part in sent.items()]
-    rows += [(row % buckets, None, None, None, None, row, np.array(pairs, "<u4").tobytes()) for row, pairs in settled.items()]
+    bits = pieces.keys % np.uint64(FILTER_BITS)
+    often = (frequent[(bits >> np.uint64(6)).astype(np.int64)] >> (bits % np.uint64(64)) & np.uint64(1)).astype(bool)
+    _, copied = _copies(text, pieces)
+    single = _single_suffixes(pieces.take(often & ~copied))
+    contents, copied_again = _copies(text, single)
+    sent = _joined([pieces.take(~often & ~copied), single._replace(keys=contents).take(~copied_again)])
+    settled = _joined([pieces.take(copied), single.take(copied_again)])
+
+    bucket_of = ((sent.keys >> np.uint64(16)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket_of, kind="stable")
+    sent, bucket_of = sent.take(order), bucket_of[order]
+    rows = []
+    for start, end in _stretches(bucket_of):
+        part = sent.take(slice(start, end))
+        before = np.cumsum(part.sizes) - part.sizes
+        content = text[np.repeat(part.starts - before, part.sizes) + np.arange(part.sizes.sum())]
+        rows.append((int(bucket_of[start]), content.tobytes(), part.sizes.astype("<u4").tobytes(), part.ids.astype("<i8").tobytes(),
+                     part.places.astype("<u4").tobytes(), None, None))
+    settled = settled.take(np.argsort(settled.ids, kind="stable"))
+    pairs = np.stack([settled.places, settled.places + settled.sizes - LENGTH + 1], axis=1).astype("<u4")
+    for start, end in _stretches(settled.ids):
+        row = int(settled.ids[start])
+        rows.append((row % buckets, None, None, None, None, row, pairs[start:end].tobytes()))
     names = ["bucket", "pieces", "lengths", "ids", "places", "doc_id", "ranges"]
     kinds = [pa.int32(), *[pa.binary()] * 4, pa.int64(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
 
+def _stretches(ordered: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First place and end of each run of equal values."""
+    if len(ordered):
+        yield from pairwise([*_groups(ordered).tolist(), len(ordered)])
+
+
 def _groups(ordered: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts."""
     return np.concatenate([[0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1])
@@ -249,15 +373,18 @@ def remove_earlier_strings(docs: DataFrame) -> DataFrame:
     texts = rows.where("doc_id is not null and octet_length(text) >= 50")
     buckets = max(LEAST_BUCKETS, estimated_size(docs) // BYTES_PER_BUCKET)
 
+    least = max(LEAST_FREQUENT, estimated_size(docs) // (BYTES_PER_OCCURRENCE * BUCKETS * buckets))
+
     anchors = written(
         texts.withColumnRenamed("doc_id", "row_id")
         .mapInArrow(window_entries(ANCHOR, None, LENGTH, buckets, rolling.byte_values), ENTRY_COLUMNS)
-        .groupBy("bucket").applyInArrow(repeated_in_bucket, PLACE_COLUMNS), "repeated-anchors")
+        .groupBy("bucket").applyInArrow(_frequent_anchors(least), PLACE_COLUMNS), "repeated-anchors")
+    frequent = spark.sparkContext.broadcast(_frequent_filter(anchors))
     _release_shuffles(spark)
-    by_document = anchors.groupBy(F.col("row_id").alias("doc_id")).agg(F.collect_list("places").alias("repeated"))
+    by_document = anchors.where("row_id is not null").groupBy(F.col("row_id").alias("doc_id")).agg(F.collect_list("places").alias("repeated"))
     found = written(
         texts.join(by_document.hint("shuffle_hash"), "doc_id")
-        .mapInArrow(_cut_pieces(BUCKETS * buckets), _PIECES)
+        .mapInArrow(_cut_pieces(BUCKETS * buckets, frequent), _PIECES)
         .groupBy("bucket").applyInArrow(_sort_bucket, _RANGES), "removed-ranges")
     _release_shuffles(spark)
     ranges = found.groupBy("doc_id").agg(F.collect_list("ranges").alias("ranges"))

@@ -73,6 +73,26 @@ def test_earlier_strings(docs, rows):
     assert got == expected
 
 
+def test_earlier_strings_around_a_frequent_phrase(spark, tmp_path, monkeypatch):
+    """A phrase in ever new surroundings, among them some that repeat, equals a plain search; ids may be negative."""
+    monkeypatch.setattr(suffix_blocks, "LEAST_FREQUENT", 5)
+    monkeypatch.setattr(suffix_blocks, "PIECES_PER_BATCH", 60)
+    rng = random.Random(5)
+    phrase = "all the usual conditions of sale apply"
+    near = ["".join(rng.choices("abcdefgh ", k=40)) for _ in range(12)]
+    texts = [(i - 3, f"{rng.choice(near)}{phrase}{rng.choice(near)}{'-' * rng.choice([0, 70, 5000])}{i % 40}") for i in range(150)]
+    path = str(tmp_path / "t")
+    spark.createDataFrame(texts, "doc_id long, text string").repartition(4).write.parquet(path)
+    seen, expected = set(), {}
+    for doc_id, text in texts:
+        strings = [text[i:i + 50] for i in range(len(text) - 49)]
+        gone = {k for i, s in enumerate(strings) if s in seen for k in range(i, i + 50)}
+        seen.update(strings)
+        expected[doc_id] = "".join(c for k, c in enumerate(text) if k not in gone)
+    got = {r.doc_id: bytes(r.kept).decode() for r in suffix_blocks.remove_earlier_strings(spark.read.parquet(path)).collect()}
+    assert got == expected
+
+
 def test_cover_ranks_decide_long_ties():
     """Suffixes that differ only in the middle of their first 50 bytes are told apart."""
     rng = np.random.default_rng(3)
