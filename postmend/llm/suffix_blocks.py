@@ -59,10 +59,14 @@ FILTER_BITS = 1 << 23           # of the filter that tells every task the freque
 _PIECES = "bucket int, pieces binary, lengths binary, ids binary, places binary, doc_id long, ranges binary"
 _RANGES = "doc_id long, ranges binary"
 _IN_COVER = np.isin(np.arange(PERIOD), COVER)
+# After how many steps two places, given by their remainders, both reach the cover.
+_COMMON_STEPS = np.array([
+    [next(k for k in range(PERIOD) if _IN_COVER[(a + k) % PERIOD] and _IN_COVER[(b + k) % PERIOD]) for b in range(PERIOD)]
+    for a in range(PERIOD)])
 
 
 def _ranges(ids: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """For each document its places as (first, end) pairs; sorted by id and place."""
+    """For each document its places as (first, end) pairs; ``ids`` must be sorted."""
     breaks = np.flatnonzero((np.diff(ids) != 0) | (np.diff(places) != 1)) + 1
     starts = np.concatenate([[0], breaks]).astype(np.int64)
     ends = np.concatenate([breaks, [len(ids)]]).astype(np.int64)
@@ -256,22 +260,30 @@ def _groups(ordered: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1])
 
 
-def _dense(keys: np.ndarray) -> np.ndarray:
-    """The rank of each key among the different keys."""
-    order = np.argsort(keys)
-    ordered = keys[order]
-    ranks = np.zeros(len(keys), np.uint64)
-    ranks[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
-    return ranks
+def _sorted(text: np.ndarray, places: np.ndarray, offsets: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``places`` by their first eight bytes, then by the four bytes at each of ``offsets``.
 
-
-def _ranks(text: np.ndarray, places: np.ndarray, offsets: tuple[int, ...]) -> np.ndarray:
-    """The rank of each place by its first eight bytes, then by the four bytes at each of ``offsets``."""
+    Also the rank of each in that order, where equal ones share theirs.  After the first
+    bytes only groups whose members differ are sorted again.
+    """
     four = np.ndarray(len(text) - 3, ">u4", text, strides=(1,))
     keys = np.ndarray(len(text) - 7, ">u8", text, strides=(1,))[places].astype(np.uint64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    ranks = np.zeros(len(keys), np.int64)
+    np.cumsum(keys[1:] != keys[:-1], out=ranks[1:])
     for offset in offsets:
-        keys = _dense(keys) << np.uint64(32) | four[places + offset]
-    return _dense(keys)
+        values = four[places[order] + offset].astype(np.int64)
+        differs = (values[1:] != values[:-1]) & (ranks[1:] == ranks[:-1])
+        if not differs.any():
+            continue
+        mixed = np.zeros(ranks[-1] + 1, bool)
+        mixed[ranks[1:][differs]] = True
+        members = np.flatnonzero(mixed[ranks])
+        again = members[np.argsort(ranks[members] << 32 | values[members])]
+        order[members], values[members] = order[again], values[again]
+        np.cumsum((values[1:] != values[:-1]) | (ranks[1:] != ranks[:-1]), out=ranks[1:])
+    return order, ranks
 
 
 def _cover_ranks(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -282,22 +294,36 @@ def _cover_ranks(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     places = np.flatnonzero(reached)
     places = places[_IN_COVER[places % PERIOD]]
     ranks = np.zeros(len(text), np.uint64)
-    ranks[places] = _ranks(text, places, (*range(8, REACH - 4, 4), REACH - 4))
+    order, by_order = _sorted(text, places, (*range(8, REACH - 4, 4), REACH - 4))
+    ranks[places[order]] = by_order
     return ranks
 
 
 def earliest_partners(text: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For the suffix at each of ``starts``, the smallest id among those with the same first 50 bytes."""
-    ties = _ranks(text, starts, (8, LENGTH - 12, LENGTH - 8, LENGTH - 4))
-    order = np.argsort(ties)
-    groups = _groups(ties[order])
-    mixed = np.minimum.reduceat(ids[order], groups) < np.maximum.reduceat(ids[order], groups)
-    open_ties = np.flatnonzero(mixed[ties.astype(np.int64)])     # a single document's suffixes need no decision
-    tie = ties[open_ties] << np.uint64(32)
+    order, ties = _sorted(text, starts, (8, LENGTH - 12, LENGTH - 8, LENGTH - 4))
+    groups = _groups(ties)
+    sizes = np.diff(groups, append=len(ties))
+    ordered = ids[order]
+    lowest = np.minimum.reduceat(ordered, groups)
+    mixed = np.repeat(lowest < np.maximum.reduceat(ordered, groups), sizes)
     earliest = ids.copy()
+    open_ties = order[mixed]                                    # a single document's suffixes need no decision
     if not len(open_ties):
         return earliest
     ranks = _cover_ranks(text, starts[open_ties])
+
+    # Most tied suffixes equal one of their group's smallest document.
+    first = np.zeros(len(groups), np.int64)
+    at_lowest = np.flatnonzero(ordered == np.repeat(lowest, sizes))
+    first[ties[at_lowest]] = order[at_lowest]
+    first = first[ties[mixed]]
+    steps = _COMMON_STEPS[starts[open_ties] % PERIOD, starts[first] % PERIOD]
+    equal = ranks[starts[open_ties] + steps] == ranks[starts[first] + steps]
+    earliest[open_ties[equal]] = ids[first[equal]]
+
+    tie = ties[mixed][~equal].astype(np.uint64) << np.uint64(32)
+    open_ties = open_ties[~equal]
     for steps in range(PERIOD):
         reached = _IN_COVER[(starts[open_ties] + steps) % PERIOD]
         members = open_ties[reached]
@@ -320,15 +346,16 @@ def _sort_bucket(table: pa.Table) -> pa.Table:
     text, lengths, owners, firsts = (
         np.frombuffer(b"".join(sent[name].to_pylist()), kind)
         for name, kind in (("pieces", "u1"), ("lengths", "<u4"), ("ids", "<i8"), ("places", "<u4")))
+    before = np.cumsum(lengths, dtype=np.int64) - lengths
+    order = np.lexsort((firsts, owners))
+    lengths, owners, firsts, before = lengths[order], owners[order], firsts[order], before[order]
     counts = lengths.astype(np.int64) - LENGTH + 1
     within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    starts = within + np.repeat(np.cumsum(lengths, dtype=np.int64) - lengths, counts)
+    starts = within + np.repeat(before, counts)
     ids = np.repeat(owners, counts)
     later = np.flatnonzero(ids > earliest_partners(text, starts, ids))
     places = within[later] + np.repeat(firsts, counts)[later]
-    ids = ids[later]
-    order = np.lexsort((places, ids))
-    found = list(_ranges(ids[order], places[order])) if len(later) else []
+    found = list(_ranges(ids[later], places)) if len(later) else []
     return pa.concat_tables([settled, pa.table(
         {"doc_id": pa.array([f[0] for f in found], pa.int64()), "ranges": pa.array([f[1] for f in found], pa.binary())})])
 
