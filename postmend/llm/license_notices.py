@@ -157,10 +157,19 @@ def _creative_commons_wordings() -> Iterator[tuple[str, str]]:
             yield spdx, f"agree to be bound by the terms and conditions of this {name} Public License"
 
 
+# Identifiers that begin like another license's; known by their tags alone.
+_LONGER_IDENTIFIERS = (
+    "BSD-2-Clause-Patent", "BSD-2-Clause-Views", "BSD-3-Clause-Clear", "BSD-3-Clause-Attribution", "BSD-3-Clause-LBNL",
+    "MIT-CMU", "MIT-Modern-Variant", "MIT-advertising", "MIT-feh", "MIT-enna", "MPL-2.0-no-copyleft-exception",
+    "Zlib-acknowledgement", "ISC-Veillard",
+)
+
+
 def _all_wordings() -> dict[str, tuple[str, ...]]:
     found = {spdx: list(wordings) for spdx, wordings in _SINGLE.items()}
     for spdx, wording in (*_gnu_wordings(), *_creative_commons_wordings()):
         found.setdefault(spdx, []).append(wording)
+    found.update((spdx, []) for spdx in _LONGER_IDENTIFIERS)
     return {
         spdx: (*wordings, *([] if spdx.startswith("LicenseRef") else [f"SPDX-License-Identifier: {spdx}"]))
         for spdx, wordings in found.items()}

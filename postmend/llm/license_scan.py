@@ -8,6 +8,8 @@ window holds at least three quarters of the notice's shingles.
 
 Licenses of one family differ in a few words, such as the version.  So where a notice
 is nearly held by another license's, the window must also hold most of the difference.
+And where one notice stands inside a longer one, as in "version 3 or later", the longer
+one alone counts.
 
 A window's minimum is always one of its own shingles.  Only windows around a shingle
 that is the minimum of a notice of their length can have a candidate, and only those
@@ -21,7 +23,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from postmend.llm.license_notices import NOTICES
@@ -73,14 +75,26 @@ def _differences(known: Sequence[Row]) -> list[list[list[int]]]:
         for name, own in sets]
 
 
-def _windows(shingles: Column, length: Column, wanted: Column) -> Column:
+def _windows(shingles: Column, words: Column, length: Column, wanted: Column) -> Column:
     """The windows of ``length`` shingles around each wanted one; the whole text if that is shorter."""
     last = F.greatest(F.size(shingles) - length, F.lit(0))
     places = F.filter(F.transform(shingles, lambda h, i: F.when(F.array_contains(wanted, h), i)), lambda i: i.isNotNull())
     starts = F.array_distinct(F.flatten(F.transform(places, lambda i: F.sequence(
         F.least(F.greatest(i - (length - 1), F.lit(0)), last), F.least(i, last)))))
     return F.transform(starts, lambda s: F.struct(
-        length.alias("length"), s.alias("first_word"), F.slice(shingles, s + 1, length).alias("window")))
+        words.alias("words"), length.alias("length"), s.alias("first_word"), F.slice(shingles, s + 1, length).alias("window")))
+
+
+def _outermost(matches: DataFrame) -> DataFrame:
+    """``matches`` without those that stand inside a longer notice found whole."""
+    end = F.col("first_word") + F.col("length") + F.col("words") - 1
+    spans = matches.withColumn("end", end).groupBy("doc_id", "first_word", "end").agg(
+        F.collect_set(F.struct("license", "contained")).alias("found"), F.max("contained").alias("most"))
+    before = Window.partitionBy("doc_id").orderBy("first_word", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max(F.when(F.col("most") == 1, F.col("end"))).over(before)
+    return (
+        spans.withColumn("reached", reached).where("reached is null or reached < end")
+        .select("doc_id", "first_word", F.inline("found")))
 
 
 def find_notices(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES) -> DataFrame:
@@ -88,7 +102,8 @@ def find_notices(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES
 
     ``notices`` has the wordings of each license.  ``contained`` is the share of a
     wording's shingles in the best window, and ``first_word`` (from 0) is where the
-    first such window starts.  Documents without a notice or with a null text give no
+    first such window starts.  A notice inside a longer one that stands there whole gives no
+    row of its own.  Documents without a notice or with a null text give no
     row; a repeated row gives the row of its document once.
     """
     spark = docs.sparkSession
@@ -110,23 +125,24 @@ def find_notices(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES
         F.arrays_overlap(sized[at], _numbers(set().union(*(v for (words, _), v in wanted.items() if words == size))))
         for at, size in enumerate(used))))
     lengths = F.array(*(
-        F.struct(F.lit(used.index(words)).alias("at"), F.lit(length).alias("length"), _numbers(values).alias("wanted"))
+        F.struct(F.lit(used.index(words)).alias("at"), F.lit(words).alias("words"), F.lit(length).alias("length"), _numbers(values).alias("wanted"))
         for (words, length), values in sorted(wanted.items())))
     around = F.flatten(F.transform(
         F.filter(lengths, lambda k: F.arrays_overlap(F.get(sized, k["at"]), k["wanted"])),
-        lambda k: _windows(F.get(sized, k["at"]), k["length"], k["wanted"])))
+        lambda k: _windows(F.get(sized, k["at"]), k["words"], k["length"], k["wanted"])))
     banded = likely.select("doc_id", F.inline(around)).select(
-        "doc_id", "length", "first_word", "window", F.posexplode(minima(F.col("window"))).alias("band", "minimum"))
+        "doc_id", "words", "length", "first_word", "window", F.posexplode(minima(F.col("window"))).alias("band", "minimum"))
     bands = spark.createDataFrame(
-        [(row["license"], row["shingles"], more, row["length"], band, minimum)
+        [(row["license"], row["shingles"], more, row["words"], row["length"], band, minimum)
          for row, more in zip(known, _differences(known), strict=True) for band, minimum in enumerate(row["minima"])],
-        "license string, notice array<long>, differences array<array<long>>, length int, band int, minimum long")
+        "license string, notice array<long>, differences array<array<long>>, words int, length int, band int, minimum long")
     held = F.size(F.array_intersect("window", "notice"))
     told_apart = F.forall("differences", lambda more: F.size(F.array_intersect("window", more)) * 2 > F.size(more))
+    matches = (
+        banded.join(F.broadcast(bands), ["words", "length", "band", "minimum"])
+        .withColumn("contained", held / F.size("notice")).where((F.col("contained") >= MIN_CONTAINED) & told_apart))
     return (
-        banded.join(F.broadcast(bands), ["length", "band", "minimum"])
-        .withColumn("contained", held / F.size("notice")).where((F.col("contained") >= MIN_CONTAINED) & told_apart)
-        .groupBy("doc_id", "license").agg(
+        _outermost(matches).groupBy("doc_id", "license").agg(
             F.max(F.struct("contained", (-F.col("first_word")).alias("place"))).alias("best"))
         .select("doc_id", "license", (-F.col("best.place")).alias("first_word"), F.col("best.contained").alias("contained"))
     )

@@ -277,6 +277,20 @@ def test_license_notices_of_few_words(spark):
     assert got == {(0, "LicenseRef-All-Rights-Reserved", 6), (1, "LicenseRef-All-Rights-Reserved", 0), (3, "MIT", 0)}
 
 
+def test_the_longer_notice_counts_where_two_overlap(spark):
+    texts = {
+        "under the GNU General Public License, version 3 or later": ["GPL-3.0-or-later"],
+        "under the GNU General Public License, version 3": ["GPL-3.0-only"],
+        "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+        "SPDX-License-Identifier: BSD-2-Clause-Patent": ["BSD-2-Clause-Patent"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+        "SPDX-License-Identifier: MIT-0 and elsewhere SPDX-License-Identifier: MIT": ["MIT", "MIT-0"],
+    }
+    docs = spark.createDataFrame([(i, f"ka lo {text} mi ta") for i, text in enumerate(texts)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.license) for r in license_scan.find_notices(docs).collect())
+    assert got == [(i, name) for i, names in enumerate(texts.values()) for name in names]
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.limit(0)
     results = [
