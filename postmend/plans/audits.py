@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from postmend.functions.columns import is_accepted
 from postmend.operators import audits as A
 from postmend.operators import ledger as L
+from postmend.operators import paid_again as PA
+from postmend.operators import selection as S
 from postmend.operators import status_feed as SF
 from postmend.operators import timelines as TL
-from postmend.plans.selection import ELIGIBLE_PAYMENTS_SQL, selected_rule_payments
+from postmend.plans.selection import DEFAULT_SELECTION, ELIGIBLE_PAYMENTS_SQL, selected_rule_payments
 from postmend.session import written
 from postmend.sources.request_files import classified_requests
 from postmend.sources.tables import Tables
@@ -139,6 +141,28 @@ FROM others GROUP BY vendor_payment_id, payment_id
 """
 
 
+def paid_again(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments due for re-posting whose account has since settled another payment of the same amount."""
+    t = Tables(spark, folder)
+    candidates = S.with_vendor_id(S.failed_since_cutoff(t.payment, DEFAULT_SELECTION))
+    return PA.paid_again(S.semi_join_rules(candidates, t.rules, DEFAULT_SELECTION.rule_name), t.payment)
+
+
+PAID_AGAIN_SQL = """
+SELECT f.payment_id, count(DISTINCT s.payment_id) AS later_payments, min(s.payment_create_dt) AS first_paid_at
+FROM payment f JOIN payment s
+  ON s.payment_id <> f.payment_id AND s.billing_application_cd = f.billing_application_cd
+ AND s.billing_application_accnt_id = f.billing_application_accnt_id AND s.payment_amt = f.payment_amt
+ AND s.payment_create_dt > f.payment_create_dt
+WHERE s.payment_status_cd = 'Settlement_Completed' AND f.payment_status_cd = 'Posting_Error'
+  AND f.payment_create_dt >= TIMESTAMP '2025-02-01 00:00:00' AND f.billing_application_cd = 'ENS' AND f.vendor_payment_id IS NOT NULL
+  AND EXISTS (
+    SELECT 1 FROM payment_process_rule_ref r
+    WHERE r.rule_nm = 'VendorForPayment' AND r.source_application_cd = f.source_application_cd AND r.input_channel_cd = f.input_channel_cd)
+GROUP BY f.payment_id
+"""
+
+
 def recovery_by_cause(spark: SparkSession, folder: str) -> DataFrame:
     """Per cause of failed postings, how many payments settled next or failed again."""
     return TL.recovery_by_cause(Tables(spark, folder).status_events)
