@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from postmend.config import PAYMENT_COLUMNS, POSTING_ERROR, Selection
 from postmend.functions.columns import wall_time
 from postmend.functions.json_text import strip_ws
+from postmend.operators.joins import broadcast_if_small
 from postmend.operators.selection import RULE_KEYS, failed_since_cutoff, matching_rules, with_vendor_id
+from postmend.session import written
 
 
 def _rows() -> F.Column:
@@ -40,9 +42,10 @@ def conflicting_versions(payments: DataFrame, columns=PAYMENT_COLUMNS) -> DataFr
     A column takes more than one value (null counting as a value of its own)
     exactly when the smallest and largest ``(value is null, value)`` pairs
     differ.  Both are bounded aggregates, so a payment id with many rows never
-    has its values collected.
+    has its values collected.  Only rows of repeated ids are compared.
     """
-    versions = payments.select(*columns).distinct()
+    repeated = written(payments.groupBy("payment_id").agg(_rows().alias("rows")).where("rows > 1").select("payment_id"), "repeated-ids")
+    versions = payments.select(*columns).join(broadcast_if_small(repeated), "payment_id", "left_semi").distinct()
     aggs = [_rows().alias("versions")]
     for c in columns:
         pair = F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v"))
@@ -131,14 +134,13 @@ def rule_coverage_gaps(payments: DataFrame, rules: DataFrame, sel: Selection = S
 
     A near rule equals the payment's keys and the rule name once white space
     is trimmed at both ends and case is ignored.  Both rule tables are reduced
-    to distinct key pairs before the joins.
+    to distinct key pairs before the joins, and the candidates to one row per pair.
     """
     candidates = with_vendor_id(failed_since_cutoff(payments, sel)).select(*RULE_KEYS)
     exact = matching_rules(rules, sel.rule_name).where(
         F.col(RULE_KEYS[0]).isNotNull() & F.col(RULE_KEYS[1]).isNotNull()
     ).distinct()
-    missing = candidates.join(exact, list(RULE_KEYS), "left_anti")
-    per_pair = missing.groupBy(*RULE_KEYS).agg(_rows().alias("payment_rows"))
+    per_pair = candidates.groupBy(*RULE_KEYS).agg(_rows().alias("payment_rows")).join(exact, list(RULE_KEYS), "left_anti")
     near = rules.where(canonical_code("rule_nm") == F.lit(sel.rule_name.strip().upper())).select(
         canonical_code(RULE_KEYS[0]).alias("_s"), canonical_code(RULE_KEYS[1]).alias("_c"),
     ).where(F.col("_s").isNotNull() & F.col("_c").isNotNull()).distinct().withColumn("_near", F.lit(True))

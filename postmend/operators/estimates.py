@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postmend.config import POSTING_ERROR
 from postmend.functions.columns import looks_encrypted
+from postmend.session import written
 
 # Relative standard deviation of the distinct-count sketches: 1%, so the
 # usual error stays well inside a 5% bound.
@@ -56,10 +57,11 @@ def amount_quantiles(selected: DataFrame) -> DataFrame:
 def heavy_accounts(payments: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Accounts holding at least ``min_share`` of all payment rows, with their row counts.
 
-    The per-account counts are exact and combine on the map side; the total
-    row count is one scalar summed from those counts.
+    The per-account counts are exact and combine on the map side.  They are written
+    once, and the total row count is one scalar summed from them.
     """
-    per_account = payments.groupBy("billing_application_accnt_id").agg(F.count(F.lit(1)).alias("_rows"))
+    per_account = written(
+        payments.groupBy("billing_application_accnt_id").agg(F.count(F.lit(1)).alias("_rows")), "account-rows")
     total = per_account.agg(F.sum("_rows").alias("n")).first()["n"] or 0
     return per_account.where(
         F.col("billing_application_accnt_id").isNotNull() & (F.col("_rows") >= F.lit(min_share * total))

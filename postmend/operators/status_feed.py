@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from postmend.config import POSTING_ERROR, SETTLEMENT_COMPLETED
 from postmend.functions.columns import seconds_between, utc_date
-from postmend.operators.sequences import consecutive_pairs
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -36,17 +35,6 @@ def current_status(events: DataFrame) -> DataFrame:
     )
 
 
-def transitions(events: DataFrame) -> DataFrame:
-    """Counts of status transitions between consecutive events of a payment."""
-    pairs = consecutive_pairs(
-        distinct_events(events).select("payment_id", "event_ts", "event_id", "status_cd"),
-        group="payment_id", order=("event_ts", "event_id"), value="status_cd",
-    )
-    return pairs.groupBy(F.col("previous").alias("from_status"), F.col("status_cd").alias("to_status")).agg(
-        F.count(F.lit(1)).alias("transitions")
-    )
-
-
 def flapping(events: DataFrame, min_errors: int = 3, failed: str = POSTING_ERROR) -> DataFrame:
     """Payments with at least ``min_errors`` failed-posting events."""
     errs = distinct_events(events.where(F.col("status_cd") == F.lit(failed)))

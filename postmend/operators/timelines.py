@@ -86,6 +86,21 @@ def status_periods(events: DataFrame, slices: int | None = None) -> DataFrame:
         "payment_id", "period_no", "status_cd", "valid_from", "valid_to", "events")
 
 
+def status_transitions(events: DataFrame, slices: int | None = None) -> DataFrame:
+    """How often a payment's status was followed by each status, itself included.
+
+    Events of one id count once, in the order of ``status_periods``.  A payment's first
+    event follows a null.
+    """
+    line = Timeline(events.select("payment_id", "event_ts", "event_id", "status_cd").dropDuplicates(["event_id"]),
+                    "payment_id", ["event_ts", "event_id"], slices)
+    event = F.struct("event_ts", "event_id", "status_cd")
+    before = F.coalesce(F.lag(event).over(line.in_slice), F.col("last_event"))
+    return line.with_earlier(line.rows, "last_event", F.max(event), F.max).select(
+        before["status_cd"].alias("from_status"), F.col("status_cd").alias("to_status")
+    ).groupBy("from_status", "to_status").agg(F.count("*").alias("transitions"))
+
+
 def recovery_by_cause(events: DataFrame, failed: str = POSTING_ERROR, settled: str = SETTLEMENT_COMPLETED,
                       slices: int | None = None) -> DataFrame:
     """Per cause of failure, what the payments' next ``failed`` or ``settled`` events were.

@@ -16,10 +16,11 @@ from postmend.operators import data_quality as Q
 from postmend.operators import estimates as E
 from postmend.operators import ledger as L
 from postmend.operators import status_feed as SF
+from postmend.operators import timelines as TL
 from postmend.operators.ciphertext_model import labelled_values, train_and_score
 from postmend.operators.decryption import RecordedDecryptions, decrypt_column, decryption_lookup, read_reply
 from postmend.plans.selection import ELIGIBLE_PAYMENTS_SQL, selected_rule_payments
-from postmend.session import new_run_folder
+from postmend.session import new_run_folder, written
 from postmend.sources.extract import ingest_extract, rows_per_create_date
 from postmend.sources.tables import Tables
 
@@ -134,7 +135,7 @@ def status_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of status transitions between consecutive events of a payment."""
-    return SF.transitions(Tables(spark, folder).status_events)
+    return TL.status_transitions(Tables(spark, folder).status_events)
 
 
 def flapping_payments(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +182,7 @@ def backlog_aging(spark: SparkSession, folder: str) -> DataFrame:
 
 def hot_accounts_top20(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 billing accounts with the most failed rows, with their share."""
-    per_account = Q.account_failures(Tables(spark, folder).payment)
+    per_account = written(Q.account_failures(Tables(spark, folder).payment), "account-failures")
     total = per_account.agg(F.sum("failed_rows").alias("n")).first()["n"] or 0
     return Q.top_accounts(per_account, total, 20)
 

@@ -28,7 +28,7 @@ def stream_select_failed(spark: SparkSession, folder: str) -> DataFrame:
     """Eligible failed payments selected from the payment table read as a stream."""
     paths = _paths(spark, "stream_select_failed")
     S.run_select_failed(spark, table_path(folder, PAYMENT), Tables(spark, folder).rules, paths)
-    return spark.read.parquet(paths.output)
+    return S.read_selected(spark, paths.output)
 
 
 def stream_status_snapshot(spark: SparkSession, folder: str) -> DataFrame:

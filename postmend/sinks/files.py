@@ -58,11 +58,10 @@ def audit_blocks(results: DataFrame) -> DataFrame:
 def write_audit_report(results: DataFrame, path: str) -> DataFrame:
     """Write the audit report as text, blocks in send order; return the blocks.
 
-    Results are sorted before they are formatted, and the formatted blocks are written
-    once beside the report, so each is formatted once.
+    The formatted blocks are written beside the report before they are sorted, so each
+    is formatted once.
     """
-    spark = results.sparkSession
-    audit_blocks(results.orderBy("sent_at", "ledger_id")).drop("sent_at").write.mode("overwrite").parquet(f"{path}_blocks")
-    blocks = spark.read.parquet(f"{path}_blocks")
-    write_lines(blocks, "block", path)
-    return blocks
+    audit_blocks(results).write.mode("overwrite").parquet(f"{path}_blocks")
+    blocks = results.sparkSession.read.parquet(f"{path}_blocks")
+    write_lines(blocks, "block", path, order_by=["sent_at", "ledger_id"])
+    return blocks.drop("sent_at")

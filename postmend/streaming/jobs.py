@@ -2,14 +2,15 @@
 
 Every job keeps a checkpoint folder; stopping a job and starting it again
 with the same checkpoint resumes where it stopped, without losing or
-repeating rows.  Event streams are deduplicated by event id against the events
-already written.  A micro-batch reads only ids between its own smallest and largest
-one, and Parquet skips the files of other batches by their statistics.  So no event is
-too late and no state is kept in memory, in whatever order the files arrive.
+repeating rows.  Events and selected payments are compared with those already written.
+A micro-batch reads only ids between its own smallest and largest one, and Parquet
+skips the files of other batches by their statistics.  So no row is too late and no
+state is kept in memory, in whatever order the files arrive.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ FILES_PER_BATCH = 1000
 # Request ids of one micro-batch lie within this many of each other.
 IDS_PER_BATCH = 1_000_000_000
 
-WRITTEN_EVENTS = T.StructType([*STATUS_EVENT_SCHEMA.fields, T.StructField("batch", T.LongType())])
+SELECTED_SCHEMA = T.StructType([PAYMENT_SCHEMA[c] for c in REQUEST_SOURCE_COLUMNS])
 
 # Payment ids of a micro-batch that are copied to every task reading the ledger.
 BROADCAST_IDS = 1_000_000
@@ -55,65 +56,73 @@ def _run(writer, available_now: bool = True, timeout_seconds: float | None = Non
     return writer.start()
 
 
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+
+
+def _record_new(rows: DataFrame, batch_id: int, path: str, schema: T.StructType, key: str,
+                unseen: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Write the ``unseen`` rows of a micro-batch and return them, read back.
+
+    ``unseen`` gets the distinct rows and those of earlier batches whose ``key`` lies in the
+    same range.  A batch that is run again compares itself with earlier batches only and
+    writes the same rows to the same folder.
+    """
+    spark = rows.sparkSession
+    part = f"{path}/batch={batch_id}"
+    if path_exists(spark, path):
+        rows = rows.persist()
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        earlier = spark.read.schema(_with_batch(schema)).parquet(path).where(
+            (F.col("batch") < F.lit(batch_id)) & F.col(key).between(low, high)).select(schema.names)
+        unseen(rows, earlier).write.mode("overwrite").parquet(part)
+        rows.unpersist()
+    else:
+        rows.write.mode("overwrite").parquet(part)
+    return spark.read.schema(schema).parquet(part)
+
+
 # Selection -----------------------------------------------------------------
 
-def selected_payments_stream(payments: DataFrame, rules: DataFrame, sel: Selection = Selection()) -> DataFrame:
-    """The eligible rows of a payment stream, each distinct row once.
+def eligible_payments_stream(payments: DataFrame, rules: DataFrame, sel: Selection = Selection()) -> DataFrame:
+    """The eligible rows of a payment stream, repeats included.
 
-    The rule table is static and small and is joined to every micro-batch;
-    repeats across batches are removed by the streaming dedupe on all 23
-    request columns.
+    The rule table is static and small and is joined to every micro-batch.
     """
     candidates = with_vendor_id(failed_since_cutoff(payments, sel))
-    matched = semi_join_rules(project_request_columns(candidates), rules, sel.rule_name)
-    return project_request_columns(matched).dropDuplicates(list(REQUEST_SOURCE_COLUMNS))
+    return project_request_columns(semi_join_rules(project_request_columns(candidates), rules, sel.rule_name))
+
+
+def read_selected(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct payment rows that ``run_select_failed`` has written to ``path``."""
+    return spark.read.schema(_with_batch(SELECTED_SCHEMA)).parquet(path).select(SELECTED_SCHEMA.names)
 
 
 def run_select_failed(spark: SparkSession, payment_path: str, rules: DataFrame, paths: StreamPaths,
                       sel: Selection = Selection(), files_per_trigger: int = FILES_PER_BATCH,
                       available_now: bool = True):
-    """Select eligible payments into a Parquet table, exactly once per row.
-
-    The file sink commits each micro-batch in its own log, so a batch that
-    is run again after a failure does not add rows twice.
-    """
+    """Select eligible payments into a Parquet table, each distinct row once."""
     stream = stream_files(spark, payment_path, PAYMENT_SCHEMA, files_per_trigger)
-    writer = (
-        selected_payments_stream(stream, rules, sel)
-        .writeStream.format("parquet")
-        .option("path", paths.output)
-        .option("checkpointLocation", paths.checkpoint)
-        .outputMode("append")
-    )
-    return _run(writer, available_now)
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        # Rows compare in all columns, and a null equals a null.
+        _record_new(batch.distinct(), batch_id, paths.output, SELECTED_SCHEMA, "payment_id", DataFrame.subtract)
+
+    writer = eligible_payments_stream(stream, rules, sel).writeStream.option("checkpointLocation", paths.checkpoint)
+    return _run(writer.foreachBatch(record), available_now)
 
 
 # Event dedupe ----------------------------------------------------------------
 
 def record_new_events(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """Write the events of a micro-batch that earlier batches did not hold; return them.
-
-    A batch that is run again compares itself with earlier batches only and writes
-    the same events to the same folder.
-    """
-    spark = batch.sparkSession
-    part = f"{path}/batch={batch_id}"
-    events = batch.dropDuplicates(["event_id"])
-    if path_exists(spark, path):
-        events = events.persist()
-        low, high = events.agg(F.min("event_id"), F.max("event_id")).first()
-        seen = spark.read.schema(WRITTEN_EVENTS).parquet(path).where(
-            (F.col("batch") < F.lit(batch_id)) & F.col("event_id").between(low, high)).select("event_id")
-        events.join(seen, "event_id", "left_anti").write.mode("overwrite").parquet(part)
-        events.unpersist()
-    else:
-        events.write.mode("overwrite").parquet(part)
-    return spark.read.schema(STATUS_EVENT_SCHEMA).parquet(part)
+    """Write the events of a micro-batch that earlier batches did not hold; return them."""
+    return _record_new(batch.dropDuplicates(["event_id"]), batch_id, path, STATUS_EVENT_SCHEMA, "event_id",
+                       lambda events, earlier: events.join(earlier.select("event_id"), "event_id", "left_anti"))
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """The distinct events that ``run_dedupe_events`` has written to ``path``."""
-    return spark.read.schema(WRITTEN_EVENTS).parquet(path).select(STATUS_EVENT_SCHEMA.names)
+    return spark.read.schema(_with_batch(STATUS_EVENT_SCHEMA)).parquet(path).select(STATUS_EVENT_SCHEMA.names)
 
 
 def _run_batches(spark, events_path, checkpoint, files_per_trigger, available_now, handle):
@@ -221,11 +230,11 @@ def deliver_batch(batch: DataFrame, batch_id: int, decryption_service, payment_s
 
 
 def _not_sent(batch: DataFrame, ledger: D.Ledger) -> DataFrame:
-    """The rows of ``batch`` whose payment the ledger does not hold.
+    """The distinct rows of ``batch`` whose payment the ledger does not hold.
 
     The ids of the batch go to the ledger, so that only matching ledger rows are shuffled.
     """
-    batch = batch.persist()
+    batch = batch.distinct().persist()
     ids = batch.select("payment_id").distinct()
     ids = F.broadcast(ids) if batch.count() <= BROADCAST_IDS else ids
     held = ledger.read().select("payment_id").join(ids, "payment_id", "left_semi").distinct()
@@ -242,7 +251,7 @@ def run_deliver_new_failures(spark: SparkSession, payment_path: str, rules: Data
     """
     stream = stream_files(spark, payment_path, PAYMENT_SCHEMA, files_per_trigger)
     writer = (
-        selected_payments_stream(stream, rules, sel)
+        eligible_payments_stream(stream, rules, sel)
         .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, batch_id: deliver_batch(

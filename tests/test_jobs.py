@@ -7,6 +7,8 @@ import binascii
 import glob
 import json
 import os
+from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -19,6 +21,7 @@ from postmend.operators import ledger as L
 from postmend.operators.decryption import CallableDecryptionService, RecordedDecryptions
 from postmend.plans import jobs, replay, reports, selection
 from postmend.plans import repost as J
+from postmend.sinks.files import write_audit_report
 from postmend.sources.tables import LEDGER_SCHEMA, Tables
 
 
@@ -230,6 +233,17 @@ def test_write_requests_round_trip(spark, sf001):
         assert json.loads(row["line"]) == json.loads(staged.loc[row["request_id"], "request"])
 
 
+def test_the_audit_report_is_in_send_order(spark, scratch):
+    # Results made up for the test; the later ones are longer and fill larger files.
+    start = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    results = [(i, "run", start + timedelta(minutes=i), f"p{i}", str(i), 200, "{}", "x" * i * 20) for i in range(200)]
+    ledger = spark.createDataFrame(results, LEDGER_SCHEMA).repartitionByRange(6, "ledger_id")
+    blocks = write_audit_report(ledger, f"{scratch}/report")
+    assert blocks.columns == ["ledger_id", "status_line", "block"]
+    report = "".join(part.read_text() for part in sorted(Path(scratch, "report").glob("part-*")))
+    assert report == "".join(f"{r.block}\n" for r in sorted(blocks.collect()))
+
+
 def test_audit_report_blocks(spark, sf001):
     blocks = jobs.write_audit_report_query(spark, sf001).toPandas()
     ledger = pd.read_parquet(os.path.join(sf001, "delivery_ledger.parquet")).drop_duplicates("ledger_id")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from postmend.functions import columns as C
 from postmend.operators.numbering import dense_numbers
-from postmend.operators.sequences import consecutive_pairs
 
 KEYS = st.lists(st.tuples(st.one_of(st.none(), st.text(alphabet="abcÅé'", max_size=3)),
                           st.integers(-3, 3)), min_size=0, max_size=60)
@@ -28,16 +27,6 @@ def test_dense_ids_do_not_depend_on_partitioning(spark, rows, parts):
     assert [(g[1], g[2]) for g in got] == [tuple(e) for e in expected]
 
 
-def test_consecutive_pairs_with_a_hot_group(spark):
-    rows = [("hot", i, f"s{i % 3}") for i in range(3000)] + [(f"g{i}", i, "x") for i in range(50)]
-    df = spark.createDataFrame(rows, "g string, t int, v string")
-    got = {(r["g"], r["t"]): r["previous"] for r in consecutive_pairs(df, "g", ["t"], "v", partitions=7).collect()}
-    assert len(got) == len(rows)
-    for g, t, _ in rows:
-        expected = None if (g != "hot" or t == 0) else f"s{(t - 1) % 3}"
-        assert got[(g, t)] == expected
-
-
 def test_shape_tests_edge_cases(spark):
     # Values made up for the test, including words that only look encoded.
     cases = {None: (False, False), "": (False, False), "a@example.com": (False, False),

@@ -41,7 +41,7 @@ def test_select_failed_restarts_without_loss_or_repeats(spark, sf001, scratch):
     rules = Tables(spark, sf001).rules
     paths = S.StreamPaths(os.path.join(scratch, "ck"), os.path.join(scratch, "out"))
     _two_phases(scratch, payments, lambda src: S.run_select_failed(spark, src, rules, paths, files_per_trigger=1))
-    got = spark.read.parquet(paths.output).collect()
+    got = S.read_selected(spark, paths.output).collect()
     expected = selection.select_rule_payments(spark, sf001).collect()
     assert normalized_rows(got) == normalized_rows(expected)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -55,6 +56,16 @@ def _rows(df):
     return sorted((tuple(map(_utc, row)) for row in df.collect()), key=str)
 
 
+@pytest.mark.parametrize("slices", [1, 11, 40])
+def test_status_transitions(tables, slices):
+    expected = Counter()
+    for history in _by_payment(tables[0]).values():
+        statuses = [event[2] for event in history]
+        expected.update(zip([None, *statuses], statuses))
+    got = TL.status_transitions(tables[3], slices).collect()
+    assert len(got) == len(expected) and {(r.from_status, r.to_status): r.transitions for r in got} == expected
+
+
 @pytest.mark.parametrize("slices", [1, 11, 40])
 def test_status_periods(tables, slices):
     expected = []
