@@ -1,13 +1,16 @@
 """Judging page addresses by host rules and a weighted vocabulary.
 
 A rule for the page's host and path decides when there is one.  Otherwise the
-words in the address do: one strict term, or several different soft terms,
-block the page.  An Aho-Corasick automaton finds all terms in one pass.
+words in the address do: one strict term, or soft terms of several kinds,
+block the page.  The vocabulary is a text file beside this module.  An
+Aho-Corasick automaton finds all terms in one pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from importlib.resources import files
+from typing import NamedTuple
 
 import ahocorasick
 import pandas as pd
@@ -23,31 +26,34 @@ RULES = {
     "com/de/": "block",
 }
 
-# One of these is enough to block an address.  Words that clean pages use too, such as
-# "adult" in "adult-education", stand here only in compounds that leave no doubt.
-STRICT_TERMS = (
-    # spam and scam
-    "spam-farm", "spamfarm", "link-farm", "linkfarm", "get-rich-quick", "free-money", "buy-followers", "buy-backlinks",
-    # adult
-    "adult-x", "adult-cams", "adult-chat", "adult-content", "adult-dating", "adult-movies", "adult-sex", "adult-sites",
-    "adult-toys", "adult-video", "adult-videos", "adults-only", "camgirl", "camgirls", "escort", "escorts", "hentai", "milf",
-    "nudes", "porn", "porno", "pornography", "pornos", "sexcam", "sexcams", "xxx",
-    # gambling
-    "casino", "gambling", "online-betting", "online-poker", "online-slots", "slot-machines", "sportsbook", "sportsbooks",
-    # pharmacy
-    "buy-pills", "cheap-meds", "cheap-pills", "cialis", "levitra", "no-prescription", "viagra",
-    # malware
-    "cracks", "keygen", "keygens", "keylogger", "malware", "phishing", "ransomware", "spyware", "trojan-download", "warez",
-)
-# Ordinary words that mark unwanted pages only in combination.
-SOFT_TERMS = (
-    "ads", "adult", "adults", "bet", "bets", "betting", "bonus", "cheap", "click", "crack", "cracked", "erotic", "free",
-    "jackpot", "jackpots", "loan", "loans", "lottery", "meds", "nude", "pharmacy", "pill", "pills", "poker", "prize", "prizes",
-    "replica", "replicas", "roulette", "scam", "scams", "serial", "sex", "sexy", "slots", "spam", "torrent", "torrents",
-    "track", "tracker", "trojan", "virus", "win", "winner", "winners",
-)
 SOFT_HITS = 2
 
+
+class Term(NamedTuple):
+    """A term of the vocabulary; ``family`` numbers the line that it shares with its other forms."""
+
+    text: str
+    weight: str
+    place: str
+    family: int
+
+
+def read_terms(text: str) -> list[Term]:
+    """The terms of a vocabulary file: on each line a weight, a place and the forms of a term.
+
+    ``url_terms.txt`` says what weights and places mean.
+    """
+    terms = []
+    for number, line in enumerate(text.splitlines()):
+        weight, place, *forms = line.partition("#")[0].split() or ("", "")
+        if forms and (weight not in ("strict", "soft", "harmless") or place not in ("word", "edge")):
+            raise ValueError(f"line {number + 1} has no known weight and place: {line}")
+        terms += [Term(form.lower(), weight, place, number) for form in forms]
+    return terms
+
+
+TERMS = read_terms(files(__package__).joinpath("url_terms.txt").read_text("utf-8"))
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -72,30 +78,36 @@ def matching_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Colum
     return fitting
 
 
-def unwanted_terms(strict: Sequence[str], soft: Sequence[str], soft_hits: int):
-    """A column function: whether an address holds a strict term or ``soft_hits`` different soft ones.
+def unwanted_terms(terms: Sequence[Term], soft_hits: int):
+    """A column function: whether an address holds a strict term or soft ones of ``soft_hits`` families.
 
-    Terms count only between characters other than letters and digits, without
-    regard to case.
+    Case does not matter, and terms inside a harmless one do not count.
     """
-    terms = {**{t: False for t in soft}, **{t: True for t in strict}}
+    terms = [tuple(term) for term in terms]
 
     @F.pandas_udf("boolean")
     def blocked(urls: Iterator[pd.Series]) -> Iterator[pd.Series]:
         automaton = ahocorasick.Automaton()
-        for term, is_strict in terms.items():
-            automaton.add_word(term, (term, is_strict))
+        for term in terms:
+            automaton.add_word(term[0], term)
         automaton.make_automaton()
 
         def judge(url: str | None) -> bool:
             text = f" {(url or '').lower()} "
-            found = set()
-            for last, (term, is_strict) in automaton.iter(text):
-                if not text[last + 1].isalnum() and not text[last - len(term)].isalnum():
-                    if is_strict:
-                        return True
-                    found.add(term)
-            return len(found) >= soft_hits
+            found = []
+            for last, (term, weight, place, family) in automaton.iter(text):
+                first = last + 1 - len(term)
+                edges = (not text[first - 1].isalnum()) + (not text[last + 1].isalnum())
+                if edges == 2 or (edges and place == "edge"):
+                    found.append((-last, weight != "harmless", first, weight, family))
+            counted = set()
+            harmless_from = len(text)  # where the longest harmless term reaching this far begins
+            for _, counts, first, weight, family in sorted(found):
+                if not counts:
+                    harmless_from = min(harmless_from, first)
+                elif first < harmless_from:
+                    counted.add((weight, family))
+            return any(weight == "strict" for weight, _ in counted) or len(counted) >= soft_hits
 
         for batch in urls:
             yield batch.map(judge).astype(bool)
@@ -106,8 +118,7 @@ def unwanted_terms(strict: Sequence[str], soft: Sequence[str], soft_hits: int):
 def judge_urls(
     pages: DataFrame,
     rules: Mapping[str, str] = RULES,
-    strict: Sequence[str] = STRICT_TERMS,
-    soft: Sequence[str] = SOFT_TERMS,
+    terms: Sequence[Term] = TERMS,
     soft_hits: int = SOFT_HITS,
 ) -> DataFrame:
     """Every page with its host, path, deciding rule and verdict (``allow`` or ``block``).
@@ -119,7 +130,7 @@ def judge_urls(
     host, path = host_and_path(F.col("url"))
     parsed = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     ruled = parsed.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    by_words = F.when(unwanted_terms(strict, soft, soft_hits)(F.col("url")), "block").otherwise("allow")
+    by_words = F.when(unwanted_terms(terms, soft_hits)(F.col("url")), "block").otherwise("allow")
     by_rule = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         by_rule = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(by_rule)

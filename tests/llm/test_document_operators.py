@@ -187,7 +187,8 @@ def test_url_verdicts(spark):
         "https://example.com/fr/casino": ("example.com", "/fr/casino", "com/fr/", "allow"),
         "http://casino-win.example.net/a": ("casino-win.example.net", "/a", None, "block"),
         "http://free.example.net/bets": ("free.example.net", "/bets", None, "block"),
-        "http://free.example.net/free/casinos": ("free.example.net", "/free/casinos", None, "allow"),
+        "http://free.example.net/free/loan-casings": ("free.example.net", "/free/loan-casings", None, "block"),
+        "http://free.example.net/free/winter": ("free.example.net", "/free/winter", None, "allow"),
         "no address": ("", "", None, "allow"), None: ("", "", None, "allow"), "x://org": ("org", "", None, "allow"),
     }
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
@@ -197,13 +198,44 @@ def test_url_verdicts(spark):
 
 def test_url_topics(spark):
     # Addresses made up for the test.
-    unwanted = ["spam-farm", "buy-backlinks", "adult-x", "camgirls", "sportsbook", "online-poker", "cialis", "no-prescription", "keygen", "ransomware"]
-    clean = ["farm", "anti-spam", "adult-education", "essex", "alphabet", "pharmacy", "virus-research", "specialist", "x"]
+    unwanted = ["spam-farm", "buy-backlinks", "adult-x", "camgirls", "sportsbook", "online-poker", "cialis", "no-prescription", "keygen", "ransomware",
+                "bestcasinos", "buyviagra", "pornhub", "win-a-prize", "ransomware-protection-keygen"]
+    clean = ["farm", "anti-spam", "adult-education", "essex", "alphabet", "pharmacy", "virus-research", "specialist", "x",
+             "spam-scam-awareness", "pornic", "malware-removal", "bets-and-betting"]
     pages = spark.createDataFrame([(name, f"http://www.{name}.example.net/a") for name in unwanted + clean], "page_id string, url string")
     got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages).collect()}
     assert got == dict.fromkeys(unwanted, "block") | dict.fromkeys(clean, "allow")
 
 
+def test_url_terms_equal_a_search_for_each(spark):
+    rng = random.Random(5)
+    pieces = [*(t.text for t in url_filter.TERMS), "news", "a", "7", "é"]
+    urls = ["".join(rng.choice(pieces) + rng.choice(["", "-", "/", "."]) for _ in range(rng.randint(1, 4))) for _ in range(3000)]
+
+    def blocked(url):
+        found = []
+        for term in url_filter.TERMS:
+            whole = rf"(?<![^\W_]){re.escape(term.text)}(?![^\W_])"
+            pattern = whole if term.place == "word" else rf"(?<![^\W_]){re.escape(term.text)}|{re.escape(term.text)}(?![^\W_])"
+            found += [(at, at + len(term.text), term) for at in range(len(url)) if re.compile(pattern).match(url, at)]
+        harmless = [(start, end) for start, end, term in found if term.weight == "harmless"]
+        counted = {(t.weight, t.family) for start, end, t in found
+                   if t.weight != "harmless" and not any(s <= start and end <= e for s, e in harmless)}
+        return len(counted) > 1 or any(weight == "strict" for weight, _ in counted)
+
+    rows = [(i, url.upper(), "x") for i, url in enumerate(urls)]
+    pages = spark.createDataFrame([*rows, *rows[:5]], "page_id long, url string, verdict string")
+    got = [(r.page_id, r.verdict) for r in url_filter.judge_urls(pages).collect()]
+    expected = [(i, "block" if blocked(url) else "allow") for i, url in enumerate(urls)]
+    assert sorted(got) == sorted([*expected, *expected[:5]])
+    assert url_filter.judge_urls(pages.limit(0)).collect() == []
+
+
+def test_unknown_weights_are_refused():
+    with pytest.raises(ValueError, match="line 2"):
+        url_filter.read_terms("soft word win\nhard word lose")
+
+
 def test_bpe_equals_merging_and_round_trips(spark, docs, rows):
     rank_file = byte_bpe.read_rank_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     ranks = {token.encode("latin-1"): rank for token, rank in byte_bpe.Vocabulary(rank_file).ranks.items()}
