@@ -51,14 +51,31 @@ def _runs(words: Column, size: int) -> Column:
         F.lit(1), F.greatest(F.size(words) - (size - 1), F.lit(0)))
 
 
+def _rank(shingle: Column, band: int) -> Column:
+    """A permutation of the 64-bit numbers for each band, so a rank stands for one shingle."""
+    return F.xxhash64(shingle, F.lit(band))
+
+
 def minima(shingles: Column) -> Column:
-    """For each band, the shingle that a permutation of the 64-bit numbers makes the smallest."""
+    """For each band, the smallest ``rank`` and its ``shingle``."""
     return F.array(*(_minimum(shingles, band) for band in range(BANDS)))
 
 
 def _minimum(shingles: Column, band: int) -> Column:
-    ranked = F.transform(shingles, lambda h: F.struct(F.xxhash64(h, F.lit(band)).alias("rank"), h.alias("shingle")))
-    return F.array_min(ranked)["shingle"]
+    return F.array_min(F.transform(shingles, lambda h: F.struct(_rank(h, band).alias("rank"), h.alias("shingle"))))
+
+
+def _window_minima(stretch: Column, length: Column) -> Column:
+    """For each window of ``length`` shingles in ``stretch``, the smallest rank of every band."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(stretch) - length, F.lit(0)))
+    ranks = F.array(*(_ranks(stretch, band) for band in range(BANDS)))
+    # Windows overlap, so the shingles are ranked once for all of them.
+    return F.flatten(F.transform(F.array(ranks), lambda ranked: F.transform(starts, lambda s: F.array(*(
+        F.array_min(F.slice(F.get(ranked, F.lit(band)), s + 1, length)) for band in range(BANDS))))))
+
+
+def _ranks(shingles: Column, band: int) -> Column:
+    return F.transform(shingles, lambda h: _rank(h, band))
 
 
 def _numbers(values: Iterable[int]) -> Column:
@@ -75,14 +92,19 @@ def _differences(known: Sequence[Row]) -> list[list[list[int]]]:
         for name, own in sets]
 
 
-def _windows(shingles: Column, words: Column, length: Column, wanted: Column) -> Column:
-    """The windows of ``length`` shingles around each wanted one; the whole text if that is shorter."""
+def _stretches(shingles: Column, words: Column, length: Column, wanted: Column) -> Column:
+    """The stretches of a text whose windows of ``length`` shingles hold a wanted one.
+
+    Each such window lies in one stretch, that of the first wanted shingle in it.  A text
+    shorter than the window is a stretch of its own.
+    """
     last = F.greatest(F.size(shingles) - length, F.lit(0))
     places = F.filter(F.transform(shingles, lambda h, i: F.when(F.array_contains(wanted, h), i)), lambda i: i.isNotNull())
-    starts = F.array_distinct(F.flatten(F.transform(places, lambda i: F.sequence(
-        F.least(F.greatest(i - (length - 1), F.lit(0)), last), F.least(i, last)))))
-    return F.transform(starts, lambda s: F.struct(
-        words.alias("words"), length.alias("length"), s.alias("first_word"), F.slice(shingles, s + 1, length).alias("window")))
+    starts = F.flatten(F.transform(F.array(places), lambda at: F.transform(at, lambda i, n: F.struct(
+        F.greatest(i - (length - 1), F.coalesce(F.get(at, n - 1) + 1, F.lit(0))).alias("first"), F.least(i, last).alias("last")))))
+    return F.transform(F.filter(starts, lambda s: s["first"] <= s["last"]), lambda s: F.struct(
+        words.alias("words"), length.alias("length"), s["first"].alias("from_word"),
+        F.slice(shingles, s["first"] + 1, s["last"] - s["first"] + length).alias("stretch")))
 
 
 def _outermost(matches: DataFrame) -> DataFrame:
@@ -117,7 +139,7 @@ def find_notices(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES
         F.array_distinct("all").alias("shingles")).select("*", minima(F.col("shingles")).alias("minima")).collect()
     wanted = defaultdict(set)
     for row in known:
-        wanted[row["words"], row["length"]].update(row["minima"])
+        wanted[row["words"], row["length"]].update(least["shingle"] for least in row["minima"])
 
     used = sorted({words for words, _ in wanted})
     sized = F.col("sized")
@@ -129,17 +151,20 @@ def find_notices(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES
         for (words, length), values in sorted(wanted.items())))
     around = F.flatten(F.transform(
         F.filter(lengths, lambda k: F.arrays_overlap(F.get(sized, k["at"]), k["wanted"])),
-        lambda k: _windows(F.get(sized, k["at"]), k["words"], k["length"], k["wanted"])))
+        lambda k: _stretches(F.get(sized, k["at"]), k["words"], k["length"], k["wanted"])))
+    stretch, length = F.col("stretch"), F.col("length")
     banded = likely.select("doc_id", F.inline(around)).select(
-        "doc_id", "words", "length", "first_word", "window", F.posexplode(minima(F.col("window"))).alias("band", "minimum"))
+        "doc_id", "words", "length", "from_word", "stretch", F.posexplode(_window_minima(stretch, length)).alias("place", "minima")
+    ).select("*", F.posexplode("minima").alias("band", "minimum")).drop("minima")
     bands = spark.createDataFrame(
-        [(row["license"], row["shingles"], more, row["words"], row["length"], band, minimum)
-         for row, more in zip(known, _differences(known), strict=True) for band, minimum in enumerate(row["minima"])],
+        [(row["license"], row["shingles"], more, row["words"], row["length"], band, least["rank"])
+         for row, more in zip(known, _differences(known), strict=True) for band, least in enumerate(row["minima"])],
         "license string, notice array<long>, differences array<array<long>>, words int, length int, band int, minimum long")
     held = F.size(F.array_intersect("window", "notice"))
     told_apart = F.forall("differences", lambda more: F.size(F.array_intersect("window", more)) * 2 > F.size(more))
     matches = (
         banded.join(F.broadcast(bands), ["words", "length", "band", "minimum"])
+        .withColumn("first_word", F.col("from_word") + F.col("place")).withColumn("window", F.slice(stretch, F.col("place") + 1, length))
         .withColumn("contained", held / F.size("notice")).where((F.col("contained") >= MIN_CONTAINED) & told_apart))
     return (
         _outermost(matches).groupBy("doc_id", "license").agg(

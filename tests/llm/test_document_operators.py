@@ -302,6 +302,33 @@ def test_license_texts_inside_documents(spark):
     assert got == list(enumerate(texts.values()))
 
 
+def test_license_windows_equal_a_full_scan(spark):
+    rng = random.Random(9)
+    notices = {"A": ["one two three four five six seven eight nine ten"], "B": ["red green blue cyan pink grey"], "C": ["stop here"]}
+    words = " ".join(w for several in notices.values() for w in several).split()
+    texts = []
+    for _ in range(150):  # some words of each notice changed, so that it is held in part
+        pieces = [" ".join(w if rng.random() < 0.96 else rng.choice(words) for w in rng.choice(list(notices.values()))[0].split())
+                  for _ in range(rng.randint(0, 4))]
+        texts.append(" ".join(x for piece in pieces for x in (*rng.choices(words, k=rng.randint(0, 9)), piece)))
+
+    def shingles(text, size):
+        found = text.split()
+        return [tuple(found[i:i + size]) for i in range(len(found) - size + 1)]
+
+    expected = set()
+    for doc_id, text in enumerate(texts):
+        for name, (notice,) in notices.items():
+            size = min(5, len(notice.split()))
+            wanted, inside = shingles(notice, size), shingles(text, size)
+            shares = [(len(set(wanted) & set(inside[i:i + len(wanted)])) / len(wanted), -i)
+                      for i in range(max(1, len(inside) - len(wanted) + 1))]
+            if max(shares)[0] >= 0.75:
+                expected.add((doc_id, name, -max(shares)[1], max(shares)[0]))
+    found = license_scan.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), notices)
+    assert len(expected) > 100 and set(map(tuple, found.collect())) == expected
+
+
 def test_license_notices_of_few_words(spark):
     texts = ["ka lo mi ta so x. All rights reserved.", "All Rights Reserved", "all rights are reserved", "SPDX-License-Identifier: MIT"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
