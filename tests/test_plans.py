@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from postmend.operators.joins import broadcast_if_small, estimated_size
 from postmend.plans import reports, selection
 from postmend.sources.tables import Tables
@@ -59,9 +61,9 @@ def test_jdbc_options_split_the_read():
 
 def test_transitions_never_window_over_a_payment(spark, sf001):
     plan = _plan(reports.status_transitions(spark, sf001))
-    assert "MapInPandas" in plan
-    windows = [line for line in plan.splitlines() if "windowspecdefinition" in line]
-    assert windows and all("payment_id" not in line for line in windows)
+    # A payment's rows are shuffled and ordered by slice, so no task gets all of them.
+    keys = re.findall(r"(?:hashpartitioning|windowspecdefinition)\((payment_id#\d+, \w+)", plan)
+    assert len(keys) >= 2 and all(key.endswith(", slice") for key in keys)
 
 
 def test_jdbc_reads_queries_and_tables():
