@@ -7,10 +7,12 @@ import binascii
 import glob
 import json
 import os
+import re
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pandas as pd
+import psutil
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -244,6 +246,28 @@ def test_the_audit_report_is_in_send_order(spark, scratch):
     assert report == "".join(f"{r.block}\n" for r in sorted(blocks.collect()))
 
 
+def _python_workers(spark):
+    """The processes that run Python code for the session's tasks."""
+    return psutil.Process(spark.sparkContext._gateway.proc.pid).children(recursive=True)
+
+
+def test_the_audit_report_holds_few_long_requests_in_memory(spark, scratch):
+    # 150 MB of requests made up for the test, all in one task.
+    text = F.concat(F.lit('{"note": "'), F.repeat(F.lit("x"), 50_000), F.lit('"}'))
+    ledger = spark.range(0, 3_000, 1, 1).select(
+        F.col("id").alias("ledger_id"), F.current_timestamp().alias("sent_at"), F.lit(200).alias("status_code"),
+        F.lit("{}").alias("response_body"), text.alias("request"))
+    before = {}
+    for worker in _python_workers(spark):
+        Path(f"/proc/{worker.pid}/clear_refs").write_text("5")  # the peak starts again from here
+        before[worker.pid] = worker.memory_info().rss
+    blocks = write_audit_report(ledger, f"{scratch}/report")
+    grown = [int(re.search(r"VmHWM:\s+(\d+)", Path(f"/proc/{worker.pid}/status").read_text())[1]) / 1024
+             - before.get(worker.pid, 0) / 2**20 for worker in _python_workers(spark)]
+    assert 0 < max(grown) < 200
+    assert blocks.where(F.length("block") > 50_000).count() == 3_000
+
+
 def test_audit_report_blocks(spark, sf001):
     blocks = jobs.write_audit_report_query(spark, sf001).toPandas()
     ledger = pd.read_parquet(os.path.join(sf001, "delivery_ledger.parquet")).drop_duplicates("ledger_id")
